@@ -15,15 +15,18 @@ from schedkit.functions import text as ft
 from schedkit.operators import links as lk
 from schedkit.operators import tables as tb
 from schedkit.operators.carry import carry_forward, range_buckets
+from schedkit.plans import build as pb
 from schedkit.plans import crawl as pc
 from schedkit.plans import editions as pe
 from schedkit.plans import extra_codes as px
 from schedkit.plans import graph as pg
 from schedkit.plans import schedule as ps
+from schedkit.session import run_dir
 from schedkit.sources import (
-    current_pages as _current, pages_scan as _scan, read_crawl_pages, read_editions,
-    read_extra_codes, read_table,
+    current_pages as _current, pages_scan as _scan, read_crawl_pages, read_csv_text,
+    read_editions, read_extra_codes, read_table, write_csv_text,
 )
+from schedkit.streaming import current_pages as sc
 
 LINE_KEYS = ps.LINE_KEYS
 
@@ -482,3 +485,138 @@ def carry_forward_events_global(spark: SparkSession, tables_dir: str) -> DataFra
     signup = F.when((F.col("event_type") == "signup") & F.col("value").isNotNull(), F.col("value"))
     out = carry_forward(events, {"last_signup_value": signup}, order=["ts", "event_id"])
     return out.select("event_id", "ts", "last_signup_value")
+
+
+# ---- finished schedules and the stored dataset ------------------------------------------
+
+def build_schedule_roman(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished typed schedule of every roman-layout edition, plus its extra-code lines."""
+    editions = read_editions(spark, tables_dir).where(F.col("layout") == "roman")
+    schedule = pb.layout_schedule(pe.ROMAN, editions, _current_of(spark, tables_dir))
+    return pb.append_extra(schedule, pb.extra_lines(editions, read_extra_codes(spark, tables_dir)))
+
+
+def build_schedule_aspx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished schedule of every aspx-layout edition, codes and numbers kept as text."""
+    editions = read_editions(spark, tables_dir).where(F.col("layout") == "aspx")
+    return pb.layout_schedule(pe.ASPX, editions, _current_of(spark, tables_dir))
+
+
+def append_extra_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every edition's built rows (both layouts, roman types) with its extra-code lines."""
+    return pb.typed_schedule(read_editions(spark, tables_dir), read_crawl_pages(spark, tables_dir),
+                             read_extra_codes(spark, tables_dir))
+
+
+def _store(spark: SparkSession, store_root: str | None) -> pb.ScheduleStore:
+    return pb.ScheduleStore(store_root or run_dir(spark, "schedule-store"))
+
+
+def build_all_editions(spark: SparkSession, tables_dir: str, store_root: str | None = None
+                       ) -> DataFrame:
+    """Build every registered edition into the versioned dataset and read it back.
+
+    Without ``store_root`` a fresh folder under the session's checkpoint folder
+    is used.
+    """
+    return pb.build_all_editions(spark, read_editions(spark, tables_dir),
+                                 read_crawl_pages(spark, tables_dir),
+                                 read_extra_codes(spark, tables_dir), _store(spark, store_root))
+
+
+def refresh_changed_editions(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
+    """Rebuild the editions of the store at ``store_root`` whose pages changed and
+    upsert them; returns the report of rebuilt editions."""
+    return pb.refresh_changed_editions(spark, read_editions(spark, tables_dir),
+                                       read_crawl_pages(spark, tables_dir),
+                                       read_extra_codes(spark, tables_dir),
+                                       pb.ScheduleStore(store_root))
+
+
+def edition_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes added, removed and changed between consecutive editions."""
+    return pb.edition_diff(append_extra_codes(spark, tables_dir), read_editions(spark, tables_dir))
+
+
+def rate_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate history of every leaf code over the fetches of its chapter page."""
+    return pb.rate_change_history(read_editions(spark, tables_dir),
+                                  read_crawl_pages(spark, tables_dir))
+
+
+def schedule_code_search(spark: SparkSession, tables_dir: str,
+                         codes: DataFrame | None = None) -> DataFrame:
+    """Commodity path, unit and rate of reference numbers in every built edition.
+
+    Without ``codes`` the reference numbers of the extra-code files are looked
+    up, in whatever notation they were written.
+    """
+    if codes is None:
+        codes = read_extra_codes(spark, tables_dir).select("reference_number")
+    return pb.code_lookup(append_extra_codes(spark, tables_dir), codes)
+
+
+# ---- writing and reading back -------------------------------------------------------------
+
+def csv_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Extra-code lines written as header CSV and read back with every column as text."""
+    extra = read_extra_codes(spark, tables_dir)
+    target = path or run_dir(spark, "extra-codes-csv")
+    write_csv_text(extra, target)
+    back = read_csv_text(spark, target, extra.columns)
+    return back.select("source_file", "line_no", "section_number", "reference_number", "rate")
+
+
+def dataset_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None,
+                      table_name: str = "editions_by_layout") -> DataFrame:
+    """The edition registry written as a dataset partitioned by layout and read back by name."""
+    editions = read_editions(spark, tables_dir)
+    target = path or run_dir(spark, table_name)
+    (editions.write.mode("overwrite").partitionBy("layout").format("parquet")
+     .option("path", target).saveAsTable(table_name))
+    return spark.table(table_name).select(*editions.columns)
+
+
+def intermediate_dumps(spark: SparkSession, tables_dir: str, dump_root: str | None = None
+                       ) -> DataFrame:
+    """Write sections, chapters, lines and schedule of every roman edition as CSV after
+    each build stage; returns (stage, path, n_rows) read back from the dumps."""
+    root = dump_root or run_dir(spark, "dumps")
+    build = _walk(spark, tables_dir, "roman")
+    schedule = ps.finished_schedule(pe.ROMAN, build,
+                                    ps.hierarchy_names(build.lines, build.chapters))
+    stages = {"sections": build.sections, "chapters": build.chapters, "lines": build.lines,
+              "schedule": schedule}
+    counts = []
+    for stage, df in stages.items():
+        path = f"{root}/{stage}"
+        write_csv_text(df, path)
+        back = read_csv_text(spark, path, df.columns)
+        counts.append(back.groupBy().agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+                      .select(F.lit(stage).alias("stage"), F.lit(path).alias("path"), "n_rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def crawl_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
+                        source: str | None = None, max_files_per_trigger: int | None = None
+                        ) -> DataFrame:
+    """Stream page fetches into an always-current page table and read it.
+
+    ``source`` is a folder where Parquet files of fetches arrive; by default
+    the ``crawl_pages`` file of ``tables_dir`` is streamed.  The query runs
+    until all available files are processed.  Run it again with the same
+    ``root`` after new files arrive and it resumes from its checkpoint.
+    """
+    paths = sc.IngestPaths(root or run_dir(spark, "ingest"))
+    schema = read_crawl_pages(spark, tables_dir).schema
+    if source is None:
+        fetches = sc.fetch_stream(spark, tables_dir, schema, max_files_per_trigger,
+                                  file_glob="crawl_pages.parquet")
+    else:
+        fetches = sc.fetch_stream(spark, source, schema, max_files_per_trigger)
+    for q in sc.start_ingest(fetches, paths):
+        q.awaitTermination()
+    return sc.read_current(spark, paths)
