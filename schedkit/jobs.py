@@ -30,6 +30,36 @@ from schedkit.streaming import current_pages as sc
 
 LINE_KEYS = ps.LINE_KEYS
 
+# Reference results in plain SQL over the tables registered under their names.
+EXTRA_CODES_AS_TEXT_SQL = """
+SELECT source_file, CAST(line_no AS VARCHAR) AS line_no,
+       CASE WHEN section_number = 'NA' THEN NULL ELSE section_number END AS section_number,
+       CASE WHEN reference_number = 'NA' THEN NULL ELSE reference_number END AS reference_number,
+       CASE WHEN rate = 'NA' THEN NULL ELSE rate END AS rate
+FROM extra_codes
+"""
+
+EDITIONS_SQL = """
+SELECT edition_id, schedule_year, layout, base_url, published_at, title, extra_codes_file
+FROM editions
+"""
+
+# Latest signup value at or before each event, ordered by ts (NULL first) then
+# event_id; rows tied in both see the largest signup value among them.
+SIGNUP_CARRY_SQL = """
+WITH obs AS (
+  SELECT ts, event_id, max(CASE WHEN event_type = 'signup' THEN value END) AS v
+  FROM events GROUP BY ts, event_id),
+carried AS (
+  SELECT ts, event_id,
+         last_value(v IGNORE NULLS) OVER (
+           ORDER BY ts ASC NULLS FIRST, event_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_signup_value
+  FROM obs)
+SELECT e.event_id, e.ts, c.last_signup_value
+FROM events e JOIN carried c ON c.event_id = e.event_id AND c.ts IS NOT DISTINCT FROM e.ts
+"""
+
 
 def _current_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _current(read_crawl_pages(spark, tables_dir))
@@ -461,6 +491,15 @@ def approx_distinct_urls_monthly(spark: SparkSession, tables_dir: str) -> DataFr
 
 # ---- fill-down over the event log -----------------------------------------------------
 
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Event times are stored without a zone and are UTC wall-clock times; shift
+    # them to the session zone before the cast so the instant is the same in
+    # any session time zone.
+    ts = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("ts")).cast("timestamp")
+    return read_table(spark, tables_dir, "events").select(
+        "event_id", ts.alias("ts"), "event_type", "value")
+
+
 def carry_forward_events(spark: SparkSession, tables_dir: str, n_buckets: int | None = None
                          ) -> DataFrame:
     """Last signup value carried forward over the whole event log in time order.
@@ -468,8 +507,7 @@ def carry_forward_events(spark: SparkSession, tables_dir: str, n_buckets: int |
     The log is cut into ranges of similar size by range partitioning, so the
     carry never runs in a single task.
     """
-    events = read_table(spark, tables_dir, "events").select("event_id", "ts", "event_type",
-                                                           "value")
+    events = _events(spark, tables_dir)
     n = n_buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = range_buckets(events, ["ts", "event_id"], n)
     signup = F.when((F.col("event_type") == "signup") & F.col("value").isNotNull(), F.col("value"))
@@ -480,8 +518,7 @@ def carry_forward_events(spark: SparkSession, tables_dir: str, n_buckets: int |
 
 def carry_forward_events_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same carry as one window over the whole log (one task; for comparison)."""
-    events = read_table(spark, tables_dir, "events").select("event_id", "ts", "event_type",
-                                                           "value")
+    events = _events(spark, tables_dir)
     signup = F.when((F.col("event_type") == "signup") & F.col("value").isNotNull(), F.col("value"))
     out = carry_forward(events, {"last_signup_value": signup}, order=["ts", "event_id"])
     return out.select("event_id", "ts", "last_signup_value")

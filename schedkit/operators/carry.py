@@ -12,8 +12,10 @@ are contiguous in that order (chapters of an edition, ranges of a time line):
    summaries, start to the previous bucket;
 4. ``coalesce(local, carried-in)`` after joining the small summary back.
 
-Observations are compared as ``struct(order..., value)`` so the latest wins
-even when the carried value itself is a struct holding NULL.
+Observations are compared as ``struct(order..., value)`` over a RANGE frame,
+so the latest wins even when the carried value itself is a struct holding
+NULL, and rows that tie in the order all see the same value (the largest
+observation among the tied rows).
 """
 
 from __future__ import annotations
@@ -37,23 +39,23 @@ def carry_forward(df: DataFrame, values: dict[str, Column], order: list[str],
     order = _names(order)
     partition = _names(partition)
     staged = df.withColumns({f"__obs_{k}": v for k, v in values.items()})
+    order_struct = [F.col(c) for c in order]
+
+    def latest(k: str) -> Column:
+        return F.max(F.when(F.col(f"__obs_{k}").isNotNull(),
+                            F.struct(*order_struct, F.col(f"__obs_{k}").alias("v"))))
+
     if bucket is None:
         w = (Window.partitionBy(*partition).orderBy(*order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = staged.withColumns({k: F.last(f"__obs_{k}", ignorenulls=True).over(w)
-                                  for k in values})
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        out = staged.withColumns({k: latest(k).over(w)["v"] for k in values})
         return out.drop(*[f"__obs_{k}" for k in values])
 
     keys = partition + [bucket]
     local_w = (Window.partitionBy(*keys).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = staged.withColumns({f"__loc_{k}": F.last(f"__obs_{k}", ignorenulls=True).over(local_w)
-                                for k in values})
-    order_struct = [F.col(c) for c in order]
-    summary = staged.groupBy(*keys).agg(*[
-        F.max(F.when(F.col(f"__obs_{k}").isNotNull(),
-                     F.struct(*order_struct, F.col(f"__obs_{k}").alias("v")))).alias(f"__last_{k}")
-        for k in values])
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    local = staged.withColumns({f"__loc_{k}": latest(k).over(local_w)["v"] for k in values})
+    summary = staged.groupBy(*keys).agg(*[latest(k).alias(f"__last_{k}") for k in values])
     carry_w = (Window.partitionBy(*partition).orderBy(bucket)
                .rowsBetween(Window.unboundedPreceding, -1))
     carried = summary.select(*keys, *[

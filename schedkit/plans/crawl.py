@@ -136,3 +136,38 @@ def distinct_urls_monthly(crawl: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (crawl.groupBy(utc_month("fetched_at").alias("month"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_fetches"),
                  F.approx_count_distinct("url", rsd).cast("bigint").alias("approx_urls")))
+
+
+# status_daily, late_arrivals and page_revisions in plain SQL over ``crawl_pages``.
+STATUS_DAILY_SQL = """
+SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+       count(*) AS n_fetches,
+       count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL) AS n_ok,
+       count(*) FILTER (WHERE NOT (http_status = 200 AND html IS NOT NULL)) AS n_failed,
+       count(DISTINCT url) AS n_urls,
+       count(*) FILTER (WHERE url = 'https://www.tariff.example.gov/schedules') AS n_index
+FROM crawl_pages GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT a.fetch_id, a.url, a.fetched_at, a.stored_at,
+       (epoch_us(a.stored_at) - epoch_us(a.fetched_at)) / 3600000000.0 AS delay_hours,
+       EXISTS (SELECT 1 FROM crawl_pages b
+               WHERE b.url = a.url AND b.fetched_at > a.fetched_at
+                 AND b.stored_at < a.stored_at) AS superseded
+FROM crawl_pages a
+WHERE epoch_us(a.stored_at) - epoch_us(a.fetched_at) > 86400000000
+"""
+
+PAGE_REVISIONS_SQL = """
+WITH g AS (
+  SELECT url, fetch_id, fetched_at, html,
+         lag(html) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS prev_html,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS pos
+  FROM crawl_pages WHERE http_status = 200 AND html IS NOT NULL),
+changes AS (SELECT * FROM g WHERE pos = 1 OR html <> prev_html)
+SELECT url, fetch_id, fetched_at,
+       CAST(row_number() OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS INTEGER)
+         AS revision
+FROM changes
+"""

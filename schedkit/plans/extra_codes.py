@@ -93,3 +93,51 @@ def for_editions(good: DataFrame, editions: DataFrame) -> DataFrame:
     eds = editions.where(F.col("extra_codes_file").isNotNull()).select(
         "edition_id", F.col("extra_codes_file").alias("source_file"))
     return good.join(eds, "source_file", "inner")
+
+
+# The same steps in plain SQL over the table ``extra_codes``.
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+_NUMBERS = number_columns(SCHEDULE_COLUMNS, "_number")
+
+
+def _strict_int_sql(c: str) -> str:
+    t = f"trim({c}, {_WS})"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
+
+
+def _blank_sql(c: str) -> str:
+    t = f"trim({c}, {_WS})"
+    return f"CASE WHEN {t} IN ('NA', '') THEN NULL ELSE {t} END"
+
+
+TRIMMED_CHAPTER_SQL = f"""
+SELECT source_file, line_no, trim(chapter_number, {_WS}) AS chapter_number_trim
+FROM extra_codes
+"""
+
+NUMBER_COLUMNS_SQL = (
+    "SELECT source_file, line_no, "
+    + ", ".join(f"{_strict_int_sql(c)} AS {c}" for c in number_columns(SCHEDULE_COLUMNS))
+    + " FROM extra_codes")
+
+NON_NULL_NUMBERS_SQL = (
+    f"SELECT * FROM ({NUMBER_COLUMNS_SQL}) t WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in number_columns(SCHEDULE_COLUMNS)))
+
+GOOD_LINES_SQL = (
+    "WITH c AS (SELECT DISTINCT source_file, line_no, "
+    + ", ".join(f"{_blank_sql(c)} AS {c}" for c in SCHEDULE_COLUMNS)
+    + " FROM extra_codes) SELECT source_file, line_no, "
+    + ", ".join(f"CAST({c} AS INTEGER) AS {c}" if c in _NUMBERS else c for c in SCHEDULE_COLUMNS)
+    + " FROM c WHERE reference_number IS NOT NULL AND "
+    + " AND ".join(f"({c} IS NULL OR (regexp_full_match({c}, '[0-9]+') "
+                   f"AND TRY_CAST({c} AS INTEGER) IS NOT NULL))" for c in _NUMBERS))
+
+CONFLICTS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM extra_codes), "
+    f"k AS (SELECT source_file, line_no, replace(trim(reference_number, {_WS}), '.', '') AS rn, "
+    f"trim(statistical_code, {_WS}) AS sc, row({', '.join(SCHEDULE_COLUMNS)}) AS content "
+    "FROM d WHERE reference_number IS NOT NULL) "
+    "SELECT source_file, rn AS reference_number, sc AS statistical_code, "
+    "count(DISTINCT line_no) AS n_lines, count(DISTINCT content) AS n_variants "
+    "FROM k GROUP BY source_file, rn, sc HAVING count(DISTINCT line_no) >= 2")

@@ -50,7 +50,8 @@ def missing_link_targets(crawl: DataFrame, current: DataFrame) -> DataFrame:
 def edition_base_pages(editions: DataFrame, crawl: DataFrame) -> DataFrame:
     """Per edition: fetches of its exact base URL, good ones, last good time, base_ok."""
     ok = good_fetch()
-    per_url = crawl.groupBy("url").agg(
+    bases = editions.select(F.col("base_url").alias("url")).distinct()
+    per_url = crawl.join(bases, "url", "left_semi").groupBy("url").agg(
         F.count(F.lit(1)).alias("n_fetches"), F.count(F.when(ok, 1)).alias("n_good"),
         F.max(F.when(ok, F.col("fetched_at"))).alias("last_good_at"))
     joined = editions.select("edition_id", "base_url").join(
@@ -107,3 +108,16 @@ def reachable_pages(editions: DataFrame, current: DataFrame, max_depth: int = 64
         visited = visited.unionByName(new).checkpoint()
         frontier = new
     return visited.select("edition_id", "url", F.col("depth").cast("int"))
+
+
+# The same result in plain SQL over the tables ``editions`` and ``crawl_pages``.
+BASE_PAGE_STATUS_SQL = """
+SELECT e.edition_id, e.base_url,
+       count(c.url) AS n_fetches,
+       count(*) FILTER (WHERE c.http_status = 200 AND c.html IS NOT NULL) AS n_good,
+       max(c.fetched_at) FILTER (WHERE c.http_status = 200 AND c.html IS NOT NULL)
+         AS last_good_at,
+       count(*) FILTER (WHERE c.http_status = 200 AND c.html IS NOT NULL) > 0 AS base_ok
+FROM editions e LEFT JOIN crawl_pages c ON c.url = e.base_url
+GROUP BY e.edition_id, e.base_url
+"""

@@ -20,6 +20,7 @@ def write_csv_text(df: DataFrame, path: str) -> None:
      .write.mode("overwrite")
      .option("header", True).option("nullValue", NA).option("emptyValue", '""')
      .option("quote", '"').option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -29,5 +30,6 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return (spark.read.schema(schema)
             .option("header", True).option("nullValue", NA).option("emptyValue", "")
             .option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("enforceSchema", False)
             .csv(path))

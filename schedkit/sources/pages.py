@@ -42,3 +42,23 @@ def pages_scan(crawl: DataFrame) -> DataFrame:
     """Every fetch with the size of its body in characters (NULL when there is none)."""
     return crawl.select("fetch_id", "url", "http_status",
                         F.length("html").cast("int").alias("n_chars"))
+
+
+# current_pages and pages_scan in plain SQL over the table ``crawl_pages``.
+CURRENT_PAGES_SQL = """
+WITH g AS (SELECT *, http_status = 200 AND html IS NOT NULL AS good FROM crawl_pages),
+ranked AS (
+  SELECT url, fetch_id, edition_id, fetched_at, html,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM g WHERE good),
+counts AS (
+  SELECT url, count(*) FILTER (WHERE good) AS n_good, count(*) FILTER (WHERE NOT good) AS n_failed
+  FROM g GROUP BY url)
+SELECT r.url, r.fetch_id, r.edition_id, r.fetched_at, r.html, c.n_good, c.n_failed
+FROM ranked r JOIN counts c ON c.url = r.url
+WHERE r.rn = 1
+"""
+
+PAGES_SCAN_SQL = """
+SELECT fetch_id, url, http_status, CAST(length(html) AS INTEGER) AS n_chars FROM crawl_pages
+"""
