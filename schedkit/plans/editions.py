@@ -96,9 +96,13 @@ def _typed(flag: Column) -> Column:
 
 
 def _drop_ambiguous_editions(wide: DataFrame) -> DataFrame:
-    """An edition where one target carries two different texts of one type gives no rows."""
-    bad = wide.groupBy("edition_id").agg(F.max("ambiguous").alias("bad")).where("bad")
-    return wide.join(bad.select("edition_id"), "edition_id", "left_anti").drop("ambiguous")
+    """An edition where one target carries two different texts of one type gives no rows.
+
+    A window over the edition's link targets (one row per section or chapter)
+    rather than a self-join, so the links are parsed once.
+    """
+    bad = F.max(F.col("ambiguous").cast("int")).over(Window.partitionBy("edition_id"))
+    return wide.withColumn("__bad", bad).where(F.col("__bad") == 0).drop("__bad", "ambiguous")
 
 
 def base_pages(spec: LayoutSpec, editions: DataFrame, current: DataFrame) -> DataFrame:
@@ -218,8 +222,17 @@ class EditionBuild:
 
 
 def walk_editions(spec: LayoutSpec, editions: DataFrame, current: DataFrame) -> EditionBuild:
-    secs = sections(spec, editions, current)
-    chaps = chapter_order(chapters(spec, secs, current))
-    tables = chapter_tables(chaps, current)
+    """Sections, chapters and raw lines of every edition of the layout.
+
+    The two dimensions (one row per section or chapter), the parsed chapter
+    tables and the raw lines are checkpointed to the session's checkpoint
+    folder: each is read several times further on, and the checkpoint keeps
+    pages from being parsed again for each use and cuts the lineage, so a
+    lost executor costs a re-read, not a re-parse.
+    """
+    secs = sections(spec, editions, current).checkpoint()
+    chaps = chapter_order(chapters(spec, secs, current)).checkpoint()
+    tables = chapter_tables(chaps, current).checkpoint()
     lines, wide = lines_from_tables(spec, tables)
+    lines = lines.checkpoint()
     return EditionBuild(spec, secs, chaps, lines, wide)
