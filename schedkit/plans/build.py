@@ -24,6 +24,7 @@ from schedkit.operators import tables as tb
 from schedkit.plans import editions as pe
 from schedkit.plans import extra_codes as px
 from schedkit.plans import schedule as ps
+from schedkit.session import materialize
 from schedkit.sources.pages import current_pages, good_fetch
 from schedkit.sources.tables import SCHEDULE_COLUMNS
 
@@ -143,7 +144,7 @@ def write_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
         kept = old.join(prints.select("edition_id"), "edition_id", "left_anti")
         manifest = kept.unionByName(manifest)
         # Materialise before overwriting the folder the old manifest is read from.
-        manifest = manifest.checkpoint()
+        manifest = materialize(manifest, "manifest")
     manifest.repartition(1).write.mode("overwrite").parquet(store.manifest)
     return version
 
@@ -174,7 +175,7 @@ def refresh_changed_editions(spark: SparkSession, editions: DataFrame, crawl: Da
                              extra: DataFrame, store: ScheduleStore) -> DataFrame:
     """Rebuild only changed editions and upsert their partitions; return the report
     of rebuilt editions (edition_id, n_pages, fingerprint, reason, build_version)."""
-    todo = changed_editions(spark, editions, crawl, store).checkpoint()
+    todo = materialize(changed_editions(spark, editions, crawl, store), "refresh-todo")
     version = write_editions(spark, editions, crawl, extra, store,
                              only=todo.select("edition_id"))
     return todo.withColumn("build_version", F.lit(version))

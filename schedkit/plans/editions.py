@@ -18,6 +18,7 @@ from schedkit.functions.codes import digits_int, is_roman, roman_value
 from schedkit.functions.text import sub_first, trim_ws
 from schedkit.operators import links as lk
 from schedkit.operators import tables as tb
+from schedkit.session import materialize
 
 
 def _roman_section_number(text: Column) -> Column:
@@ -225,14 +226,14 @@ def walk_editions(spec: LayoutSpec, editions: DataFrame, current: DataFrame) ->
     """Sections, chapters and raw lines of every edition of the layout.
 
     The two dimensions (one row per section or chapter), the parsed chapter
-    tables and the raw lines are checkpointed to the session's checkpoint
-    folder: each is read several times further on, and the checkpoint keeps
-    pages from being parsed again for each use and cuts the lineage, so a
-    lost executor costs a re-read, not a re-parse.
+    tables and the raw lines are written once to the session's shared folder
+    and read back: each is used several times further on, so pages are never
+    parsed again for another use, and the lineage is cut, so a lost executor
+    costs a re-read, not a re-parse.
     """
-    secs = sections(spec, editions, current).checkpoint()
-    chaps = chapter_order(chapters(spec, secs, current)).checkpoint()
-    tables = chapter_tables(chaps, current).checkpoint()
+    secs = materialize(sections(spec, editions, current), f"sections-{spec.layout}")
+    chaps = materialize(chapter_order(chapters(spec, secs, current)), f"chapters-{spec.layout}")
+    tables = materialize(chapter_tables(chaps, current), f"tables-{spec.layout}")
     lines, wide = lines_from_tables(spec, tables)
-    lines = lines.checkpoint()
+    lines = materialize(lines, f"lines-{spec.layout}")
     return EditionBuild(spec, secs, chaps, lines, wide)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from schedkit.functions.text import trim_ws
 from schedkit.operators import links as lk
+from schedkit.session import materialize
 from schedkit.sources.pages import good_fetch
 from schedkit.sources.tables import INDEX_URL
 
@@ -80,9 +81,10 @@ def reachable_pages(editions: DataFrame, current: DataFrame, max_depth: int = 64
     """Pages reachable from each edition's base page through stored pages, with depth.
 
     Breadth-first: each round joins the newest frontier with the link edges
-    and keeps URLs not seen before for that edition.  Edges and the visited
-    set are checkpointed to the session's checkpoint folder so each round
-    reads written data instead of re-parsing pages and the lineage stays short.
+    and keeps URLs not seen before for that edition.  The edges and each
+    round's new URLs are written once to the session's shared folder, so each
+    round reads written data instead of re-parsing pages, and the visited set
+    is a union of those small written rounds, so the lineage stays short.
     The loop ends when a round finds nothing new (or at ``max_depth``).
     """
     links = lk.extract_links(current, keep=["url"])
@@ -90,11 +92,12 @@ def reachable_pages(editions: DataFrame, current: DataFrame, max_depth: int = 64
     edges = (links.select(F.col("url").alias("from_url"),
                           lk.resolve_href("href", "url").alias("to_url"))
              .where(F.col("to_url").isNotNull()).distinct()
-             .join(targets, "to_url", "inner")).checkpoint()
+             .join(targets, "to_url", "inner"))
+    edges = materialize(edges, "reach-edges")
     start = (editions.select("edition_id", "base_url")
              .join(current.select(F.col("url").alias("base_url")), "base_url", "inner")
              .select("edition_id", F.col("base_url").alias("url"), F.lit(0).alias("depth")))
-    visited = start.checkpoint()
+    visited = materialize(start, "reach-0")
     frontier = visited
     depth = 0
     while depth < max_depth:
@@ -102,10 +105,10 @@ def reachable_pages(editions: DataFrame, current: DataFrame, max_depth: int = 64
         step = (frontier.join(edges, frontier["url"] == edges["from_url"], "inner")
                 .select("edition_id", F.col("to_url").alias("url")).distinct())
         new = step.join(visited.select("edition_id", "url"), ["edition_id", "url"], "left_anti")
-        new = new.withColumn("depth", F.lit(depth)).checkpoint()
+        new = materialize(new.withColumn("depth", F.lit(depth)), f"reach-{depth}")
         if new.isEmpty():
             break
-        visited = visited.unionByName(new).checkpoint()
+        visited = visited.unionByName(new)
         frontier = new
     return visited.select("edition_id", "url", F.col("depth").cast("int"))
 

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package relies on.  Adaptive execution re-plans joins
 # at run time: a join side whose materialised size is under the adaptive
 # broadcast threshold is broadcast, larger sides stay sort-merge.  Skewed
-# shuffle partitions are split.
+# shuffle partitions are split.  Page bodies compress well in shuffle files
+# but are parsed by CPU-bound Python, so shuffle partitions are merged to a
+# smaller target than the default: a partition of pages stays a task of
+# seconds rather than minutes, and small crawls still spread over all cores.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +55,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, write it as Parquet to a fresh folder under the shared
+    folder and return a DataFrame reading it back.
+
+    This cuts the lineage like a checkpoint (a lost executor costs a re-read,
+    not a recomputation of the pages parsed so far), but the plan runs only
+    once - an eager ``checkpoint()`` of an unpersisted DataFrame runs it twice,
+    once to count and once to write - and later steps read only the columns
+    they use.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
