@@ -33,9 +33,9 @@ TYPED_COLUMNS = ["edition_id", "line_source", *DOC_ORDER, *SCHEDULE_COLUMNS]
 
 
 def layout_schedule(spec: pe.LayoutSpec, editions: DataFrame, current: DataFrame,
-                    reset: bool = False) -> DataFrame:
+                    reset: bool = False, pages_written: bool = False) -> DataFrame:
     """Finished schedule of every edition of one layout, built from its pages only."""
-    build = pe.walk_editions(spec, editions, current)
+    build = pe.walk_editions(spec, editions, current, pages_written)
     carry = ps.hierarchy_names_reset if reset else ps.hierarchy_names
     hier = carry(build.lines, build.chapters)
     return ps.finished_schedule(spec, build, hier)
@@ -61,8 +61,8 @@ def append_extra(schedule: DataFrame, extra_typed: DataFrame) -> DataFrame:
 
 def typed_schedule(editions: DataFrame, crawl: DataFrame, extra: DataFrame) -> DataFrame:
     """Every edition of the registry (both layouts) in the roman types, with extra lines."""
-    current = current_pages(crawl)
-    parts = [ps.unified_schedule(spec, layout_schedule(spec, editions, current))
+    pages = pe.site_pages(current_pages(crawl))
+    parts = [ps.unified_schedule(spec, layout_schedule(spec, editions, pages, pages_written=True))
              for spec in (pe.ROMAN, pe.ASPX)]
     return append_extra(parts[0].unionByName(parts[1]), extra_lines(editions, extra))
 

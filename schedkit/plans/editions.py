@@ -222,15 +222,32 @@ class EditionBuild:
     wide_tables: DataFrame
 
 
-def walk_editions(spec: LayoutSpec, editions: DataFrame, current: DataFrame) -> EditionBuild:
+def site_pages(current: DataFrame) -> DataFrame:
+    """The columns of the current pages a walk follows links into (url, fetch_id,
+    html), written once to the shared folder.
+
+    Each stage of the walk joins links with these pages; reading them from
+    a written copy keeps the crawl table from being scanned and aggregated
+    again for every stage and every layout.
+    """
+    return materialize(current.select("url", "fetch_id", "html"), "site-pages")
+
+
+def walk_editions(spec: LayoutSpec, editions: DataFrame, current: DataFrame,
+                  pages_written: bool = False) -> EditionBuild:
     """Sections, chapters and raw lines of every edition of the layout.
 
+    ``current`` holds the current pages; pass ``pages_written=True`` when it is
+    already the output of ``site_pages`` (shared by several walks).
+
     The two dimensions (one row per section or chapter), the parsed chapter
     tables and the raw lines are written once to the session's shared folder
     and read back: each is used several times further on, so pages are never
     parsed again for another use, and the lineage is cut, so a lost executor
     costs a re-read, not a re-parse.
     """
+    if not pages_written:
+        current = site_pages(current)
     secs = materialize(sections(spec, editions, current), f"sections-{spec.layout}")
     chaps = materialize(chapter_order(chapters(spec, secs, current)), f"chapters-{spec.layout}")
     tables = materialize(chapter_tables(chaps, current), f"tables-{spec.layout}")
