@@ -95,11 +95,13 @@ class TableParser(HTMLParser):
     Rows are the table's own ``<tr>`` (``thead``/``tbody``/``tfoot`` are
     transparent, rows of nested tables are not rows of the outer table).  A
     cell ends at the next cell, row or table end when ``</td>`` is missing.
-    The text of a cell is all text inside it, nested tables included.
+    The text of a cell is all text inside it, nested tables included, with
+    spaces, tabs and line breaks trimmed from both ends unless ``trim`` is off.
     """
 
-    def __init__(self):
+    def __init__(self, trim: bool = True):
         super().__init__(convert_charrefs=True)
+        self._trim = trim
         self.tables: list[list[list[list]]] = []
         self._depth = 0
         self._row: list | None = None
@@ -108,7 +110,8 @@ class TableParser(HTMLParser):
 
     def _close_cell(self):
         if self._cell is not None:
-            self._cell[1] = "".join(self._cell[1]).strip(CELL_TRIM)
+            text = "".join(self._cell[1])
+            self._cell[1] = text.strip(CELL_TRIM) if self._trim else text
             self._cell = None
 
     def _close_row(self):
@@ -183,8 +186,8 @@ def parse_links(html: str) -> list[list]:
     return [[href, "".join(parts), flag] for href, parts, flag in p.links]
 
 
-def parse_tables(html: str) -> list[list[list[list]]]:
-    p = TableParser()
+def parse_tables(html: str, trim: bool = True) -> list[list[list[list]]]:
+    p = TableParser(trim)
     p.feed(html)
     return p.finish()
 
@@ -229,7 +232,7 @@ def links_from_batches(batches, keep=("fetch_id",)):
             fields + [pa.field(n, t) for n, t in LINK_FIELDS]))
 
 
-def tables_from_batches(batches, keep=("fetch_id",)):
+def tables_from_batches(batches, keep=("fetch_id",), trim=True):
     """mapInArrow body: page batches (``keep`` columns + html) -> one row per outermost table."""
     for batch in batches:
         htmls = batch.column("html").to_pylist()
@@ -237,7 +240,7 @@ def tables_from_batches(batches, keep=("fetch_id",)):
         for row, html in enumerate(htmls):
             if html is None:
                 continue
-            for t, rows in enumerate(parse_tables(html), start=1):
+            for t, rows in enumerate(parse_tables(html, trim), start=1):
                 index.append(row)
                 ords.append(t)
                 tables.append([[{"tag": c[0], "text": c[1], "colspan": c[2], "rowspan": c[3]}

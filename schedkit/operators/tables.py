@@ -10,6 +10,7 @@ with row spans take the Arrow-batched Python layout step.
 
 from __future__ import annotations
 
+import re
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -40,14 +41,17 @@ INT_RE = r"^[+-]?[0-9]+$"
 DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_tables(pages: DataFrame, keep: list[str] | tuple = ("fetch_id",)) -> DataFrame:
+def parse_tables(pages: DataFrame, keep: list[str] | tuple = ("fetch_id",),
+                 trim: bool = True) -> DataFrame:
     """One row per outermost ``<table>`` of each page: keep columns, table_ord (1-based), rows.
 
     ``keep`` columns of the page row are carried onto its tables in the task.
+    Cell texts are trimmed of spaces, tabs and line breaks unless ``trim`` is off.
     """
     keep = list(keep)
     schema = T.StructType([pages.schema[k] for k in keep] + TABLE_STRUCT.fields)
-    return pages.select(*keep, "html").mapInArrow(partial(tables_from_batches, keep=keep), schema)
+    body = partial(tables_from_batches, keep=keep, trim=trim)
+    return pages.select(*keep, "html").mapInArrow(body, schema)
 
 
 def header_flags() -> Column:
@@ -129,9 +133,20 @@ def grid_rows(grids: DataFrame) -> DataFrame:
                            F.col("z.h").alias("is_header"), F.col("z.g").alias("cells"))
 
 
-def data_grid(grids: DataFrame) -> DataFrame:
-    """Grids without their header row (the first row, when all its cells are ``<th>``)."""
-    first_is_header = F.coalesce(F.try_element_at("is_header", F.lit(1)), F.lit(False))
+def first_row_is_header(header: bool | None = None) -> Column:
+    """Whether a table's first grid row is its header.
+
+    ``header=None`` decides per table: the first row is the header when all its
+    cells are ``<th>``.  ``True`` or ``False`` forces the choice for every table.
+    """
+    if header is None:
+        return F.coalesce(F.try_element_at("is_header", F.lit(1)), F.lit(False))
+    return F.lit(bool(header))
+
+
+def data_grid(grids: DataFrame, header: bool | None = None) -> DataFrame:
+    """Grids without their header row (see ``first_row_is_header``)."""
+    first_is_header = first_row_is_header(header)
     return grids.select(
         *_others(grids, "is_header", "grid"),
         F.when(first_is_header, F.slice("grid", 2, F.size("grid"))).otherwise(F.col("grid"))
@@ -139,9 +154,9 @@ def data_grid(grids: DataFrame) -> DataFrame:
         F.when(first_is_header, F.lit(2)).otherwise(F.lit(1)).alias("first_row_ord"))
 
 
-def data_rows(grids: DataFrame) -> DataFrame:
+def data_rows(grids: DataFrame, header: bool | None = None) -> DataFrame:
     """Data rows (header dropped) keeping their row_ord in the table."""
-    d = data_grid(grids)
+    d = data_grid(grids, header)
     keep = _others(d, "grid", "first_row_ord")
     exploded = d.select(*keep, "first_row_ord", F.posexplode("grid").alias("pos", "cells"))
     return exploded.select(*keep,
@@ -191,23 +206,30 @@ def split_by_check(tables: DataFrame, fill: bool = True) -> tuple[DataFrame, Dat
             table_check(flagged.where(F.col("needs_fill")).drop("needs_fill")))
 
 
-def table_header(grids: DataFrame) -> DataFrame:
-    """Column names of each table: its first grid row when that row is all ``<th>``,
-    else ``X1..Xn`` for the grid width; with a flag for duplicate names."""
+def header_names(header: bool | None = None) -> Column:
+    """Column names of a table row of ``grids``: the first grid row when it is the
+    header, else ``X1..Xn`` for the grid width."""
     width = table_width(F.col("grid"))
-    has_header = F.coalesce(F.try_element_at("is_header", F.lit(1)), F.lit(False))
     generated = F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
                             lambda i: F.concat(F.lit("X"), i.cast("string")))
     generated = F.when(width > 0, generated).otherwise(F.array().cast("array<string>"))
-    names = F.when(has_header, F.try_element_at("grid", F.lit(1))).otherwise(generated)
-    return (grids.select(*_others(grids, "is_header", "grid"), names.alias("names"),
-                         has_header.alias("has_header"))
+    return F.when(first_row_is_header(header),
+                  F.try_element_at("grid", F.lit(1))).otherwise(generated)
+
+
+def table_header(grids: DataFrame, header: bool | None = None) -> DataFrame:
+    """Column names of each table: its first grid row when that row is the header
+    (see ``first_row_is_header``), else ``X1..Xn`` for the grid width; with a flag
+    for duplicate names."""
+    return (grids.select(*_others(grids, "is_header", "grid"),
+                         header_names(header).alias("names"),
+                         first_row_is_header(header).alias("has_header"))
             .withColumn("duplicate_names",
                         F.size(F.array_distinct("names")) < F.size("names")))
 
 
-def name_by_position(grids: DataFrame, names: list[str], max_width: int | None = None
-                     ) -> tuple[DataFrame, DataFrame]:
+def name_by_position(grids: DataFrame, names: list[str], max_width: int | None = None,
+                     header: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Data rows with their cells named by position (past a row's end is NULL).
 
     With ``max_width`` set, tables wider than it are left out and returned as
@@ -220,29 +242,30 @@ def name_by_position(grids: DataFrame, names: list[str], max_width: int | None =
     else:
         kept = sized.where(F.col("width") <= max_width)
         wide = sized.where(F.col("width") > max_width)
-    rows = data_rows(kept.drop("width"))
+    rows = data_rows(kept.drop("width"), header)
     named = rows.select(*_others(rows, "cells"),
                         *[F.try_element_at("cells", F.lit(i + 1)).alias(n)
                           for i, n in enumerate(names)])
     return named, wide.select(*_others(wide, "is_header", "grid"))
 
 
-def infer_types(grids: DataFrame) -> DataFrame:
+def infer_types(grids: DataFrame, dec: str = ".", header: bool | None = None) -> DataFrame:
     """Per data column of each table: 'int', 'double' or 'string'.
 
     'int' when every non-NULL, non-empty value is an optional sign and digits
-    within 32-bit range; 'double' when each is a decimal number with '.' as
-    the mark; otherwise, and for columns with no value at all, 'string'.
+    within 32-bit range; 'double' when each is a decimal number with ``dec`` as
+    the decimal mark; otherwise, and for columns with no value at all, 'string'.
     Computed per table with array expressions, so no shuffle is needed.
     """
-    d = data_grid(grids)
+    double_re = DOUBLE_RE.replace(r"\.", re.escape(dec))
+    d = data_grid(grids, header)
     width = F.coalesce(F.array_max(F.transform("grid", lambda r: F.size(r))), F.lit(0))
 
     def column_type(i: Column) -> Column:
         values = F.filter(F.transform("grid", lambda r: F.try_element_at(r, i)),
                           lambda v: v.isNotNull() & (v != ""))
         is_int = F.forall(values, lambda v: v.rlike(INT_RE) & v.try_cast("int").isNotNull())
-        is_double = F.forall(values, lambda v: v.rlike(DOUBLE_RE))
+        is_double = F.forall(values, lambda v: v.rlike(double_re))
         kind = (F.when(F.size(values) == 0, "string").when(is_int, "int")
                 .when(is_double, "double").otherwise("string"))
         return F.struct(i.alias("col_ord"), kind.alias("inferred"))
@@ -258,3 +281,19 @@ def infer_types(grids: DataFrame) -> DataFrame:
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Union tables of different widths by column name; missing columns are NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def html_tables(pages: DataFrame, keep: list[str] | tuple = ("fetch_id",),
+                header: bool | None = None, trim: bool = True, fill: bool = True
+                ) -> tuple[DataFrame, DataFrame]:
+    """Every outermost table of every page as named rows, in one call.
+
+    Returns the data rows - keep columns, table_ord, row_ord, names (the
+    table's column names, see ``table_header``), cells (spans laid out by the
+    HTML table model, padded with NULL) - and the shape report of tables set
+    aside because they need filling while ``fill`` is off.
+    """
+    tables, quarantined = split_by_check(parse_tables(pages, keep, trim), fill)
+    grids = table_grid(tables).withColumn("names", header_names(header))
+    rows = data_rows(grids, header)
+    return rows.select(*keep, "table_ord", "row_ord", "names", "cells"), quarantined

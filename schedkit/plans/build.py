@@ -33,12 +33,18 @@ TYPED_COLUMNS = ["edition_id", "line_source", *DOC_ORDER, *SCHEDULE_COLUMNS]
 
 
 def layout_schedule(spec: pe.LayoutSpec, editions: DataFrame, current: DataFrame,
-                    reset: bool = False, pages_written: bool = False) -> DataFrame:
-    """Finished schedule of every edition of one layout, built from its pages only."""
+                    reset: bool = False, pages_written: bool = False,
+                    blank_code: str = "pad", keep_goods: bool = False) -> DataFrame:
+    """Finished schedule of every edition of one layout, built from its pages only.
+
+    ``reset`` carries level names only within their parent code;
+    ``blank_code`` and ``keep_goods`` are passed to the hierarchy and the
+    finished table (see ``with_codes`` and ``finished_schedule``).
+    """
     build = pe.walk_editions(spec, editions, current, pages_written)
     carry = ps.hierarchy_names_reset if reset else ps.hierarchy_names
-    hier = carry(build.lines, build.chapters)
-    return ps.finished_schedule(spec, build, hier)
+    hier = carry(build.lines, build.chapters, blank_code)
+    return ps.finished_schedule(spec, build, hier, keep_goods)
 
 
 def extra_lines(editions: DataFrame, extra: DataFrame) -> DataFrame:

@@ -25,9 +25,19 @@ LEVEL_NAMES = {"heading": "heading_name", "sub5": "sub5_name", "sub6": "sub6_nam
 LEVEL_WIDTH = {"heading": 4, "sub5": 5, "sub6": 6}
 
 
-def with_codes(lines: DataFrame) -> DataFrame:
-    """Add code_clean, code8 and goods_clean."""
-    return (lines.withColumn("code_clean", clean_code("reference_number"))
+def with_codes(lines: DataFrame, blank_code: str = "pad") -> DataFrame:
+    """Add code_clean, code8 and goods_clean.
+
+    A blank code (nothing left after cleaning) is padded to ``00000000`` by
+    default, which reads as a heading, so a blank-code note line becomes the
+    running heading name.  ``blank_code="null"`` treats it as no code instead.
+    """
+    code = clean_code("reference_number")
+    if blank_code == "null":
+        code = F.when(code != "", code)
+    elif blank_code != "pad":
+        raise ValueError(f"blank_code must be 'pad' or 'null', not {blank_code!r}")
+    return (lines.withColumn("code_clean", code)
             .withColumn("code8", pad_code("code_clean"))
             .withColumn("goods_clean", clean_goods("goods")))
 
@@ -46,7 +56,7 @@ def _level_values(flags: dict[str, Column]) -> dict[str, Column]:
             for k, f in flags.items()}
 
 
-def hierarchy_names(lines: DataFrame, order: DataFrame) -> DataFrame:
+def hierarchy_names(lines: DataFrame, order: DataFrame, blank_code: str = "pad") -> DataFrame:
     """Carry the level names forward over every line of each edition in document order.
 
     ``lines``: raw lines with LINE_KEYS, reference_number, goods.
@@ -54,18 +64,19 @@ def hierarchy_names(lines: DataFrame, order: DataFrame) -> DataFrame:
     Adds chapter_ord, code_clean, code8, goods_clean and the three names.
     """
     df = with_codes(lines.join(order.select("edition_id", "chapter_href", "chapter_ord"),
-                               ["edition_id", "chapter_href"], "inner"))
+                               ["edition_id", "chapter_href"], "inner"), blank_code)
     values = _level_values(level_flags("code8"))
     out = carry_forward(df, values, order=DOC_ORDER, partition=["edition_id"],
                         bucket="chapter_ord")
     return out.withColumns({n: F.col(f"{n}.v") for n in values})
 
 
-def hierarchy_names_reset(lines: DataFrame, order: DataFrame) -> DataFrame:
+def hierarchy_names_reset(lines: DataFrame, order: DataFrame, blank_code: str = "pad"
+                          ) -> DataFrame:
     """As ``hierarchy_names`` but each name is carried only among lines sharing its
     parent prefix (first 4, 5 or 6 characters of code8), within the edition."""
     df = with_codes(lines.join(order.select("edition_id", "chapter_href", "chapter_ord"),
-                               ["edition_id", "chapter_href"], "inner"))
+                               ["edition_id", "chapter_href"], "inner"), blank_code)
     flags = level_flags("code8")
     for level, name in LEVEL_NAMES.items():
         group = f"__grp_{level}"
@@ -90,12 +101,15 @@ def leaf_lines(hier: DataFrame) -> DataFrame:
     return hier.where(F.length("code_clean") == 8)
 
 
-def finished_schedule(spec: LayoutSpec, build: EditionBuild, hier: DataFrame) -> DataFrame:
+def finished_schedule(spec: LayoutSpec, build: EditionBuild, hier: DataFrame,
+                      keep_goods: bool = False) -> DataFrame:
     """The finished 16-column schedule of every edition of a layout.
 
     Roman sites give integer numbers; aspx sites keep codes and numbers as
     text.  Column 16 is tariff_concession_orders (roman) or notes (aspx,
-    the sixth table column).
+    the sixth table column).  The commodity path holds the parent levels'
+    names only; ``keep_goods=True`` adds the line's own cleaned goods text
+    as a last column ``goods``.
     """
     leaves = with_prefixes(leaf_lines(hier)).withColumn("commodity_name", commodity_name())
     chapters = build.chapters.select("edition_id", "chapter_href", "section_href",
@@ -119,7 +133,8 @@ def finished_schedule(spec: LayoutSpec, build: EditionBuild, hier: DataFrame) ->
         F.col("sub6_name").alias("subheading_name_6digit"),
         as_num(F.col("code8")).alias("reference_number"),
         "statistical_code", "unit", "commodity_name",
-        collapse_ws("rate").alias("rate"), F.col(last_col).alias(last_name))
+        collapse_ws("rate").alias("rate"), F.col(last_col).alias(last_name),
+        *([F.col("goods_clean").alias("goods")] if keep_goods else []))
 
 
 def unified_schedule(spec: LayoutSpec, schedule: DataFrame) -> DataFrame:

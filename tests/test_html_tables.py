@@ -235,3 +235,45 @@ def test_extract_links_in_spark(spark):
         None,
         "https://www.tariff.example.gov/ed1/schedule/chapter-3",
     ]
+
+
+def test_table_options(spark):
+    html = ("<table><tr><td> a </td><td>1,5</td></tr><tr><td>b</td><td>2</td></tr></table>"
+            "<table><tr><th>x</th><th>y</th></tr><tr><td>1</td></tr></table>")
+    pages = spark.createDataFrame([(1, html)], "fetch_id long, html string")
+    untrimmed = tb.table_cells(tb.parse_tables(pages, trim=False)).where(
+        "table_ord = 1 AND row_ord = 1 AND cell_ord = 1").first()
+    assert untrimmed["text"] == " a "
+
+    grids = tb.table_grid(tb.parse_tables(pages))
+    auto = {r["table_ord"]: list(r["names"]) for r in tb.table_header(grids).collect()}
+    assert auto == {1: ["X1", "X2"], 2: ["x", "y"]}
+    forced = {r["table_ord"]: list(r["names"])
+              for r in tb.table_header(grids, header=True).collect()}
+    assert forced == {1: ["a", "1,5"], 2: ["x", "y"]}
+    none = {r["table_ord"]: list(r["names"])
+            for r in tb.table_header(grids, header=False).collect()}
+    assert none == {1: ["X1", "X2"], 2: ["X1", "X2"]}
+
+    comma = {(r["table_ord"], r["col_ord"]): r["inferred"]
+             for r in tb.infer_types(grids, dec=",").collect()}
+    point = {(r["table_ord"], r["col_ord"]): r["inferred"]
+             for r in tb.infer_types(grids).collect()}
+    assert comma[(1, 2)] == "double" and point[(1, 2)] == "string"
+    assert comma[(2, 1)] == "int" and comma[(2, 2)] == "string"
+
+
+def test_html_tables_in_one_call(spark, span_pages):
+    names, _ = span_pages
+    html = "".join(_table_html(SPAN_CASES[n][0]) for n in names)
+    pages = spark.createDataFrame([(1, html)], "fetch_id long, html string")
+    rows, quarantined = tb.html_tables(pages, fill=False)
+    flagged = {i for i, n in enumerate(names, start=1) if SPAN_CASES[n][3]}
+    assert {r["table_ord"] for r in quarantined.collect()} == flagged
+    got = {}
+    for r in rows.collect():
+        got.setdefault(r["table_ord"], []).append((r["row_ord"], list(r["names"]), list(r["cells"])))
+    assert set(got) == set(range(1, len(names) + 1)) - flagged
+    s2 = sorted(got[names.index("s2") + 1])
+    assert s2[0] == (1, ["X1", "X2", "X3"], ["A", "B", "C"])
+    assert [cells for _, _, cells in s2][1:] == SPAN_CASES["s2"][1][1:]
