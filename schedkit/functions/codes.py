@@ -10,8 +10,8 @@ from schedkit.functions.text import trim_ws
 CODE_WIDTH = 8
 
 # Valid Roman numeral in standard subtractive form, 1 to 3999, case ignored.
-# The lookahead rejects the empty string.
-ROMAN_RE = r"(?i)^(?=[MDCLXVI])M{0,3}(C[MD]|D?C{0,3})(X[CL]|L?X{0,3})(I[XV]|V?I{0,3})$"
+# The lookahead rejects the empty string; ``\z`` is the very end of the text.
+ROMAN_RE = r"(?i)\A(?=[MDCLXVI])M{0,3}(C[MD]|D?C{0,3})(X[CL]|L?X{0,3})(I[XV]|V?I{0,3})\z"
 
 # Values of the Roman numeral symbols.
 ROMAN_SYMBOLS = {"M": 1000, "D": 500, "C": 100, "L": 50, "X": 10, "V": 5, "I": 1}
@@ -85,10 +85,10 @@ def strict_int(c) -> Column:
     Anything else, and values outside 32-bit range, give NULL.
     """
     t = trim_ws(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def digits_int(c) -> Column:
     """Integer of a text made of ASCII digits only (no sign, no trimming); else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("int"))

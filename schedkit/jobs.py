@@ -114,7 +114,7 @@ def links_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def links_reject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """aspx chapter links left after rejecting blank, all-digit and junk texts."""
     links = links_extract(spark, tables_dir).where(F.col("href").rlike(lk.CHAPTER_HREF_ASPX))
-    return lk.reject_matching(links, "text", lk.BLANK_TEXT, lk.DIGITS_TEXT, lk.JUNK_TEXT)
+    return lk.reject_matching(links, "text", lk.EMPTY_TEXT, lk.DIGITS_TEXT, lk.JUNK_TEXT)
 
 
 def links_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:

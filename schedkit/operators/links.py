@@ -11,30 +11,32 @@ from pyspark.sql import types as T
 from schedkit.functions.codes import is_roman
 from schedkit.functions.text import trim_ws
 from schedkit.operators.html_parse import links_from_batches
+from schedkit.sources.pages import CURRENT_PAGES_SQL
 
 LINK_STRUCT = T.StructType([
     T.StructField("link_ord", T.IntegerType()), T.StructField("href", T.StringType()),
     T.StructField("text", T.StringType()), T.StructField("in_container", T.BooleanType()),
 ])
 
-# Link patterns of the two site layouts, matched against trimmed hrefs.
-SECTION_HREF_ANY = r"(?i)section-([mdclxvi]+|[0-9]+)(\.aspx)?$"
-CHAPTER_HREF_ANY = r"(?i)chapter-[0-9]+(\.aspx)?$"
-SECTION_HREF_ROMAN = r"(?i)section-[mdclxvi]+$"
+# Link patterns of the two site layouts.  ``\z`` is the very end of the text
+# (a Java ``$`` would also match before a final line break).
+SECTION_HREF_ANY = r"(?i)section-([mdclxvi]+|[0-9]+)(\.aspx)?\z"
+CHAPTER_HREF_ANY = r"(?i)chapter-[0-9]+(\.aspx)?\z"
+SECTION_HREF_ROMAN = r"(?i)section-[mdclxvi]+\z"
 SECTION_HREF_ASPX = r"section-[0-9]+\.aspx"
-CHAPTER_HREF_ROMAN = r"(?i)chapter-[0-9]+$"
-CHAPTER_HREF_ASPX = r"chapter-[0-9]+\.aspx$"
+CHAPTER_HREF_ROMAN = r"(?i)chapter-[0-9]+\z"
+CHAPTER_HREF_ASPX = r"chapter-[0-9]+\.aspx\z"
 
 # Link texts that label a number rather than name a target.
 SECTION_LABEL = r"(?i)section\W*\w"
 CHAPTER_LABEL = r"(?i)chapter\W*\w"
 CHAPTER_LABEL_ROMAN = r"(?i)chapter\s*[0-9]+"
 
-# Chapter link texts rejected on aspx pages: blank, all digits, or the
-# leftover 'tariff_chapters <n>' junk.
-BLANK_TEXT = r"^\s*$"
-DIGITS_TEXT = r"^[0-9]+$"
-JUNK_TEXT = r"^tariff_chapters\W*[0-9]+"
+# Chapter link texts rejected on aspx pages: empty, all ASCII digits, or the
+# leftover 'tariff_chapters <n>' junk.  White space alone is not empty.
+EMPTY_TEXT = r"\A\z"
+DIGITS_TEXT = r"\A[0-9]+\z"
+JUNK_TEXT = r"\Atariff_chapters\W*[0-9]+"
 
 
 def extract_links(pages: DataFrame, keep: list[str] | tuple = ("fetch_id", "url")) -> DataFrame:
@@ -124,3 +126,78 @@ def spread_conflicts(rows: DataFrame, keys: list[str], key: str, value: str) ->
     """(keys, key, n_values) where one level of a key holds several distinct values."""
     return (rows.groupBy(*keys, key).agg(F.count_distinct(value).cast("bigint").alias("n_values"))
             .where(F.col("n_values") > 1))
+
+
+# Links of current pages in plain SQL over the table ``crawl_pages``: every
+# <a ...>...</a> outside <script> and <style>, in document order, href and
+# text with the common entities decoded and inner tags removed from the text.
+# It holds for well-formed anchors with double-quoted hrefs, which is what
+# the crawled sites serve; the parser above also handles malformed markup.
+PAGE_LINKS_SQL = f"""
+WITH cur AS ({CURRENT_PAGES_SQL}),
+anchors AS (
+  SELECT fetch_id, url,
+         regexp_extract_all(
+           regexp_replace(html, '(?is)<(script|style)[^>]*>.*?</(script|style)>', '', 'g'),
+           '(?is)<a\\s[^>]*>.*?</a>') AS found
+  FROM cur),
+numbered AS (
+  SELECT fetch_id, url, generate_subscripts(found, 1) AS link_ord, unnest(found) AS anchor
+  FROM anchors),
+parts AS (
+  SELECT fetch_id, url, link_ord,
+         regexp_extract(anchor, '(?is)^<a\\s[^>]*href="([^"]*)"', 1) AS href,
+         regexp_replace(regexp_extract(anchor, '(?is)^<a[^>]*>(.*)</a>$', 1), '<[^>]*>', '', 'g')
+           AS inner_text
+  FROM numbered)
+SELECT fetch_id, url, CAST(link_ord AS INTEGER) AS link_ord,
+       replace(replace(replace(replace(replace(href, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
+                       '&#39;', ''''), '&amp;', '&') AS href,
+       replace(replace(replace(replace(replace(replace(inner_text, '&nbsp;', chr(160)),
+                       '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&')
+         AS text
+FROM parts
+"""
+
+# Reference SQL of the link jobs built on PAGE_LINKS_SQL.
+_TRIMMED_HREF = "trim(href, ' ' || chr(9) || chr(13) || chr(10))"
+
+WHICH_LINK_SQL = f"""
+SELECT fetch_id, link_ord FROM ({PAGE_LINKS_SQL}) l
+WHERE regexp_matches(text, '^Chapter')
+"""
+
+URL_RESOLVE_SQL = f"""
+SELECT fetch_id, link_ord, {_TRIMMED_HREF} AS href,
+       CASE WHEN starts_with({_TRIMMED_HREF}, 'http://') OR starts_with({_TRIMMED_HREF}, 'https://')
+            THEN {_TRIMMED_HREF}
+            WHEN starts_with({_TRIMMED_HREF}, '/')
+            THEN nullif(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)', 1), '')
+                 || {_TRIMMED_HREF}
+       END AS target_url
+FROM ({PAGE_LINKS_SQL}) l
+"""
+
+LINKS_FILTER_SQL = f"""
+SELECT fetch_id, link_ord, href, kind FROM (
+  SELECT fetch_id, link_ord, {_TRIMMED_HREF} AS href,
+         CASE WHEN regexp_matches({_TRIMMED_HREF}, '(?i)section-([mdclxvi]+|[0-9]+)(\\.aspx)?$')
+              THEN 'section'
+              WHEN regexp_matches({_TRIMMED_HREF}, '(?i)chapter-[0-9]+(\\.aspx)?$')
+              THEN 'chapter' END AS kind
+  FROM ({PAGE_LINKS_SQL}) l) k
+WHERE kind IS NOT NULL
+"""
+
+LINKS_REJECT_SQL = f"""
+SELECT fetch_id, url, link_ord, href, text FROM ({PAGE_LINKS_SQL}) l
+WHERE regexp_matches(href, 'chapter-[0-9]+\\.aspx$')
+  AND NOT coalesce(text = '' OR regexp_matches(text, '^[0-9]+$')
+                   OR regexp_matches(text, '^tariff_chapters\\W*[0-9]+'), false)
+"""
+
+SUB_FIRST_SQL = f"""
+SELECT fetch_id, link_ord, text, regexp_replace(text, 'Chapter\\W*(\\w+)', '\\1') AS number_text
+FROM ({PAGE_LINKS_SQL}) l
+WHERE contains(text, 'Chapter')
+"""

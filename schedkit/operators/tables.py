@@ -37,8 +37,8 @@ ROMAN_POSITIONAL = (["reference_number", "statistical_code", "unit", "goods", "r
 ASPX_POSITIONAL = ["reference_number", "statistical_code", "unit", "goods", "rate",
                    "x_1", "x_2"]
 
-INT_RE = r"^[+-]?[0-9]+$"
-DOUBLE_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_RE = r"\A[+-]?[0-9]+\z"
+DOUBLE_RE = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_tables(pages: DataFrame, keep: list[str] | tuple = ("fetch_id",),

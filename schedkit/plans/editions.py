@@ -82,7 +82,7 @@ ASPX = LayoutSpec(
     chapter_href=lk.CHAPTER_HREF_ASPX,
     chapter_is_number=lambda t: t.rlike(lk.CHAPTER_LABEL),
     chapter_number=_aspx_chapter_number,
-    reject_chapter_texts=(lk.BLANK_TEXT, lk.DIGITS_TEXT, lk.JUNK_TEXT),
+    reject_chapter_texts=(lk.EMPTY_TEXT, lk.DIGITS_TEXT, lk.JUNK_TEXT),
     require_chapter_name=True,
     positional_names=tb.ASPX_POSITIONAL,
     max_table_width=len(tb.ASPX_POSITIONAL),

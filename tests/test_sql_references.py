@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 
 from schedkit import jobs
+from schedkit.operators import links as lk
 from schedkit.plans import crawl as pc
 from schedkit.plans import extra_codes as px
 from schedkit.plans import graph as pg
@@ -35,6 +36,12 @@ CASES = {
     "dataset_roundtrip": (jobs.dataset_roundtrip, jobs.EDITIONS_SQL),
     "carry_forward_events": (jobs.carry_forward_events, jobs.SIGNUP_CARRY_SQL),
     "carry_forward_events_global": (jobs.carry_forward_events_global, jobs.SIGNUP_CARRY_SQL),
+    "links_extract": (jobs.links_extract, lk.PAGE_LINKS_SQL),
+    "which_link": (jobs.which_link, lk.WHICH_LINK_SQL),
+    "url_resolve": (jobs.url_resolve, lk.URL_RESOLVE_SQL),
+    "links_filter": (jobs.links_filter, lk.LINKS_FILTER_SQL),
+    "links_reject": (jobs.links_reject, lk.LINKS_REJECT_SQL),
+    "sub_first": (jobs.sub_first, lk.SUB_FIRST_SQL),
 }
 
 
@@ -67,7 +74,7 @@ def _duck(folder, sql):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_job_matches_sql(spark, data_root, name, folder):
     job, sql = CASES[name]
     path = f"{data_root}/{folder}"
