@@ -128,28 +128,35 @@ def spread_conflicts(rows: DataFrame, keys: list[str], key: str, value: str) ->
             .where(F.col("n_values") > 1))
 
 
-# Links of current pages in plain SQL over the table ``crawl_pages``: every
-# <a ...>...</a> outside <script> and <style>, in document order, href and
-# text with the common entities decoded and inner tags removed from the text.
-# It holds for well-formed anchors with double-quoted hrefs, which is what
-# the crawled sites serve; the parser above also handles malformed markup.
-PAGE_LINKS_SQL = f"""
-WITH cur AS ({CURRENT_PAGES_SQL}),
-anchors AS (
+def anchors_sql(pages: str) -> str:
+    """Links of pages in plain SQL; ``pages`` is a query giving fetch_id, url, html.
+
+    Every <a ...>...</a> with an href, outside <script> and <style>, in
+    document order; href and text with the common entities decoded and inner
+    tags removed from the text.  It holds for well-formed anchors with
+    double-quoted hrefs, which is what the crawled sites serve; the parser
+    above also handles malformed markup.
+    """
+    return f"""
+WITH anchors AS (
   SELECT fetch_id, url,
          regexp_extract_all(
            regexp_replace(html, '(?is)<(script|style)[^>]*>.*?</(script|style)>', '', 'g'),
            '(?is)<a\\s[^>]*>.*?</a>') AS found
-  FROM cur),
+  FROM ({pages}) p),
 numbered AS (
-  SELECT fetch_id, url, generate_subscripts(found, 1) AS link_ord, unnest(found) AS anchor
+  SELECT fetch_id, url, generate_subscripts(found, 1) AS pos, unnest(found) AS anchor
   FROM anchors),
+with_href AS (
+  SELECT fetch_id, url, anchor,
+         row_number() OVER (PARTITION BY fetch_id ORDER BY pos) AS link_ord
+  FROM numbered WHERE regexp_matches(anchor, '(?is)^<a\\s[^>]*href=')),
 parts AS (
   SELECT fetch_id, url, link_ord,
          regexp_extract(anchor, '(?is)^<a\\s[^>]*href="([^"]*)"', 1) AS href,
          regexp_replace(regexp_extract(anchor, '(?is)^<a[^>]*>(.*)</a>$', 1), '<[^>]*>', '', 'g')
            AS inner_text
-  FROM numbered)
+  FROM with_href)
 SELECT fetch_id, url, CAST(link_ord AS INTEGER) AS link_ord,
        replace(replace(replace(replace(replace(href, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
                        '&#39;', ''''), '&amp;', '&') AS href,
@@ -159,6 +166,18 @@ SELECT fetch_id, url, CAST(link_ord AS INTEGER) AS link_ord,
 FROM parts
 """
 
+
+def resolved_sql(href: str, url: str) -> str:
+    """SQL expression of ``resolve_href``: the trimmed href made absolute, else NULL."""
+    h = f"trim({href}, ' ' || chr(9) || chr(13) || chr(10))"
+    return (f"CASE WHEN starts_with({h}, 'http://') OR starts_with({h}, 'https://') THEN {h} "
+            f"WHEN starts_with({h}, '/') THEN nullif(regexp_extract({url}, "
+            f"'^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)', 1), '') || {h} END")
+
+
+# Links of the current pages in plain SQL over the table ``crawl_pages``.
+PAGE_LINKS_SQL = anchors_sql(f"SELECT fetch_id, url, html FROM ({CURRENT_PAGES_SQL}) c")
+
 # Reference SQL of the link jobs built on PAGE_LINKS_SQL.
 _TRIMMED_HREF = "trim(href, ' ' || chr(9) || chr(13) || chr(10))"
 
@@ -168,13 +187,7 @@ WHERE regexp_matches(text, '^Chapter')
 """
 
 URL_RESOLVE_SQL = f"""
-SELECT fetch_id, link_ord, {_TRIMMED_HREF} AS href,
-       CASE WHEN starts_with({_TRIMMED_HREF}, 'http://') OR starts_with({_TRIMMED_HREF}, 'https://')
-            THEN {_TRIMMED_HREF}
-            WHEN starts_with({_TRIMMED_HREF}, '/')
-            THEN nullif(regexp_extract(url, '^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)', 1), '')
-                 || {_TRIMMED_HREF}
-       END AS target_url
+SELECT fetch_id, link_ord, {_TRIMMED_HREF} AS href, {resolved_sql("href", "url")} AS target_url
 FROM ({PAGE_LINKS_SQL}) l
 """
 
@@ -201,3 +214,20 @@ SELECT fetch_id, link_ord, text, regexp_replace(text, 'Chapter\\W*(\\w+)', '\\1'
 FROM ({PAGE_LINKS_SQL}) l
 WHERE contains(text, 'Chapter')
 """
+
+# Valid Roman numeral without a lookahead (RE2 has none); the empty text is
+# excluded by its length instead.
+_ROMAN_SQL = "(?i)^M{0,3}(C[MD]|D?C{0,3})(X[CL]|L?X{0,3})(I[XV]|V?I{0,3})$"
+
+LINK_TYPE_SQL = f"""
+SELECT fetch_id, link_ord, kind, text,
+       CASE WHEN coalesce(CASE WHEN kind = 'section'
+                               THEN (regexp_matches(text, '{_ROMAN_SQL}') AND length(text) > 0)
+                                    OR regexp_matches(text, '(?i)section\\W*\\w')
+                               ELSE regexp_matches(text, '(?i)chapter\\W*\\w') END, false)
+            THEN 'number' ELSE 'name' END AS type
+FROM (SELECT f.fetch_id, f.link_ord, f.kind,
+             trim(l.text, ' ' || chr(9) || chr(13) || chr(10)) AS text
+      FROM ({LINKS_FILTER_SQL}) f
+      JOIN ({PAGE_LINKS_SQL}) l ON l.fetch_id = f.fetch_id AND l.link_ord = f.link_ord) t
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schedkit.functions.text import trim_ws
 from schedkit.operators import links as lk
 from schedkit.session import materialize
-from schedkit.sources.pages import good_fetch
+from schedkit.sources.pages import CURRENT_PAGES_SQL, good_fetch
 from schedkit.sources.tables import INDEX_URL
 
 NAV_HREF = r"section-|chapter-"
@@ -124,3 +124,39 @@ SELECT e.edition_id, e.base_url,
 FROM editions e LEFT JOIN crawl_pages c ON c.url = e.base_url
 GROUP BY e.edition_id, e.base_url
 """
+
+# Reference SQL of the link graph jobs over the tables ``crawl_pages`` and
+# ``editions``, built on the anchor extraction in plain SQL.
+HUB_LISTING_SQL = f"""
+WITH links AS ({lk.anchors_sql(
+    "SELECT fetch_id, url, html FROM crawl_pages "
+    f"WHERE url = '{INDEX_URL}' AND http_status = 200 AND html IS NOT NULL")}),
+listed AS (
+  SELECT DISTINCT fetch_id, trim(href, ' ' || chr(9) || chr(13) || chr(10)) AS href FROM links)
+SELECT l.fetch_id, c.fetched_at, l.href, e.edition_id
+FROM listed l JOIN crawl_pages c ON c.fetch_id = l.fetch_id
+LEFT JOIN editions e ON e.base_url = l.href
+"""
+
+_SITE_LINKS_SQL = f"""
+SELECT DISTINCT url AS from_url, {lk.resolved_sql("href", "url")} AS target_url
+FROM ({lk.anchors_sql(
+    "SELECT fetch_id, url, html FROM (" + CURRENT_PAGES_SQL + ") c WHERE edition_id IS NOT NULL")}) l
+WHERE regexp_matches(href, 'section-|chapter-')
+"""
+
+LINK_FOLLOW_SQL = f"""
+WITH cur AS ({CURRENT_PAGES_SQL}), nav AS ({_SITE_LINKS_SQL})
+SELECT n.from_url, n.target_url, c.fetch_id AS target_fetch_id
+FROM nav n JOIN cur c ON c.url = n.target_url
+"""
+
+MISSING_TARGETS_SQL = f"""
+WITH nav AS ({_SITE_LINKS_SQL})
+SELECT n.from_url, n.target_url,
+       (SELECT count(*) FROM crawl_pages c WHERE c.url = n.target_url) AS n_failed
+FROM nav n
+WHERE n.target_url IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM crawl_pages g WHERE g.url = n.target_url
+                  AND g.http_status = 200 AND g.html IS NOT NULL)
+"""

@@ -42,6 +42,10 @@ CASES = {
     "links_filter": (jobs.links_filter, lk.LINKS_FILTER_SQL),
     "links_reject": (jobs.links_reject, lk.LINKS_REJECT_SQL),
     "sub_first": (jobs.sub_first, lk.SUB_FIRST_SQL),
+    "link_type": (jobs.link_type, lk.LINK_TYPE_SQL),
+    "hub_edition_listing": (jobs.hub_edition_listing, pg.HUB_LISTING_SQL),
+    "link_follow": (jobs.link_follow, pg.LINK_FOLLOW_SQL),
+    "missing_link_targets": (jobs.missing_link_targets, pg.MISSING_TARGETS_SQL),
 }
 
 
