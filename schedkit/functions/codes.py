@@ -92,3 +92,21 @@ def digits_int(c) -> Column:
     """Integer of a text made of ASCII digits only (no sign, no trimming); else NULL."""
     c = _col(c)
     return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("int"))
+
+
+# The Roman numeral test and value in plain SQL (RE2 has no lookahead, so the
+# empty text is excluded by its length), for reference queries.
+ROMAN_SQL_RE = "(?i)^M{0,3}(C[MD]|D?C{0,3})(X[CL]|L?X{0,3})(I[XV]|V?I{0,3})$"
+
+
+def is_roman_sql(expr: str) -> str:
+    return f"(regexp_matches({expr}, '{ROMAN_SQL_RE}') AND length({expr}) > 0)"
+
+
+def roman_value_sql(expr: str) -> str:
+    """SQL expression of ``roman_value``."""
+    def count(pattern: str) -> str:
+        return f"len(regexp_extract_all(upper({expr}), '{pattern}'))"
+    total = " + ".join(f"{v} * {count(s)}" for s, v in ROMAN_SYMBOLS.items())
+    total += f" - 2 * {count('IV|IX')} - 20 * {count('XL|XC')} - 200 * {count('CD|CM')}"
+    return f"CASE WHEN {is_roman_sql(expr)} THEN CAST({total} AS INTEGER) END"

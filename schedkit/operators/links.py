@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from schedkit.functions.codes import is_roman
+from schedkit.functions.codes import is_roman, is_roman_sql
 from schedkit.functions.text import trim_ws
 from schedkit.operators.html_parse import links_from_batches
 from schedkit.sources.pages import CURRENT_PAGES_SQL
@@ -32,9 +32,9 @@ SECTION_LABEL = r"(?i)section\W*\w"
 CHAPTER_LABEL = r"(?i)chapter\W*\w"
 CHAPTER_LABEL_ROMAN = r"(?i)chapter\s*[0-9]+"
 
-# Chapter link texts rejected on aspx pages: empty, all ASCII digits, or the
-# leftover 'tariff_chapters <n>' junk.  White space alone is not empty.
-EMPTY_TEXT = r"\A\z"
+# Chapter link texts rejected on aspx pages: blank (empty or white space
+# only), all ASCII digits, or the leftover 'tariff_chapters <n>' junk.
+BLANK_TEXT = r"\A\s*\z"
 DIGITS_TEXT = r"\A[0-9]+\z"
 JUNK_TEXT = r"\Atariff_chapters\W*[0-9]+"
 
@@ -205,7 +205,7 @@ WHERE kind IS NOT NULL
 LINKS_REJECT_SQL = f"""
 SELECT fetch_id, url, link_ord, href, text FROM ({PAGE_LINKS_SQL}) l
 WHERE regexp_matches(href, 'chapter-[0-9]+\\.aspx$')
-  AND NOT coalesce(text = '' OR regexp_matches(text, '^[0-9]+$')
+  AND NOT coalesce(regexp_matches(text, '^\\s*$') OR regexp_matches(text, '^[0-9]+$')
                    OR regexp_matches(text, '^tariff_chapters\\W*[0-9]+'), false)
 """
 
@@ -215,14 +215,10 @@ FROM ({PAGE_LINKS_SQL}) l
 WHERE contains(text, 'Chapter')
 """
 
-# Valid Roman numeral without a lookahead (RE2 has none); the empty text is
-# excluded by its length instead.
-_ROMAN_SQL = "(?i)^M{0,3}(C[MD]|D?C{0,3})(X[CL]|L?X{0,3})(I[XV]|V?I{0,3})$"
-
 LINK_TYPE_SQL = f"""
 SELECT fetch_id, link_ord, kind, text,
        CASE WHEN coalesce(CASE WHEN kind = 'section'
-                               THEN (regexp_matches(text, '{_ROMAN_SQL}') AND length(text) > 0)
+                               THEN {is_roman_sql("text")}
                                     OR regexp_matches(text, '(?i)section\\W*\\w')
                                ELSE regexp_matches(text, '(?i)chapter\\W*\\w') END, false)
             THEN 'number' ELSE 'name' END AS type
@@ -231,3 +227,38 @@ FROM (SELECT f.fetch_id, f.link_ord, f.kind,
       FROM ({LINKS_FILTER_SQL}) f
       JOIN ({PAGE_LINKS_SQL}) l ON l.fetch_id = f.fetch_id AND l.link_ord = f.link_ord) t
 """
+
+# The <dl> elements whose class list holds dl-horizontal, as SQL over ``html``.
+DL_HORIZONTAL_SQL = ("array_to_string(regexp_extract_all(html, "
+                     "'(?is)<dl\\s[^>]*class=\"(?:[^\"]*\\s)?dl-horizontal(?:\\s[^\"]*)?\"[^>]*>"
+                     ".*?</dl>'), ' ')")
+
+_TRIMMED_TEXT = "trim(text, ' ' || chr(9) || chr(13) || chr(10))"
+
+LINKS_DISTINCT_SQL = f"""
+SELECT url, {_TRIMMED_HREF} AS href, {_TRIMMED_TEXT} AS text, count(*) AS n
+FROM ({anchors_sql(f"SELECT fetch_id, url, {DL_HORIZONTAL_SQL} AS html FROM ({CURRENT_PAGES_SQL}) c")}) l
+WHERE regexp_matches({_TRIMMED_HREF}, '(?i)chapter-[0-9]+$')
+GROUP BY ALL
+"""
+
+_TYPED_LINKS_SQL = f"""
+SELECT DISTINCT l.url, f.href, t.type, t.text
+FROM ({LINK_TYPE_SQL}) t
+JOIN ({LINKS_FILTER_SQL}) f ON f.fetch_id = t.fetch_id AND f.link_ord = t.link_ord
+JOIN ({PAGE_LINKS_SQL}) l ON l.fetch_id = t.fetch_id AND l.link_ord = t.link_ord
+"""
+
+SPREAD_DUPLICATES_SQL = f"""
+SELECT url, href, type, count(DISTINCT text) AS n_texts FROM ({_TYPED_LINKS_SQL}) t
+GROUP BY url, href, type HAVING count(DISTINCT text) > 1
+"""
+
+SPREAD_LINKS_SQL = f"""
+WITH t AS ({_TYPED_LINKS_SQL}), dup AS ({SPREAD_DUPLICATES_SQL})
+SELECT url, href, max(CASE WHEN type = 'number' THEN text END) AS number_text,
+       max(CASE WHEN type = 'name' THEN text END) AS name_text
+FROM t
+WHERE NOT EXISTS (SELECT 1 FROM dup WHERE dup.url = t.url AND dup.href = t.href)
+GROUP BY url, href
+"""

@@ -14,11 +14,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from schedkit.functions.codes import digits_int, is_roman, roman_value
+from schedkit.functions.codes import (
+    digits_int, is_roman, is_roman_sql, roman_value, roman_value_sql,
+)
 from schedkit.functions.text import sub_first, trim_ws
 from schedkit.operators import links as lk
 from schedkit.operators import tables as tb
 from schedkit.session import materialize
+from schedkit.sources.pages import CURRENT_PAGES_SQL
 
 
 def _roman_section_number(text: Column) -> Column:
@@ -82,7 +85,7 @@ ASPX = LayoutSpec(
     chapter_href=lk.CHAPTER_HREF_ASPX,
     chapter_is_number=lambda t: t.rlike(lk.CHAPTER_LABEL),
     chapter_number=_aspx_chapter_number,
-    reject_chapter_texts=(lk.EMPTY_TEXT, lk.DIGITS_TEXT, lk.JUNK_TEXT),
+    reject_chapter_texts=(lk.BLANK_TEXT, lk.DIGITS_TEXT, lk.JUNK_TEXT),
     require_chapter_name=True,
     positional_names=tb.ASPX_POSITIONAL,
     max_table_width=len(tb.ASPX_POSITIONAL),
@@ -254,3 +257,128 @@ def walk_editions(spec: LayoutSpec, editions: DataFrame, current: DataFrame,
     lines, wide = lines_from_tables(spec, tables)
     lines = materialize(lines, f"lines-{spec.layout}")
     return EditionBuild(spec, secs, chaps, lines, wide)
+
+
+# Reference SQL of the dimension jobs over the tables ``crawl_pages`` and
+# ``editions``, built on the anchor extraction in plain SQL.
+def _trimmed(expr: str) -> str:
+    return f"trim({expr}, ' ' || chr(9) || chr(13) || chr(10))"
+
+
+def _base_links_sql(layout: str) -> str:
+    """edition_id, href, text of every link of the current base page of each edition."""
+    base = (f"SELECT e.edition_id, c.fetch_id, c.url, c.html FROM editions e "
+            f"JOIN ({CURRENT_PAGES_SQL}) c ON c.url = e.base_url WHERE e.layout = '{layout}'")
+    return f"""
+SELECT b.edition_id, b.url AS page_url, l.href, l.text
+FROM ({base}) b
+JOIN ({lk.anchors_sql("SELECT DISTINCT fetch_id, url, html FROM (" + base + ") x")}) l
+  ON l.fetch_id = b.fetch_id
+"""
+
+
+def _spread_sql(typed: str, keys: str, number: str, name: str = "text") -> str:
+    """One row per keys with its number and name values; editions where a key has
+    two different texts of one type give no rows."""
+    return f"""
+WITH typed AS ({typed}),
+bad AS (SELECT DISTINCT edition_id FROM typed GROUP BY {keys}, type
+        HAVING count(DISTINCT text) > 1)
+SELECT {keys}, max(CASE WHEN type = 'number' THEN {number} END) AS number_value,
+       max(CASE WHEN type = 'name' THEN {name} END) AS name_value
+FROM typed WHERE edition_id NOT IN (SELECT edition_id FROM bad)
+GROUP BY {keys}
+"""
+
+
+_ROMAN_SECTION_LINKS_SQL = f"""
+SELECT DISTINCT edition_id, page_url, {_trimmed("href")} AS href, {_trimmed("text")} AS text
+FROM ({_base_links_sql("roman")}) l
+WHERE regexp_matches({_trimmed("href")}, '(?i)section-[mdclxvi]+$')
+"""
+
+SECTIONS_ROMAN_SQL = f"""
+SELECT edition_id, href AS section_href, number_value AS section_number,
+       name_value AS section_name
+FROM ({_spread_sql(
+    f"SELECT *, CASE WHEN {is_roman_sql('text')} THEN 'number' ELSE 'name' END AS type "
+    f"FROM ({_ROMAN_SECTION_LINKS_SQL}) s",
+    "edition_id, page_url, href", roman_value_sql("text"))}) w
+"""
+
+ROMAN_NUMERAL_SQL = f"""
+SELECT DISTINCT text, {roman_value_sql("text")} AS value FROM ({_ROMAN_SECTION_LINKS_SQL}) s
+"""
+
+SECTIONS_ASPX_SQL = f"""
+SELECT edition_id, href AS section_href, number_value AS section_number,
+       name_value AS section_name
+FROM ({_spread_sql(
+    "SELECT DISTINCT edition_id, page_url, href, text, "
+    "CASE WHEN coalesce(regexp_matches(text, '(?i)section\\W*\\w'), false) "
+    "THEN 'number' ELSE 'name' END AS type "
+    f"FROM ({_base_links_sql('aspx')}) l WHERE regexp_matches(href, 'section-[0-9]+\\.aspx')",
+    "edition_id, page_url, href", "regexp_replace(text, 'Section\\W*(\\w+)', '\\1')")}) w
+"""
+
+def _section_pages_sql(sections: str, in_container: bool) -> str:
+    html = lk.DL_HORIZONTAL_SQL.replace("html", "c.html") if in_container else "c.html"
+    return (f"SELECT s.edition_id, s.section_href, c.fetch_id, c.url, {html} AS html "
+            f"FROM ({sections}) s JOIN editions e ON e.edition_id = s.edition_id "
+            f"JOIN ({CURRENT_PAGES_SQL}) c "
+            f"ON c.url = {lk.resolved_sql('s.section_href', 'e.base_url')}")
+
+
+def _chapter_links_sql(sections: str, in_container: bool) -> str:
+    pages = _section_pages_sql(sections, in_container)
+    return f"""
+SELECT p.edition_id, p.section_href, p.url AS page_url, l.href, l.text
+FROM ({pages}) p
+JOIN ({lk.anchors_sql("SELECT DISTINCT fetch_id, url, html FROM (" + pages + ") x")}) l
+  ON l.fetch_id = p.fetch_id
+"""
+
+
+CHAPTERS_ROMAN_SQL = f"""
+SELECT edition_id, section_href, href AS chapter_href, number_value AS chapter_number,
+       name_value AS chapter_name
+FROM ({_spread_sql(
+    f"SELECT DISTINCT edition_id, section_href, page_url, {_trimmed('href')} AS href, "
+    f"{_trimmed('text')} AS text, "
+    f"CASE WHEN regexp_matches({_trimmed('text')}, '(?i)chapter\\s*[0-9]+') "
+    "THEN 'number' ELSE 'name' END AS type "
+    f"FROM ({_chapter_links_sql(SECTIONS_ROMAN_SQL, True)}) l "
+    f"WHERE regexp_matches({_trimmed('href')}, '(?i)chapter-[0-9]+$')",
+    "edition_id, section_href, page_url, href",
+    "TRY_CAST(regexp_extract(text, '(?i)^chapter\\s*([0-9]+)$', 1) AS INTEGER)")}) w
+"""
+
+CHAPTERS_ASPX_SQL = f"""
+SELECT edition_id, section_href, href AS chapter_href, number_value AS chapter_number,
+       name_value AS chapter_name
+FROM ({_spread_sql(
+    "SELECT DISTINCT edition_id, section_href, page_url, href, text, "
+    "CASE WHEN coalesce(regexp_matches(text, '(?i)chapter\\W*\\w'), false) "
+    "THEN 'number' ELSE 'name' END AS type "
+    f"FROM ({_chapter_links_sql(SECTIONS_ASPX_SQL, False)}) l "
+    "WHERE regexp_matches(href, 'chapter-[0-9]+\\.aspx$') "
+    "AND NOT coalesce(regexp_matches(text, '^\\s*$') OR regexp_matches(text, '^[0-9]+$') "
+    "OR regexp_matches(text, '^tariff_chapters\\W*[0-9]+'), false)",
+    "edition_id, section_href, page_url, href",
+    "regexp_replace(text, 'Chapter\\W*(\\w+)', '\\1')")}) w
+WHERE name_value IS NOT NULL
+"""
+
+CHAPTER_ORDER_SQL = f"""
+SELECT edition_id, chapter_href,
+       CAST(row_number() OVER (PARTITION BY edition_id
+                               ORDER BY chapter_number ASC NULLS LAST, chapter_href) AS INTEGER)
+         AS chapter_ord
+FROM ({CHAPTERS_ROMAN_SQL}) r
+UNION ALL
+SELECT edition_id, chapter_href,
+       CAST(row_number() OVER (PARTITION BY edition_id
+                               ORDER BY chapter_number ASC NULLS LAST, chapter_href) AS INTEGER)
+         AS chapter_ord
+FROM ({CHAPTERS_ASPX_SQL}) a
+"""

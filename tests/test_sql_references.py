@@ -14,6 +14,7 @@ import pytest
 from schedkit import jobs
 from schedkit.operators import links as lk
 from schedkit.plans import crawl as pc
+from schedkit.plans import editions as pe
 from schedkit.plans import extra_codes as px
 from schedkit.plans import graph as pg
 from schedkit.sources import pages as sp
@@ -46,6 +47,15 @@ CASES = {
     "hub_edition_listing": (jobs.hub_edition_listing, pg.HUB_LISTING_SQL),
     "link_follow": (jobs.link_follow, pg.LINK_FOLLOW_SQL),
     "missing_link_targets": (jobs.missing_link_targets, pg.MISSING_TARGETS_SQL),
+    "links_distinct": (jobs.links_distinct, lk.LINKS_DISTINCT_SQL),
+    "spread_links": (jobs.spread_links, lk.SPREAD_LINKS_SQL),
+    "spread_duplicates": (jobs.spread_duplicates, lk.SPREAD_DUPLICATES_SQL),
+    "sections_roman": (jobs.sections_roman, pe.SECTIONS_ROMAN_SQL),
+    "sections_aspx": (jobs.sections_aspx, pe.SECTIONS_ASPX_SQL),
+    "roman_numeral": (jobs.roman_numeral, pe.ROMAN_NUMERAL_SQL),
+    "chapters_roman": (jobs.chapters_roman, pe.CHAPTERS_ROMAN_SQL),
+    "chapters_aspx": (jobs.chapters_aspx, pe.CHAPTERS_ASPX_SQL),
+    "chapter_order": (jobs.chapter_order, pe.CHAPTER_ORDER_SQL),
 }
 
 
