@@ -596,7 +596,11 @@ def schedule_code_search(spark: SparkSession, tables_dir: str,
 # ---- writing and reading back -------------------------------------------------------------
 
 def csv_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Extra-code lines written as header CSV and read back with every column as text."""
+    """Extra-code lines written as header CSV and read back with every column as text.
+
+    ``path`` (a folder that must not exist yet) defaults to a new folder under
+    the shared folder.
+    """
     extra = read_extra_codes(spark, tables_dir)
     target = path or run_dir(spark, "extra-codes-csv")
     write_csv_text(extra, target)
@@ -604,11 +608,16 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None)
     return back.select("source_file", "line_no", "section_number", "reference_number", "rate")
 
 
-def dataset_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None,
+def dataset_roundtrip(spark: SparkSession, tables_dir: str,
                       table_name: str = "editions_by_layout") -> DataFrame:
-    """The edition registry written as a dataset partitioned by layout and read back by name."""
+    """The edition registry written as a dataset partitioned by layout and read back by name.
+
+    Each run writes a new folder under the shared folder; overwrite mode then
+    points the table name at it, so writing twice never doubles rows and no
+    earlier file is deleted.
+    """
     editions = read_editions(spark, tables_dir)
-    target = path or run_dir(spark, table_name)
+    target = run_dir(spark, table_name)
     (editions.write.mode("overwrite").partitionBy("layout").format("parquet")
      .option("path", target).saveAsTable(table_name))
     return spark.table(table_name).select(*editions.columns)

@@ -1,16 +1,20 @@
 """Finished schedules: build per layout, append extra-code lines, write and refresh
 the versioned schedule dataset, and the reports read from it.
 
-The stored dataset is Parquet partitioned by ``edition_id``.  Rebuilding an
-edition overwrites only its own partition (dynamic partition overwrite), so a
-run that rebuilds a few editions never rewrites the others.  A small manifest
-next to it records, per edition, a fingerprint of the current pages the
-edition was built from; a refresh rebuilds exactly the editions whose
-fingerprint changed.
+The stored dataset is Parquet partitioned by ``build_version`` and
+``edition_id``, and it only ever grows: every build writes its editions
+under a new version folder and never rewrites or deletes files.  A small
+manifest records, per edition, the version that is current and a
+fingerprint of the current pages it was built from; each build writes a new
+manifest version, and readers take the latest one.  Rebuilding an edition
+therefore replaces it for readers without touching other editions, earlier
+versions stay readable, and a refresh rebuilds exactly the editions whose
+fingerprint changed.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -109,26 +113,43 @@ class ScheduleStore:
         return f"{self.root.rstrip('/')}/manifest"
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    # Dynamic mode: only the edition partitions present in df are replaced.
-    # The rebalance hint groups rows of an edition into few files while adaptive
-    # execution still splits an edition that holds a large share of all rows.
-    (df.hint("rebalance", "edition_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("edition_id").parquet(path))
+def new_version() -> str:
+    """A version id that sorts in creation order: UTC microseconds, then a random tag."""
+    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
 
 
-def read_store(spark: SparkSession, store: ScheduleStore) -> DataFrame:
-    """The stored schedule dataset, edition_id as a regular column."""
-    df = spark.read.parquet(store.data)
-    return df.select("edition_id", *[c for c in df.columns if c != "edition_id"])
+def _write_version(df: DataFrame, path: str) -> None:
+    # A fresh folder per version: nothing existing is replaced.  The rebalance
+    # hint groups rows of an edition into few files while adaptive execution
+    # still splits an edition that holds a large share of all rows.
+    (df.hint("rebalance", "edition_id").write.mode("errorifexists")
+     .partitionBy("edition_id").parquet(path))
 
 
 def read_manifest(spark: SparkSession, store: ScheduleStore) -> DataFrame | None:
+    """The latest manifest: edition_id, n_pages, fingerprint, build_version, built_at."""
     try:
-        return spark.read.parquet(store.manifest)
+        versions = spark.read.parquet(store.manifest)
     except AnalysisException:
         return None
+    latest = versions.agg(F.max("manifest_version").alias("manifest_version"))
+    return (versions.join(latest, "manifest_version", "left_semi")
+            .select(F.col("edition_id").cast("bigint"), "n_pages", "fingerprint",
+                    F.col("build_version").cast("string"), "built_at"))
+
+
+def read_store(spark: SparkSession, store: ScheduleStore) -> DataFrame:
+    """The current version of every stored edition, edition_id as a regular column.
+
+    The manifest is one row per edition, so the join keeps only the current
+    (build_version, edition_id) partitions and the scan prunes the others.
+    """
+    data = spark.read.parquet(store.data).withColumns({
+        "edition_id": F.col("edition_id").cast("bigint"),
+        "build_version": F.col("build_version").cast("string")})
+    current = read_manifest(spark, store).select("edition_id", "build_version")
+    rows = data.join(F.broadcast(current), ["edition_id", "build_version"], "left_semi")
+    return rows.select("edition_id", *[c for c in data.columns if c != "edition_id"])
 
 
 def write_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
@@ -136,22 +157,20 @@ def write_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
                    ) -> str:
     """Build the editions (all, or those in ``only``: one edition_id column) and write
     them as a new version of their partitions.  Returns the version id."""
-    version = uuid.uuid4().hex
+    version = new_version()
     eds = editions if only is None else editions.join(only, "edition_id", "left_semi")
     prints = edition_fingerprints(eds, crawl)
-    built = (typed_schedule(eds, crawl, extra)
-             .withColumn("build_version", F.lit(version))
-             .withColumn("built_at", F.current_timestamp()))
-    _write_partitions(built, store.data)
+    built = typed_schedule(eds, crawl, extra).withColumn("built_at", F.current_timestamp())
+    _write_version(built, f"{store.data}/build_version={version}")
     manifest = prints.withColumns({"build_version": F.lit(version),
                                    "built_at": F.current_timestamp()})
     old = read_manifest(spark, store)
     if old is not None:
         kept = old.join(prints.select("edition_id"), "edition_id", "left_anti")
         manifest = kept.unionByName(manifest)
-        # Materialise before overwriting the folder the old manifest is read from.
-        manifest = materialize(manifest, "manifest")
-    manifest.repartition(1).write.mode("overwrite").parquet(store.manifest)
+    # The manifest holds one row per edition; a single file per version.
+    (manifest.coalesce(1).write.mode("errorifexists")
+     .parquet(f"{store.manifest}/manifest_version={new_version()}"))
     return version
 
 

@@ -15,9 +15,10 @@ NA = "NA"
 
 
 def write_csv_text(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV (no row-number column), overwriting ``path``."""
+    """Write ``df`` as header CSV (no row-number column) to ``path``, a folder that
+    must not exist yet."""
     (df.select([F.col(c).cast("string").alias(c) for c in df.columns])
-     .write.mode("overwrite")
+     .write.mode("errorifexists")
      .option("header", True).option("nullValue", NA).option("emptyValue", '""')
      .option("quote", '"').option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

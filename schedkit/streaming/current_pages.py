@@ -8,12 +8,14 @@ that is stopped and started again resumes after the last committed batch and
 counts every input row exactly once.
 
 Each micro-batch emits the URLs whose state changed, with their full values
-(update mode).  They are appended to the table under ``batch_id=<n>``,
-overwriting that partition, so a batch that is replayed after a failure
-writes the same files again instead of adding rows.  Readers take, per URL,
-the row of the highest batch (``read_current``); ``compact`` rewrites the
-table into one snapshot.  Failed fetches of each batch go to a quarantine
-dataset the same way.
+(update mode).  They are appended to the table under ``batch_id=<n>``; no
+file is ever rewritten or deleted.  A batch replayed after a failure
+recomputes the same rows from the same offsets and state, so at worst it
+appends identical copies: readers take, per URL, the row of the highest batch
+(``read_current``), which is the same whichever copy is read.  ``compact``
+writes the table as one snapshot to a new folder.  Failed fetches of each
+batch are appended to a quarantine dataset the same way and read back once
+per fetch.
 """
 
 from __future__ import annotations
@@ -77,8 +79,7 @@ def _upsert_batch(paths: IngestPaths):
             F.col("cur.edition_id").alias("edition_id"),
             F.col("cur.fetched_at").alias("fetched_at"), F.col("cur.html").alias("html"),
             "n_good", "n_failed", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(paths.table))
+        rows.write.mode("append").partitionBy("batch_id").parquet(paths.table)
     return write
 
 
@@ -87,8 +88,7 @@ def _quarantine_batch(paths: IngestPaths):
         failed = (batch.where(~good_fetch())
                   .select("fetch_id", "url", "edition_id", "fetched_at", "stored_at",
                           "http_status", F.lit(batch_id).cast("bigint").alias("batch_id")))
-        (failed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(paths.quarantine))
+        failed.write.mode("append").partitionBy("batch_id").parquet(paths.quarantine)
     return write
 
 
@@ -118,9 +118,11 @@ def read_current(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine)
+    """Failed fetches, one row per fetch (copies from a replayed batch collapse)."""
+    return spark.read.parquet(paths.quarantine).dropDuplicates(["fetch_id", "batch_id"])
 
 
 def compact(spark: SparkSession, paths: IngestPaths, target: str) -> None:
-    """Write the latest row of every URL as one snapshot dataset at ``target``."""
-    read_current(spark, paths).write.mode("overwrite").parquet(target)
+    """Write the latest row of every URL as one snapshot dataset at ``target``, a
+    folder that must not exist yet."""
+    read_current(spark, paths).write.mode("errorifexists").parquet(target)

@@ -267,3 +267,31 @@ def test_finished_schedule_can_keep_goods(spark, site):
     assert built.columns[-1] == "goods"
     goods = {r["reference_number"]: r["goods"] for r in built.collect()}
     assert goods[1012110] == "Mares" and goods[1021010] == "Cattle for breeding"
+
+
+def test_store_refresh_replaces_changed_editions_only(spark, site, store):
+    from pyspark.sql import functions as F
+
+    from schedkit.plans import build as pb
+    from schedkit.sources import read_crawl_pages, read_editions, read_extra_codes
+    editions, extra = read_editions(spark, site), read_extra_codes(spark, site)
+    crawl = read_crawl_pages(spark, site)
+    target = pb.ScheduleStore(f"{store}/schedule-store")
+    # The store as an earlier run saw the crawl: before the newer chapter 1 fetch.
+    earlier = crawl.where(F.col("fetch_id") != 6)
+    first = pb.write_editions(spark, editions, earlier, extra, target)
+    rates = {r["reference_number"]: r["rate"] for r in pb.read_store(spark, target).collect()}
+    assert rates[1012110] == "5%"
+
+    report = pb.refresh_changed_editions(spark, editions, crawl, extra, target).collect()
+    assert [(r["edition_id"], r["reason"]) for r in report] == [(1, "changed")]
+    stored = pb.read_store(spark, target)
+    assert stored.count() == 5
+    assert {r["build_version"] for r in stored.collect()} == {report[0]["build_version"]}
+    assert {r["reference_number"]: r["rate"] for r in stored.collect()}[1012110] == "Free"
+    # The earlier version is still on disk, only no longer current.
+    all_versions = spark.read.parquet(target.data).select("build_version").distinct()
+    assert {r[0] for r in all_versions.collect()} == {first, report[0]["build_version"]}
+
+    assert pb.refresh_changed_editions(spark, editions, crawl, extra, target).count() == 0
+    assert pb.read_store(spark, target).count() == 5
