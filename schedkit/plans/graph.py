@@ -160,3 +160,20 @@ WHERE n.target_url IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM crawl_pages g WHERE g.url = n.target_url
                   AND g.http_status = 200 AND g.html IS NOT NULL)
 """
+
+# Pages reachable from each edition's base page, as a recursive walk in plain
+# SQL; the fewest links to a page is its depth.
+REACHABILITY_SQL = f"""
+WITH RECURSIVE cur AS ({CURRENT_PAGES_SQL}),
+links AS ({lk.anchors_sql("SELECT fetch_id, url, html FROM cur")}),
+edges AS (
+  SELECT DISTINCT l.url AS from_url, c.url AS to_url
+  FROM links l JOIN cur c ON c.url = {lk.resolved_sql("l.href", "l.url")}),
+walk(edition_id, url, depth) AS (
+  SELECT e.edition_id, e.base_url, 0 FROM editions e JOIN cur c ON c.url = e.base_url
+  UNION
+  SELECT w.edition_id, g.to_url, w.depth + 1
+  FROM walk w JOIN edges g ON g.from_url = w.url
+  WHERE w.depth < 64)
+SELECT edition_id, url, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY edition_id, url
+"""

@@ -56,6 +56,7 @@ CASES = {
     "chapters_roman": (jobs.chapters_roman, pe.CHAPTERS_ROMAN_SQL),
     "chapters_aspx": (jobs.chapters_aspx, pe.CHAPTERS_ASPX_SQL),
     "chapter_order": (jobs.chapter_order, pe.CHAPTER_ORDER_SQL),
+    "site_reachability": (jobs.site_reachability, pg.REACHABILITY_SQL),
 }
 
 
