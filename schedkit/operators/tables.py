@@ -124,11 +124,25 @@ def legacy_table_grid(tables: DataFrame) -> DataFrame:
     return span_grid(tables, legacy=True)
 
 
+def _explode_rows(df: DataFrame, keep: list[str], array: Column) -> DataFrame:
+    """``keep`` columns with (pos, item) per element of ``array``; empty arrays give
+    no row.
+
+    The outer form plus a filter after it is used on purpose: for a plain
+    explode the optimizer infers a ``size(array) > 0`` filter and pushes it
+    below the projection, which copies the whole array expression - for
+    grids built from spans, several higher-order functions - into the filter
+    and evaluates it again per row.
+    """
+    return (df.select(*keep, F.posexplode_outer(array).alias("pos", "item"))
+            .where(F.col("pos").isNotNull()))
+
+
 def grid_rows(grids: DataFrame) -> DataFrame:
     """One row per table row: other columns, row_ord (1-based), is_header, cells."""
     keep = _others(grids, "is_header", "grid")
-    exploded = grids.select(*keep, F.posexplode(
-        F.arrays_zip(F.col("is_header").alias("h"), F.col("grid").alias("g"))).alias("pos", "z"))
+    exploded = _explode_rows(grids, keep, F.arrays_zip(
+        F.col("is_header").alias("h"), F.col("grid").alias("g"))).withColumnRenamed("item", "z")
     return exploded.select(*keep, (F.col("pos") + 1).cast("int").alias("row_ord"),
                            F.col("z.h").alias("is_header"), F.col("z.g").alias("cells"))
 
@@ -158,7 +172,8 @@ def data_rows(grids: DataFrame, header: bool | None = None) -> DataFrame:
     """Data rows (header dropped) keeping their row_ord in the table."""
     d = data_grid(grids, header)
     keep = _others(d, "grid", "first_row_ord")
-    exploded = d.select(*keep, "first_row_ord", F.posexplode("grid").alias("pos", "cells"))
+    exploded = _explode_rows(d, [*keep, "first_row_ord"], F.col("grid")).withColumnRenamed(
+        "item", "cells")
     return exploded.select(*keep,
                            (F.col("pos") + F.col("first_row_ord")).cast("int").alias("row_ord"),
                            "cells")
@@ -273,9 +288,9 @@ def infer_types(grids: DataFrame, dec: str = ".", header: bool | None = None) ->
     cols = F.when(width > 0, F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
                                          column_type))
     keep = _others(d, "grid", "first_row_ord")
-    out = d.select(*keep, F.explode(cols).alias("c"))
-    return out.select(*keep, F.col("c.col_ord").cast("int").alias("col_ord"),
-                      F.col("c.inferred").alias("inferred"))
+    out = _explode_rows(d, keep, cols)
+    return out.select(*keep, F.col("item.col_ord").cast("int").alias("col_ord"),
+                      F.col("item.inferred").alias("inferred"))
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:

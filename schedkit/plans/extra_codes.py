@@ -54,8 +54,8 @@ def load(extra: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = as_text(extra).dropDuplicates(KEY)
     cleaned = lines.select(*KEY, *[_blank_to_null(c).alias(c) for c in SCHEDULE_COLUMNS])
     nums = number_columns(SCHEDULE_COLUMNS, "_number")
-    failures = [F.when(F.col(c).isNotNull() & ~F.col(c).rlike("^[0-9]+$")
-                       | (F.col(c).rlike("^[0-9]+$") & digits_int(c).isNull()),
+    failures = [F.when(F.col(c).isNotNull() & ~F.col(c).rlike(r"\A[0-9]+\z")
+                       | (F.col(c).rlike(r"\A[0-9]+\z") & digits_int(c).isNull()),
                        F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
                 for c in nums]
     failures.append(F.when(F.col("reference_number").isNull(),
