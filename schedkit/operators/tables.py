@@ -2,10 +2,11 @@
 
 ``parse_tables`` emits one row per outermost table holding its rows of cells
 (``rows: array<array<struct<tag, text, colspan, rowspan>>>``).  A table never
-spans two rows of that DataFrame, so everything after it - column-span
-expansion, padding, the shape check, header detection, type inference - is
-computed per table with array expressions, without a shuffle.  Only tables
-with row spans take the Arrow-batched Python layout step.
+spans two rows of that DataFrame, so everything after it - span layout,
+padding, the shape check, header detection, type inference - is computed
+per table, without a shuffle.  Spans are
+laid out in an Arrow-batched Python step, one table at a time; tables known
+to have no row spans can take the pure expression path instead.
 """
 
 from __future__ import annotations
@@ -112,11 +113,14 @@ def span_grid(tables: DataFrame, legacy: bool = False) -> DataFrame:
 
 
 def table_grid(tables: DataFrame) -> DataFrame:
-    """Grid of every table by the HTML table model: tables without row spans take
-    the expression path, the others the per-table layout step."""
-    simple = colspan_grid(tables.where(~has_rowspan()))
-    spanned = span_grid(tables.where(has_rowspan()))
-    return simple.unionByName(spanned)
+    """Grid of every table by the HTML table model, in one Arrow-batched layout pass.
+
+    One pass over all tables keeps the parsed input to a single consumer, so
+    pages are never parsed twice for two branches; for a table without row
+    spans the layout is a single linear walk.  ``colspan_grid`` gives the same
+    grid with built-in expressions where tables are known to have no row spans.
+    """
+    return span_grid(tables)
 
 
 def legacy_table_grid(tables: DataFrame) -> DataFrame:
