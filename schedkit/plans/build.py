@@ -69,9 +69,15 @@ def append_extra(schedule: DataFrame, extra_typed: DataFrame) -> DataFrame:
     return pages.unionByName(extra_typed, allowMissingColumns=True).select(*TYPED_COLUMNS)
 
 
-def typed_schedule(editions: DataFrame, crawl: DataFrame, extra: DataFrame) -> DataFrame:
-    """Every edition of the registry (both layouts) in the roman types, with extra lines."""
-    pages = pe.site_pages(current_pages(crawl))
+def typed_schedule(editions: DataFrame, crawl: DataFrame, extra: DataFrame,
+                   pages: DataFrame | None = None) -> DataFrame:
+    """Every edition of the registry (both layouts) in the roman types, with extra lines.
+
+    ``pages`` may pass the output of ``site_pages`` already written for this
+    crawl; otherwise it is computed here.
+    """
+    if pages is None:
+        pages = pe.site_pages(current_pages(crawl))
     parts = [ps.unified_schedule(spec, layout_schedule(spec, editions, pages, pages_written=True))
              for spec in (pe.ROMAN, pe.ASPX)]
     return append_extra(parts[0].unionByName(parts[1]), extra_lines(editions, extra))
@@ -79,15 +85,16 @@ def typed_schedule(editions: DataFrame, crawl: DataFrame, extra: DataFrame) -> D
 
 # ---- the stored dataset -------------------------------------------------------
 
-def edition_fingerprints(editions: DataFrame, crawl: DataFrame) -> DataFrame:
-    """edition_id, n_pages, fingerprint of the edition's current pages.
+def edition_fingerprints(editions: DataFrame, current: DataFrame) -> DataFrame:
+    """edition_id, n_pages, fingerprint of the edition's current pages (``current``
+    holds url, fetch_id, fetched_at, edition_id of every current page).
 
     The fingerprint is an order-independent sum of 64-bit hashes of
     (url, fetch_id, fetched_at) over the edition's current pages, so it changes
     when a page gets a newer good fetch, appears or disappears.  Editions with
     no stored page get n_pages 0.
     """
-    current = current_pages(crawl).where(F.col("edition_id").isNotNull())
+    current = current.where(F.col("edition_id").isNotNull())
     h = F.xxhash64("url", "fetch_id", "fetched_at").cast("decimal(38,0)")
     per_edition = current.groupBy("edition_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_pages"),
@@ -153,14 +160,20 @@ def read_store(spark: SparkSession, store: ScheduleStore) -> DataFrame:
 
 
 def write_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
-                   extra: DataFrame, store: ScheduleStore, only: DataFrame | None = None
-                   ) -> str:
+                   extra: DataFrame, store: ScheduleStore, only: DataFrame | None = None,
+                   pages: DataFrame | None = None) -> str:
     """Build the editions (all, or those in ``only``: one edition_id column) and write
-    them as a new version of their partitions.  Returns the version id."""
+    them as a new version of their partitions.  Returns the version id.
+
+    The crawl table is aggregated into current pages once (``pages`` may pass
+    them already written); the fingerprints and the build both read them.
+    """
     version = new_version()
+    if pages is None:
+        pages = pe.site_pages(current_pages(crawl))
     eds = editions if only is None else editions.join(only, "edition_id", "left_semi")
-    prints = edition_fingerprints(eds, crawl)
-    built = typed_schedule(eds, crawl, extra).withColumn("built_at", F.current_timestamp())
+    prints = edition_fingerprints(eds, pages)
+    built = typed_schedule(eds, crawl, extra, pages).withColumn("built_at", F.current_timestamp())
     _write_version(built, f"{store.data}/build_version={version}")
     manifest = prints.withColumns({"build_version": F.lit(version),
                                    "built_at": F.current_timestamp()})
@@ -182,10 +195,10 @@ def build_all_editions(spark: SparkSession, editions: DataFrame, crawl: DataFram
 
 
 def changed_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
-                     store: ScheduleStore) -> DataFrame:
+                     store: ScheduleStore, pages: DataFrame | None = None) -> DataFrame:
     """edition_id, n_pages, fingerprint, reason of editions to rebuild: new to the
     store, or built from pages that have changed since."""
-    now = edition_fingerprints(editions, crawl)
+    now = edition_fingerprints(editions, current_pages(crawl) if pages is None else pages)
     old = read_manifest(spark, store)
     if old is None:
         return now.withColumn("reason", F.lit("new"))
@@ -200,9 +213,10 @@ def refresh_changed_editions(spark: SparkSession, editions: DataFrame, crawl: Da
                              extra: DataFrame, store: ScheduleStore) -> DataFrame:
     """Rebuild only changed editions and upsert their partitions; return the report
     of rebuilt editions (edition_id, n_pages, fingerprint, reason, build_version)."""
-    todo = materialize(changed_editions(spark, editions, crawl, store), "refresh-todo")
+    pages = pe.site_pages(current_pages(crawl))
+    todo = materialize(changed_editions(spark, editions, crawl, store, pages), "refresh-todo")
     version = write_editions(spark, editions, crawl, extra, store,
-                             only=todo.select("edition_id"))
+                             only=todo.select("edition_id"), pages=pages)
     return todo.withColumn("build_version", F.lit(version))
 
 

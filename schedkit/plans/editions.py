@@ -226,14 +226,16 @@ class EditionBuild:
 
 
 def site_pages(current: DataFrame) -> DataFrame:
-    """The columns of the current pages a walk follows links into (url, fetch_id,
+    """The current pages a build reads (url, fetch_id, edition_id, fetched_at,
     html), written once to the shared folder.
 
-    Each stage of the walk joins links with these pages; reading them from
-    a written copy keeps the crawl table from being scanned and aggregated
-    again for every stage and every layout.
+    Each stage of the walk joins links with these pages, and a build
+    fingerprints editions from them; reading them from a written copy keeps
+    the crawl table from being scanned and aggregated again for every stage,
+    every layout and the fingerprints.
     """
-    return materialize(current.select("url", "fetch_id", "html"), "site-pages")
+    return materialize(current.select("url", "fetch_id", "edition_id", "fetched_at", "html"),
+                       "site-pages")
 
 
 def walk_editions(spec: LayoutSpec, editions: DataFrame, current: DataFrame,
