@@ -277,3 +277,15 @@ def test_html_tables_in_one_call(spark, span_pages):
     s2 = sorted(got[names.index("s2") + 1])
     assert s2[0] == (1, ["X1", "X2", "X3"], ["A", "B", "C"])
     assert [cells for _, _, cells in s2][1:] == SPAN_CASES["s2"][1][1:]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_colspan_job_equals_grid_job_on_tables_without_row_spans(spark, data_root, folder):
+    from schedkit import jobs
+    path = f"{data_root}/{folder}"
+    colspan = jobs.html_colspan(spark, path)
+    grid = jobs.html_table_grid(spark, path).join(
+        colspan.select("fetch_id", "table_ord").distinct(), ["fetch_id", "table_ord"])
+    key = ["fetch_id", "table_ord", "row_ord"]
+    assert sorted(tuple(r) for r in colspan.select(*key, "cells").collect()) == sorted(
+        tuple(r) for r in grid.select(*key, "cells").collect())
