@@ -295,3 +295,13 @@ def test_store_refresh_replaces_changed_editions_only(spark, site, store):
 
     assert pb.refresh_changed_editions(spark, editions, crawl, extra, target).count() == 0
     assert pb.read_store(spark, target).count() == 5
+
+
+def test_leaf_filter_stays_above_the_carry(spark, site):
+    plan = jobs.leaf_codes(spark, site)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    leaf_filter = next(i for i, line in enumerate(lines)
+                       if line.lstrip(" :+-").startswith("Filter") and "length(" in line)
+    first_window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    # The tree prints parents first: the filter is applied to the carried rows.
+    assert leaf_filter < first_window
