@@ -10,8 +10,10 @@ tokenizer whole.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,37 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.arange(total) + shift]
 
 
+# How byte-level BPE cuts a text before merging bytes.
+_PRETOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def _word_encoder(definition: str):
+    """A quicker encoder for single words with the same ids, or None for a tokenizer that is not
+    plain byte-level BPE whose merges are numbered in order."""
+    spec = json.loads(definition)
+    model, before = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = (model["type"] == "BPE" and before.get("type") == "ByteLevel" and before.get("use_regex", True)
+             and not before.get("add_prefix_space") and not spec.get("normalizer")
+             and not model.get("dropout") and not model.get("ignore_merges"))
+    if not plain:
+        return None
+    vocab = dict(model["vocab"])
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    merged = [vocab[a + b] for a, b in merges]
+    if merged != sorted(merged) or len(merged) != len(set(merged)):
+        return None
+    # Bytes that print stand for themselves, the others for characters from 256 on.
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in printed]
+    to_byte = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    for token in spec.get("added_tokens", []):
+        vocab.pop(token["content"], None)
+    import tiktoken
+
+    return tiktoken.Encoding("words", pat_str=_PRETOKENS, special_tokens={}, mergeable_ranks={
+        bytes(to_byte[c] for c in token): rank for token, rank in vocab.items()}).encode_ordinary
+
+
 class TextTokenizer:
     """Tokenizes Arrow arrays of texts; keeps up to ``max_words`` distinct words."""
 
@@ -51,6 +84,7 @@ class TextTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         # The names of special tokens inside a text are ordinary text.
         self._tokenizer.encode_special_tokens = True
+        self._encode_word = _word_encoder(definition)
         self._max_words = max_words
         self._forget()
 
@@ -68,6 +102,13 @@ class TextTokenizer:
         ids = np.array(found.ids, np.uint32)
         return ids, np.bincount(np.array(found.word_ids, np.int64), minlength=len(texts))
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self._encode_word is None:
+            return self._encode(words)
+        found = list(map(self._encode_word, words))
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+
     def _learn(self, words: list[str]) -> np.ndarray:
         """Places of the words among the kept ones; unknown ones are tokenized."""
         if len(self._index) > self._max_words:
@@ -75,7 +116,7 @@ class TextTokenizer:
         index = self._index
         new = [w for w in words if w not in index]
         if new:
-            ids, lengths = self._encode([" " + w for w in new])
+            ids, lengths = self._encode_words([" " + w for w in new])
             first = len(self._ids)
             index.update(zip(new, range(len(index), len(index) + len(new))))
             self._starts = np.concatenate([self._starts, first + np.cumsum(lengths) - lengths])
