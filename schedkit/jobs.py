@@ -70,8 +70,8 @@ def _chapter_pages(current: DataFrame) -> DataFrame:
 
 
 def _walk(spark: SparkSession, tables_dir: str, layout: str) -> pe.EditionBuild:
-    current = _current_of(spark, tables_dir)
-    return pe.walk_editions(pe.LAYOUTS[layout], read_editions(spark, tables_dir), current)
+    return pe.walk_editions(pe.LAYOUTS[layout], read_editions(spark, tables_dir),
+                            read_crawl_pages(spark, tables_dir))
 
 
 # ---- pages and links ------------------------------------------------------
@@ -165,7 +165,7 @@ def sub_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number texts of links labelled 'Chapter', only the first label replaced."""
     links = links_extract(spark, tables_dir).where(F.col("text").contains("Chapter"))
     return links.select("fetch_id", "link_ord", "text",
-                        ft.sub_first("text", r"Chapter\W*(\w+)", "$1").alias("number_text"))
+                        ft.sub_first("text", r"(?U)Chapter\W*(\w+)", "$1").alias("number_text"))
 
 
 def hub_edition_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +176,7 @@ def hub_edition_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_follow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section and chapter links followed to the current page of their target."""
-    return pg.link_follow(_current_of(spark, tables_dir))
+    return pg.link_follow(read_crawl_pages(spark, tables_dir))
 
 
 def missing_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,30 +193,28 @@ def edition_base_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages reachable from each edition's base page, with link depth."""
-    return pg.reachable_pages(read_editions(spark, tables_dir), _current_of(spark, tables_dir))
+    return pg.reachable_pages(read_editions(spark, tables_dir), read_crawl_pages(spark, tables_dir))
 
 
 # ---- edition dimensions -----------------------------------------------------
 
 def sections_roman(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section dimension of every roman-layout edition."""
-    current = _current_of(spark, tables_dir)
-    secs = pe.sections(pe.ROMAN, read_editions(spark, tables_dir), current)
+    secs = pe.sections(pe.ROMAN, read_editions(spark, tables_dir), read_crawl_pages(spark, tables_dir))
     return secs.select("edition_id", "section_href", F.col("section_number").cast("int"),
                        "section_name")
 
 
 def sections_aspx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Section dimension of every aspx-layout edition, numbers kept as text."""
-    current = _current_of(spark, tables_dir)
-    secs = pe.sections(pe.ASPX, read_editions(spark, tables_dir), current)
+    secs = pe.sections(pe.ASPX, read_editions(spark, tables_dir), read_crawl_pages(spark, tables_dir))
     return secs.select("edition_id", "section_href", "section_number", "section_name")
 
 
 def _chapters(spark: SparkSession, tables_dir: str, spec: pe.LayoutSpec) -> DataFrame:
-    current = _current_of(spark, tables_dir)
-    secs = pe.sections(spec, read_editions(spark, tables_dir), current)
-    return pe.chapters(spec, secs, current)
+    _, chapters = pe.dimensions(spec, read_editions(spark, tables_dir),
+                                read_crawl_pages(spark, tables_dir))
+    return chapters
 
 
 def chapters_roman(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -233,8 +231,7 @@ def chapters_aspx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chapter_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reading order of the chapters of every edition."""
-    parts = [pe.chapter_order(_chapters(spark, tables_dir, spec))
-             .select("edition_id", "chapter_href", "chapter_ord")
+    parts = [_chapters(spark, tables_dir, spec).select("edition_id", "chapter_href", "chapter_ord")
              for spec in (pe.ROMAN, pe.ASPX)]
     return parts[0].unionByName(parts[1])
 
@@ -261,11 +258,6 @@ def html_colspan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tb.grid_rows(tb.colspan_grid(tables)).select("fetch_id", "table_ord", "row_ord", "cells")
 
 
-def html_compat_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chapter tables expanded with the legacy index rule."""
-    return tb.grid_rows(tb.legacy_table_grid(_chapter_tables(spark, tables_dir)))
-
-
 def html_table_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shape check of each chapter table."""
     return tb.table_check(_chapter_tables(spark, tables_dir))
@@ -388,7 +380,7 @@ def code_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roman_numeral(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value of every distinct section link text of roman base pages."""
     links = pe.section_links(pe.ROMAN, read_editions(spark, tables_dir),
-                             _current_of(spark, tables_dir))
+                             read_crawl_pages(spark, tables_dir))
     texts = links.select("text").distinct()
     return texts.select("text", fc.roman_value("text").alias("value"))
 
@@ -396,7 +388,7 @@ def roman_numeral(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _roman_hierarchy(spark: SparkSession, tables_dir: str, reset: bool = False):
     build = _walk(spark, tables_dir, "roman")
     fn = ps.hierarchy_names_reset if reset else ps.hierarchy_names
-    return build, fn(build.lines, build.chapters)
+    return build, fn(pe.written_lines(build), build.chapters)
 
 
 def hierarchy_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -516,27 +508,19 @@ def carry_forward_events(spark: SparkSession, tables_dir: str, n_buckets: int |
     return out.select("event_id", "ts", "last_signup_value")
 
 
-def carry_forward_events_global(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same carry as one window over the whole log (one task; for comparison)."""
-    events = _events(spark, tables_dir)
-    signup = F.when((F.col("event_type") == "signup") & F.col("value").isNotNull(), F.col("value"))
-    out = carry_forward(events, {"last_signup_value": signup}, order=["ts", "event_id"])
-    return out.select("event_id", "ts", "last_signup_value")
-
-
 # ---- finished schedules and the stored dataset ------------------------------------------
 
 def build_schedule_roman(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished typed schedule of every roman-layout edition, plus its extra-code lines."""
     editions = read_editions(spark, tables_dir).where(F.col("layout") == "roman")
-    schedule = pb.layout_schedule(pe.ROMAN, editions, _current_of(spark, tables_dir))
+    schedule = pb.layout_schedule(pe.ROMAN, editions, read_crawl_pages(spark, tables_dir))
     return pb.append_extra(schedule, pb.extra_lines(editions, read_extra_codes(spark, tables_dir)))
 
 
 def build_schedule_aspx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finished schedule of every aspx-layout edition, codes and numbers kept as text."""
     editions = read_editions(spark, tables_dir).where(F.col("layout") == "aspx")
-    return pb.layout_schedule(pe.ASPX, editions, _current_of(spark, tables_dir))
+    return pb.layout_schedule(pe.ASPX, editions, read_crawl_pages(spark, tables_dir))
 
 
 def append_extra_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -625,14 +609,17 @@ def dataset_roundtrip(spark: SparkSession, tables_dir: str,
 
 def intermediate_dumps(spark: SparkSession, tables_dir: str, dump_root: str | None = None
                        ) -> DataFrame:
-    """Write sections, chapters, lines and schedule of every roman edition as CSV after
-    each build stage; returns (stage, path, n_rows) read back from the dumps."""
+    """Write sections, chapters, lines and schedule of every edition as CSV after each build
+    stage, one set of dumps per layout; returns (stage, path, n_rows) read back from them."""
     root = dump_root or run_dir(spark, "dumps")
-    build = _walk(spark, tables_dir, "roman")
-    schedule = ps.finished_schedule(pe.ROMAN, build,
-                                    ps.hierarchy_names(build.lines, build.chapters))
-    stages = {"sections": build.sections, "chapters": build.chapters, "lines": build.lines,
-              "schedule": schedule}
+    stages = {}
+    for layout, spec in pe.LAYOUTS.items():
+        build = _walk(spark, tables_dir, layout)
+        lines = pe.written_lines(build)
+        names = ps.hierarchy_names(lines, build.chapters, clean=spec.clean_code)
+        stages |= {f"{layout}/sections": build.sections, f"{layout}/chapters": build.chapters,
+                   f"{layout}/lines": lines,
+                   f"{layout}/schedule": ps.finished_schedule(spec, build, names)}
     counts = []
     for stage, df in stages.items():
         path = f"{root}/{stage}"

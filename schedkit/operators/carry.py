@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from schedkit.session import materialize
+
 
 def _names(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -76,6 +78,10 @@ def range_buckets(df: DataFrame, order: list[str], n_buckets: int,
     period cannot make one bucket hold most rows.  The partition number of
     that range partitioning is the bucket; an explicit partition count keeps
     adaptive execution from merging ranges.
+
+    The limits of the ranges are sampled anew whenever the plan runs, so the
+    numbered rows are written once and every reader sees the same buckets.
     """
-    return (df.repartitionByRange(n_buckets, *[F.col(c).asc_nulls_first() for c in order])
-            .withColumn(name, F.spark_partition_id()))
+    ranged = (df.repartitionByRange(n_buckets, *[F.col(c).asc_nulls_first() for c in order])
+              .withColumn(name, F.spark_partition_id()))
+    return materialize(ranged, "range-buckets")

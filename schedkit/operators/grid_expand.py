@@ -1,108 +1,58 @@
-"""Row-span layout of one HTML table, run per table inside Arrow-batched tasks.
+"""Layout of one HTML table's row and column spans, run per table inside Arrow-batched tasks.
 
-Column spans alone are expanded with Spark expressions (see
-``operators.tables``).  A row span moves every later cell of the rows it
-covers, so the layout depends on all earlier rows; that sequential step runs
-here, one table at a time, on tables that have row spans.
+A row span moves every later cell of the rows it covers, so the layout depends on all
+earlier rows; that sequential step runs here, one table at a time.  Each cell goes to
+the first free column of its row and fills ``colspan`` columns in ``rowspan`` rows, as
+browsers lay tables out; a row span past the last row is cut there.
 
-Two rules are offered:
-
-* ``occupancy_grid`` - the HTML table model: each cell goes to the first free
-  column of its row and fills ``colspan`` columns in ``rowspan`` rows.
-* ``legacy_grid`` - the older index rule of a widely used scraping helper:
-  column spans are filled first, then for each column index ``i`` the
-  ``i``-th cell's row span inserts the value at column ``i`` of the rows
-  below.  It looks the span up by cell position but inserts by column
-  position, so a row span right of a column span (or in a row already shifted)
-  repeats the wrong value.  Kept for compatibility with grids built that way.
-
-Spans that run past the last row are cut in both.
+Cells are placed as ranges of columns.  Only the finished grid repeats a text in
+every column it covers.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
 
-# Upper bounds of the HTML table model for span attributes.
-MAX_COLSPAN = 1000
-MAX_ROWSPAN = 65534
-
 
 def occupancy_grid(rows: list[list[tuple]]) -> list[list]:
-    """Lay out ``rows`` (lists of (text, colspan, rowspan)) by the HTML table model."""
+    """Lay out ``rows`` (lists of (text, colspan, rowspan))."""
     n = len(rows)
-    slots: list[dict[int, str]] = [{} for _ in range(n)]
-    width = 0
+    # Per row: cells that rows above reach down with, then its own, as (start, end, text).
+    from_above: list[list[tuple]] = [[] for _ in range(n)]
+    placed: list[list[tuple]] = []
     for r, cells in enumerate(rows):
-        taken = slots[r]
-        col = 0
+        spans = sorted(from_above[r], key=lambda s: s[0])
+        own, col, at = [], 0, 0
         for text, colspan, rowspan in cells:
-            colspan = min(colspan, MAX_COLSPAN)
-            rowspan = min(rowspan, MAX_ROWSPAN)
-            while col in taken:
-                col += 1
-            for below in range(r, min(r + rowspan, n)):
-                target = slots[below]
-                for c in range(col, col + colspan):
-                    target[c] = text
+            while at < len(spans) and spans[at][0] <= col:
+                col = max(col, spans[at][1])
+                at += 1
+            span = (col, col + colspan, text)
+            own.append(span)
+            for below in range(r + 1, min(r + rowspan, n)):
+                from_above[below].append(span)
             col += colspan
-            width = max(width, col)
-    return [[s.get(c) for c in range(width)] for s in slots]
-
-
-def legacy_grid(rows: list[list[tuple]]) -> list[list]:
-    """Lay out ``rows`` with the legacy index rule (see module docstring)."""
-    n = len(rows)
-    colspans = [[min(c[1], MAX_COLSPAN) for c in cells] for cells in rows]
-    rowspans = [[min(c[2], MAX_ROWSPAN) for c in cells] for cells in rows]
-    width = max((sum(cs) for cs in colspans), default=0)
-    out = [[None] * width for _ in range(n)]
-    for r, cells in enumerate(rows):
-        col = 0
-        for (text, _, _), span in zip(cells, colspans[r]):
-            for c in range(col, min(col + span, width)):
-                out[r][c] = text
-            col += span
-    for i in range(width):
-        for r in range(n):
-            spans = rowspans[r]
-            if i >= len(spans) or spans[i] <= 1:
-                continue
-            down = spans[i]
-            across = colspans[r][i] if i < len(colspans[r]) else 1
-            if across > 1:
-                spans[i + 1:i + 1] = [down] * (across - 1)
-            for k in range(1, down):
-                if r + k >= n:
-                    break
-                row = out[r + k]
-                out[r + k] = (row[:i] + [out[r][i]] + row[i:])[:width]
-    return out
+        placed.append(from_above[r] + own)  # later cells lie on top where they overlap
+    width = max((end for spans in placed for _, end, _ in spans), default=0)
+    grid = []
+    for spans in placed:
+        row = [None] * width
+        for start, end, text in spans:
+            row[start:end] = [text] * (end - start)
+        grid.append(row)
+    return grid
 
 
 GRID_TYPE = pa.list_(pa.list_(pa.string()))
 
 
-def _grid_batches(batches, layout):
-    """Replace the ``rows`` column of each batch by the laid-out ``grid``; every other
-    column passes through unchanged."""
+def occupancy_batches(batches):
+    """mapInArrow body: replace the ``rows`` column of each batch by the laid-out
+    ``grid``; every other column passes through unchanged."""
     for batch in batches:
-        tables = batch.column("rows").to_pylist()
-        grids = []
-        for rows in tables:
-            cells = [[(c["text"], c["colspan"], c["rowspan"]) for c in row] for row in rows]
-            grids.append(layout(cells))
+        grids = [occupancy_grid([[(c["text"], c["colspan"], c["rowspan"]) for c in row] for row in rows])
+                 for rows in batch.column("rows").to_pylist()]
         names = [n for n in batch.schema.names if n != "rows"]
         arrays = [batch.column(n) for n in names] + [pa.array(grids, type=GRID_TYPE)]
         fields = [batch.schema.field(n) for n in names] + [pa.field("grid", GRID_TYPE)]
         yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
-
-
-def occupancy_batches(batches):
-    """mapInArrow body: tables (..., rows) -> (..., grid) by the HTML table model."""
-    return _grid_batches(batches, occupancy_grid)
-
-
-def legacy_batches(batches):
-    """mapInArrow body: tables (..., rows) -> (..., grid) by the legacy index rule."""
-    return _grid_batches(batches, legacy_grid)

@@ -22,15 +22,18 @@ CELL_TAGS = frozenset(("td", "th"))
 CELL_TRIM = " \t\r\n"
 
 
+_MAX_INT = 2**31 - 1
+
+
 def span_value(raw) -> int:
-    """A colspan or rowspan attribute: a positive integer, else 1."""
+    """A colspan or rowspan attribute: a positive 32-bit integer, else 1."""
     if raw is None:
         return 1
     text = raw.strip(CELL_TRIM)
     if text.isascii() and text.isdigit():
-        value = int(text)
-        if value > 0:
-            return value
+        digits = text.lstrip("0")
+        if digits and len(digits) <= 10 and int(digits) <= _MAX_INT:
+            return int(digits)
     return 1
 
 
@@ -70,9 +73,7 @@ class LinkParser(HTMLParser):
         self._stack.append((tag, flag))
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS:
-            self.handle_endtag(tag)
+        self.handle_starttag(tag, attrs)  # HTML ignores the slash of <a/> or <td/>
 
     def handle_endtag(self, tag):
         if tag in RAW_TEXT_ELEMENTS and self._raw:
@@ -146,9 +147,7 @@ class TableParser(HTMLParser):
             self._row.append(self._cell)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_ELEMENTS:
-            self.handle_endtag(tag)
+        self.handle_starttag(tag, attrs)  # HTML ignores the slash of <a/> or <td/>
 
     def handle_endtag(self, tag):
         if tag in RAW_TEXT_ELEMENTS:

@@ -28,8 +28,8 @@ CHAPTER_HREF_ROMAN = r"(?i)chapter-[0-9]+\z"
 CHAPTER_HREF_ASPX = r"chapter-[0-9]+\.aspx\z"
 
 # Link texts that label a number rather than name a target.
-SECTION_LABEL = r"(?i)section\W*\w"
-CHAPTER_LABEL = r"(?i)chapter\W*\w"
+SECTION_LABEL = r"(?iU)section\W*\w"
+CHAPTER_LABEL = r"(?iU)chapter\W*\w"
 CHAPTER_LABEL_ROMAN = r"(?i)chapter\s*[0-9]+"
 
 # Chapter link texts rejected on aspx pages: blank (empty or white space
@@ -67,10 +67,6 @@ def resolve_href(href, page_url) -> Column:
             .when(h.startswith("/"), F.concat(site_root(page_url), h)))
 
 
-def keep_matching(df: DataFrame, column: str, pattern: str) -> DataFrame:
-    return df.where(F.col(column).rlike(pattern))
-
-
 def reject_matching(df: DataFrame, column: str, *patterns: str) -> DataFrame:
     """Drop rows whose column matches any pattern; NULL never matches, so it stays."""
     cond = F.lit(False)

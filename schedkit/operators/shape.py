@@ -1,24 +1,13 @@
-"""Column-set operators: pick or drop columns by name, cast a set of columns."""
+"""Column-set operators: drop columns by name."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-
-
-def columns_matching(df: DataFrame, pattern: str, ignore_case: bool = True) -> list[str]:
-    flags = re.IGNORECASE if ignore_case else 0
-    return [c for c in df.columns if re.search(pattern, c, flags)]
+from pyspark.sql import DataFrame
 
 
 def drop_matching(df: DataFrame, pattern: str, ignore_case: bool = True) -> DataFrame:
     """Drop every column whose name matches ``pattern`` (searched from the start)."""
     flags = re.IGNORECASE if ignore_case else 0
     return df.drop(*[c for c in df.columns if re.match(pattern, c, flags)])
-
-
-def mutate_at(df: DataFrame, columns: list[str], fn: Callable[[Column], Column]) -> DataFrame:
-    """Apply one column function to a set of columns."""
-    return df.withColumns({c: fn(df[c]) for c in columns})

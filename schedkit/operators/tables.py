@@ -97,19 +97,17 @@ def colspan_grid(tables: DataFrame) -> DataFrame:
     Output: the other columns, is_header (per row), grid.
     """
     expanded = F.transform("rows", lambda r: F.flatten(F.transform(
-        r, lambda c: F.array_repeat(c["text"], F.least(c["colspan"],
-                                                       F.lit(grid_expand.MAX_COLSPAN))))))
+        r, lambda c: F.array_repeat(c["text"], c["colspan"]))))
     return tables.select(*_others(tables, "rows"), header_flags().alias("is_header"),
                          _pad_rows(expanded).alias("grid"))
 
 
-def span_grid(tables: DataFrame, legacy: bool = False) -> DataFrame:
+def span_grid(tables: DataFrame) -> DataFrame:
     """Lay out row and column spans in Arrow-batched tasks, one table at a time."""
-    body = grid_expand.legacy_batches if legacy else grid_expand.occupancy_batches
     staged = tables.select(*_others(tables, "rows"), header_flags().alias("is_header"), "rows")
     schema = T.StructType([f for f in staged.schema.fields if f.name != "rows"]
                           + [T.StructField("grid", T.ArrayType(T.ArrayType(T.StringType())))])
-    return staged.mapInArrow(body, schema)
+    return staged.mapInArrow(grid_expand.occupancy_batches, schema)
 
 
 def table_grid(tables: DataFrame) -> DataFrame:
@@ -123,11 +121,6 @@ def table_grid(tables: DataFrame) -> DataFrame:
     return span_grid(tables)
 
 
-def legacy_table_grid(tables: DataFrame) -> DataFrame:
-    """Grid of every table by the legacy index rule."""
-    return span_grid(tables, legacy=True)
-
-
 def _explode_rows(df: DataFrame, keep: list[str], array: Column) -> DataFrame:
     """``keep`` columns with (pos, item) per element of ``array``; empty arrays give
     no row.
@@ -189,7 +182,8 @@ def table_width(grid: Column) -> Column:
 
 
 def _shape_columns() -> dict[str, Column]:
-    widths = F.transform("rows", lambda r: F.aggregate(r, F.lit(0), lambda a, c: a + c["colspan"]))
+    widths = F.transform("rows", lambda r: F.aggregate(
+        r, F.lit(0).cast("bigint"), lambda a, c: a + c["colspan"].cast("bigint")))
     cells = F.flatten("rows")
     n_rows = F.size("rows").cast("int")
     max_width = F.coalesce(F.array_max(widths), F.lit(0)).cast("int")
@@ -198,7 +192,7 @@ def _shape_columns() -> dict[str, Column]:
                                 lambda a, c: a + c["rowspan"].cast("bigint"))
     colspan_total = F.aggregate(cells, F.lit(0).cast("bigint"),
                                 lambda a, c: a + c["colspan"].cast("bigint"))
-    full = max_width.cast("bigint") * n_rows
+    full = F.coalesce(F.array_max(widths), F.lit(0)).cast("bigint") * n_rows
     return {"n_rows": n_rows, "n_widths": n_widths, "max_width": max_width,
             "rowspan_total": rowspan_total, "colspan_total": colspan_total,
             "needs_fill": (n_widths > 1) & (rowspan_total != full) & (colspan_total != full)}

@@ -28,26 +28,27 @@ from schedkit.operators import tables as tb
 from schedkit.plans import editions as pe
 from schedkit.plans import extra_codes as px
 from schedkit.plans import schedule as ps
+from schedkit.plans.crawl import page_revisions
 from schedkit.session import materialize
-from schedkit.sources.pages import current_pages, good_fetch
+from schedkit.sources.pages import current_pages
 from schedkit.sources.tables import SCHEDULE_COLUMNS
 
 DOC_ORDER = ps.DOC_ORDER
 TYPED_COLUMNS = ["edition_id", "line_source", *DOC_ORDER, *SCHEDULE_COLUMNS]
 
 
-def layout_schedule(spec: pe.LayoutSpec, editions: DataFrame, current: DataFrame,
-                    reset: bool = False, pages_written: bool = False,
-                    blank_code: str = "pad", keep_goods: bool = False) -> DataFrame:
+def layout_schedule(spec: pe.LayoutSpec, editions: DataFrame, crawl: DataFrame,
+                    reset: bool = False, blank_code: str = "pad", keep_goods: bool = False
+                    ) -> DataFrame:
     """Finished schedule of every edition of one layout, built from its pages only.
 
     ``reset`` carries level names only within their parent code;
     ``blank_code`` and ``keep_goods`` are passed to the hierarchy and the
     finished table (see ``with_codes`` and ``finished_schedule``).
     """
-    build = pe.walk_editions(spec, editions, current, pages_written)
+    build = pe.walk_editions(spec, editions, crawl)
     carry = ps.hierarchy_names_reset if reset else ps.hierarchy_names
-    hier = carry(build.lines, build.chapters, blank_code)
+    hier = carry(pe.written_lines(build), build.chapters, blank_code, spec.clean_code)
     return ps.finished_schedule(spec, build, hier, keep_goods)
 
 
@@ -69,36 +70,34 @@ def append_extra(schedule: DataFrame, extra_typed: DataFrame) -> DataFrame:
     return pages.unionByName(extra_typed, allowMissingColumns=True).select(*TYPED_COLUMNS)
 
 
-def typed_schedule(editions: DataFrame, crawl: DataFrame, extra: DataFrame,
-                   pages: DataFrame | None = None) -> DataFrame:
-    """Every edition of the registry (both layouts) in the roman types, with extra lines.
-
-    ``pages`` may pass the output of ``site_pages`` already written for this
-    crawl; otherwise it is computed here.
-    """
-    if pages is None:
-        pages = pe.site_pages(current_pages(crawl))
-    parts = [ps.unified_schedule(spec, layout_schedule(spec, editions, pages, pages_written=True))
+def typed_schedule(editions: DataFrame, crawl: DataFrame, extra: DataFrame) -> DataFrame:
+    """Every edition of the registry (both layouts) in the roman types, with extra lines."""
+    parts = [ps.unified_schedule(spec, layout_schedule(spec, editions, crawl))
              for spec in (pe.ROMAN, pe.ASPX)]
     return append_extra(parts[0].unionByName(parts[1]), extra_lines(editions, extra))
 
 
 # ---- the stored dataset -------------------------------------------------------
 
-def edition_fingerprints(editions: DataFrame, current: DataFrame) -> DataFrame:
-    """edition_id, n_pages, fingerprint of the edition's current pages (``current``
-    holds url, fetch_id, fetched_at, edition_id of every current page).
+def edition_fingerprints(editions: DataFrame, crawl: DataFrame) -> DataFrame:
+    """edition_id, n_pages, fingerprint of the pages each edition's schedule is read from.
 
-    The fingerprint is an order-independent sum of 64-bit hashes of
-    (url, fetch_id, fetched_at) over the edition's current pages, so it changes
-    when a page gets a newer good fetch, appears or disappears.  Editions with
-    no stored page get n_pages 0.
+    These are the current base, section and chapter pages.  The fingerprint is an
+    order-independent sum of 64-bit hashes of their (url, html), so it changes when a page's
+    content does, or when a page appears or disappears, but not when the same
+    content is fetched again.  Editions with no stored page get n_pages 0.
     """
-    current = current.where(F.col("edition_id").isNotNull())
-    h = F.xxhash64("url", "fetch_id", "fetched_at").cast("decimal(38,0)")
-    per_edition = current.groupBy("edition_id").agg(
+    urls = editions.select("edition_id", F.col("base_url").alias("url"))
+    for spec in (pe.ROMAN, pe.ASPX):
+        secs, chaps = pe.dimensions(spec, editions, crawl)
+        urls = (urls.unionByName(secs.select("edition_id", F.col("section_url").alias("url")))
+                .unionByName(chaps.select("edition_id", F.col("chapter_url").alias("url"))))
+    urls = urls.distinct()
+    pages = current_pages(crawl, urls).select(
+        "url", F.xxhash64("url", "html").cast("decimal(38,0)").alias("h"))
+    per_edition = urls.join(pages, "url").groupBy("edition_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_pages"),
-        F.sum(h).cast("string").alias("fingerprint"))
+        F.sum("h").cast("string").alias("fingerprint"))
     return (editions.select("edition_id")
             .join(per_edition, "edition_id", "left")
             .select("edition_id", F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_pages"),
@@ -137,7 +136,9 @@ def read_manifest(spark: SparkSession, store: ScheduleStore) -> DataFrame | None
     """The latest manifest: edition_id, n_pages, fingerprint, build_version, built_at."""
     try:
         versions = spark.read.parquet(store.manifest)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     latest = versions.agg(F.max("manifest_version").alias("manifest_version"))
     return (versions.join(latest, "manifest_version", "left_semi")
@@ -155,25 +156,20 @@ def read_store(spark: SparkSession, store: ScheduleStore) -> DataFrame:
         "edition_id": F.col("edition_id").cast("bigint"),
         "build_version": F.col("build_version").cast("string")})
     current = read_manifest(spark, store).select("edition_id", "build_version")
-    rows = data.join(F.broadcast(current), ["edition_id", "build_version"], "left_semi")
+    rows = data.join(current, ["edition_id", "build_version"], "left_semi")
     return rows.select("edition_id", *[c for c in data.columns if c != "edition_id"])
 
 
 def write_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
-                   extra: DataFrame, store: ScheduleStore, only: DataFrame | None = None,
-                   pages: DataFrame | None = None) -> str:
-    """Build the editions (all, or those in ``only``: one edition_id column) and write
-    them as a new version of their partitions.  Returns the version id.
-
-    The crawl table is aggregated into current pages once (``pages`` may pass
-    them already written); the fingerprints and the build both read them.
-    """
+                   extra: DataFrame, store: ScheduleStore, prints: DataFrame | None = None) -> str:
+    """Build the editions (all, or those in ``prints``, the fingerprints taken before) and
+    write them as a new version of their partitions.  Returns the version id."""
     version = new_version()
-    if pages is None:
-        pages = pe.site_pages(current_pages(crawl))
-    eds = editions if only is None else editions.join(only, "edition_id", "left_semi")
-    prints = edition_fingerprints(eds, pages)
-    built = typed_schedule(eds, crawl, extra, pages).withColumn("built_at", F.current_timestamp())
+    if prints is None:
+        prints = edition_fingerprints(editions, crawl)
+    prints = prints.select("edition_id", "n_pages", "fingerprint")
+    eds = editions.join(prints.select("edition_id"), "edition_id", "left_semi")
+    built = typed_schedule(eds, crawl, extra).withColumn("built_at", F.current_timestamp())
     _write_version(built, f"{store.data}/build_version={version}")
     manifest = prints.withColumns({"build_version": F.lit(version),
                                    "built_at": F.current_timestamp()})
@@ -195,10 +191,10 @@ def build_all_editions(spark: SparkSession, editions: DataFrame, crawl: DataFram
 
 
 def changed_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
-                     store: ScheduleStore, pages: DataFrame | None = None) -> DataFrame:
+                     store: ScheduleStore) -> DataFrame:
     """edition_id, n_pages, fingerprint, reason of editions to rebuild: new to the
     store, or built from pages that have changed since."""
-    now = edition_fingerprints(editions, current_pages(crawl) if pages is None else pages)
+    now = edition_fingerprints(editions, crawl)
     old = read_manifest(spark, store)
     if old is None:
         return now.withColumn("reason", F.lit("new"))
@@ -212,14 +208,26 @@ def changed_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
 def refresh_changed_editions(spark: SparkSession, editions: DataFrame, crawl: DataFrame,
                              extra: DataFrame, store: ScheduleStore) -> DataFrame:
     """Rebuild only changed editions and upsert their partitions; return the report
-    of rebuilt editions (edition_id, n_pages, fingerprint, reason, build_version)."""
-    pages = pe.site_pages(current_pages(crawl))
-    todo = materialize(changed_editions(spark, editions, crawl, store, pages), "refresh-todo")
-    version = write_editions(spark, editions, crawl, extra, store,
-                             only=todo.select("edition_id"), pages=pages)
+    of rebuilt editions (edition_id, n_pages, fingerprint, reason, build_version).
+    Nothing is written to the store if no edition changed."""
+    todo = materialize(changed_editions(spark, editions, crawl, store), "refresh-todo")
+    if todo.isEmpty():
+        return todo.withColumn("build_version", F.lit(None).cast("string"))
+    version = write_editions(spark, editions, crawl, extra, store, prints=todo)
     return todo.withColumn("build_version", F.lit(version))
 
 
+def refresh_report(editions: DataFrame, refreshed: DataFrame, stored: DataFrame) -> DataFrame:
+    """edition_id, changed, n_rows of every edition after a refresh: whether it was rebuilt, and
+    its rows in the store now."""
+    rows = stored.groupBy("edition_id").agg(F.count("*").alias("n_rows"))
+    return (editions.select("edition_id")
+            .join(refreshed.select("edition_id", F.lit(True).alias("changed")), "edition_id", "left")
+            .join(rows, "edition_id", "left")
+            .select("edition_id", F.coalesce("changed", F.lit(False)).alias("changed"),
+                    F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
+
+
 # ---- reports over built schedules ------------------------------------------------
 
 def edition_sequence(editions: DataFrame) -> DataFrame:
@@ -302,22 +310,22 @@ def code_lookup(schedule: DataFrame, codes: DataFrame, column: str = "reference_
 
 
 def revision_rates(spec: pe.LayoutSpec, editions: DataFrame, crawl: DataFrame) -> DataFrame:
-    """Leaf-line rates of every good fetch of every chapter page of the layout.
+    """Leaf-line rates of every revision of every chapter page of the layout.
 
-    Columns: edition_id, url, fetch_id, fetched_at, reference_number,
-    statistical_code, rate.  Each fetch is parsed on its own, so revisions
-    that were later replaced are read too.
+    Columns: edition_id, url, fetch_id, fetched_at, table_ord, row_ord, reference_number,
+    statistical_code, rate.  Fetches whose body repeats the one before are not parsed
+    again; revisions that were later replaced are read too.
     """
     eds = editions.where(F.col("layout") == spec.layout).select("edition_id")
-    pages = (crawl.where(good_fetch() & F.col("url").rlike(spec.chapter_href))
-             .join(eds, "edition_id", "left_semi")
+    fetches = crawl.where(F.col("url").rlike(spec.chapter_href)).join(eds, "edition_id", "left_semi")
+    pages = (fetches.join(page_revisions(fetches).select("fetch_id"), "fetch_id", "left_semi")
              .select("edition_id", "url", "fetch_id", "fetched_at", "html"))
     tables = tb.parse_tables(pages, keep=["edition_id", "url", "fetch_id", "fetched_at"])
     grid = tb.table_grid(tables)
     named, _ = tb.name_by_position(grid, spec.positional_names, spec.max_table_width)
-    code = clean_code("reference_number")
+    code = spec.clean_code("reference_number")
     return (named.where(F.length(code) == 8)
-            .select("edition_id", "url", "fetch_id", "fetched_at",
+            .select("edition_id", "url", "fetch_id", "fetched_at", "table_ord", "row_ord",
                     digits_int(code).alias("reference_number"),
                     F.coalesce("statistical_code", F.lit("")).alias("statistical_code"),
                     collapse_ws("rate").alias("rate")))
@@ -326,8 +334,8 @@ def revision_rates(spec: pe.LayoutSpec, editions: DataFrame, crawl: DataFrame) -
 def rate_change_history(editions: DataFrame, crawl: DataFrame) -> DataFrame:
     """Each leaf code's rate over the fetches of its chapter page, within an edition.
 
-    One row for the first fetch that shows the code and one for every later
-    fetch where its rate differs from the previous fetch that showed it:
+    One row for the first revision that shows the code and one for every later
+    one where its rate differs from the previous revision that showed it:
     edition_id, url, reference_number, statistical_code, fetch_id, fetched_at,
     rate, prev_rate, revision (1 for the first).  Two lines of one fetch with
     the same code keep the first rate in table order.
@@ -335,7 +343,7 @@ def rate_change_history(editions: DataFrame, crawl: DataFrame) -> DataFrame:
     rates = revision_rates(pe.ROMAN, editions, crawl).unionByName(
         revision_rates(pe.ASPX, editions, crawl))
     key = ["edition_id", "url", "reference_number", "statistical_code"]
-    per_fetch = rates.groupBy(*key, "fetch_id", "fetched_at").agg(F.first("rate").alias("rate"))
+    per_fetch = rates.groupBy(*key, "fetch_id", "fetched_at").agg(F.min_by("rate", F.struct("table_ord", "row_ord")).alias("rate"))
     w = Window.partitionBy(*key).orderBy("fetched_at", "fetch_id")
     seq = per_fetch.withColumn("prev_rate", F.lag("rate").over(w)).withColumn(
         "__first", F.row_number().over(w) == 1)

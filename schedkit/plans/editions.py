@@ -2,26 +2,27 @@
 
 The two site layouts differ only in parameters, held by ``LayoutSpec``:
 link patterns, whether link texts are trimmed, where chapter links sit, how
-numbers are read from link texts, how chapters are ordered and how table
-columns are named.  Following a link is a join of the resolved href with the
-current pages, so no page is fetched or looked up one at a time.
+numbers are read from link texts, how codes are cleaned and how table
+columns are named.  Following links is a join of the resolved hrefs with the
+crawl store: each step reads the current pages of its own URLs only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from schedkit.functions.codes import (
-    digits_int, is_roman, is_roman_sql, roman_value, roman_value_sql,
+    clean_code, clean_code_dots, digits_int, is_roman, is_roman_sql, roman_value, roman_value_sql,
 )
 from schedkit.functions.text import sub_first, trim_ws
 from schedkit.operators import links as lk
 from schedkit.operators import tables as tb
 from schedkit.session import materialize
-from schedkit.sources.pages import CURRENT_PAGES_SQL
+from schedkit.sources.pages import CURRENT_PAGES_SQL, current_pages
 
 
 def _roman_section_number(text: Column) -> Column:
@@ -29,7 +30,7 @@ def _roman_section_number(text: Column) -> Column:
 
 
 def _aspx_section_number(text: Column) -> Column:
-    return sub_first(text, r"Section\W*(\w+)", "$1")
+    return sub_first(text, r"(?U)Section\W*(\w+)", "$1")
 
 
 def _roman_chapter_number(text: Column) -> Column:
@@ -37,7 +38,7 @@ def _roman_chapter_number(text: Column) -> Column:
 
 
 def _aspx_chapter_number(text: Column) -> Column:
-    return sub_first(text, r"Chapter\W*(\w+)", "$1")
+    return sub_first(text, r"(?U)Chapter\W*(\w+)", "$1")
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,7 @@ class LayoutSpec:
     positional_names: list = field(default_factory=list)
     max_table_width: int | None = None
     numbers_as_int: bool = True
+    clean_code: Callable[[str], Column] = clean_code
 
 
 ROMAN = LayoutSpec(
@@ -90,6 +92,7 @@ ASPX = LayoutSpec(
     positional_names=tb.ASPX_POSITIONAL,
     max_table_width=len(tb.ASPX_POSITIONAL),
     numbers_as_int=False,
+    clean_code=clean_code_dots,
 )
 
 LAYOUTS = {"roman": ROMAN, "aspx": ASPX}
@@ -109,20 +112,20 @@ def _drop_ambiguous_editions(wide: DataFrame) -> DataFrame:
     return wide.withColumn("__bad", bad).where(F.col("__bad") == 0).drop("__bad", "ambiguous")
 
 
-def base_pages(spec: LayoutSpec, editions: DataFrame, current: DataFrame) -> DataFrame:
+def base_pages(spec: LayoutSpec, editions: DataFrame, crawl: DataFrame) -> DataFrame:
     """Current base page of every edition of the layout (exact URL match)."""
-    eds = editions.where(F.col("layout") == spec.layout).select("edition_id", "base_url")
-    return (eds.join(current.select("url", "fetch_id", "html"),
-                     eds["base_url"] == current["url"], "inner")
+    eds = (editions.where(F.col("layout") == spec.layout)
+           .select("edition_id", F.col("base_url").alias("url")))
+    return (eds.join(current_pages(crawl, eds).select("url", "fetch_id", "html"), "url")
             .select("edition_id", "url", "fetch_id", "html"))
 
 
-def section_links(spec: LayoutSpec, editions: DataFrame, current: DataFrame) -> DataFrame:
+def section_links(spec: LayoutSpec, editions: DataFrame, crawl: DataFrame) -> DataFrame:
     """Section links of each edition's base page, typed as number or name.
 
     Columns: edition_id, page_url, href, text, type.
     """
-    links = lk.extract_links(base_pages(spec, editions, current), keep=["edition_id", "url"])
+    links = lk.extract_links(base_pages(spec, editions, crawl), keep=["edition_id", "url"])
     href = trim_ws("href") if spec.trim_links else F.col("href")
     text = trim_ws("text") if spec.trim_links else F.col("text")
     links = links.select("edition_id", F.col("url").alias("page_url"),
@@ -131,13 +134,13 @@ def section_links(spec: LayoutSpec, editions: DataFrame, current: DataFrame) ->
     return links.withColumn("type", _typed(spec.section_is_number(F.col("text"))))
 
 
-def sections(spec: LayoutSpec, editions: DataFrame, current: DataFrame) -> DataFrame:
+def sections(spec: LayoutSpec, editions: DataFrame, crawl: DataFrame) -> DataFrame:
     """Section dimension: edition_id, section_href, section_number, section_name, section_url.
 
     ``section_url`` is the absolute URL of the section page (href resolved
     against the base page).
     """
-    links = section_links(spec, editions, current).distinct()
+    links = section_links(spec, editions, crawl).distinct()
     wide = lk.spread_pairs(links, ["edition_id", "page_url", "href"], "type", "text",
                            ["number", "name"])
     wide = _drop_ambiguous_editions(wide)
@@ -148,11 +151,12 @@ def sections(spec: LayoutSpec, editions: DataFrame, current: DataFrame) -> DataF
         lk.resolve_href(F.col("href"), F.col("page_url")).alias("section_url"))
 
 
-def chapter_links(spec: LayoutSpec, sections_df: DataFrame, current: DataFrame) -> DataFrame:
+def chapter_links(spec: LayoutSpec, sections_df: DataFrame, crawl: DataFrame) -> DataFrame:
     """Chapter links of each section page, filtered and typed.
 
     Columns: edition_id, section_href, page_url, href, text, type.
     """
+    current = current_pages(crawl, sections_df.select(F.col("section_url").alias("url")))
     pages = (sections_df.select("edition_id", "section_href", "section_url")
              .join(current.select(F.col("url").alias("section_url"), "fetch_id", "html"),
                    "section_url", "inner"))
@@ -169,20 +173,26 @@ def chapter_links(spec: LayoutSpec, sections_df: DataFrame, current: DataFrame)
     return links.withColumn("type", _typed(spec.chapter_is_number(F.col("text"))))
 
 
-def chapters(spec: LayoutSpec, sections_df: DataFrame, current: DataFrame) -> DataFrame:
+def chapters(spec: LayoutSpec, sections_df: DataFrame, crawl: DataFrame) -> DataFrame:
     """Chapter dimension: edition_id, section_href, chapter_href, chapter_number,
-    chapter_name, chapter_url."""
-    links = chapter_links(spec, sections_df, current).distinct()
+    chapter_name, chapter_url.
+
+    One row per (edition_id, chapter_href): of a chapter that several section pages
+    list, the first section in order of href is kept.
+    """
+    links = chapter_links(spec, sections_df, crawl).distinct()
     wide = lk.spread_pairs(links, ["edition_id", "section_href", "page_url", "href"], "type",
                            "text", ["number", "name"])
     wide = _drop_ambiguous_editions(wide)
     if spec.require_chapter_name:
         wide = wide.where(F.col("name").isNotNull())
-    return wide.select(
-        "edition_id", "section_href", F.col("href").alias("chapter_href"),
-        spec.chapter_number(F.col("number")).alias("chapter_number"),
-        F.col("name").alias("chapter_name"),
-        lk.resolve_href(F.col("href"), F.col("page_url")).alias("chapter_url"))
+    first = (wide.groupBy("edition_id", "href")
+             .agg(F.min(F.struct("section_href", "page_url", "number", "name")).alias("c")))
+    return first.select(
+        "edition_id", "c.section_href", F.col("href").alias("chapter_href"),
+        spec.chapter_number(F.col("c.number")).alias("chapter_number"),
+        F.col("c.name").alias("chapter_name"),
+        lk.resolve_href(F.col("href"), F.col("c.page_url")).alias("chapter_url"))
 
 
 def chapter_order(chapters_df: DataFrame) -> DataFrame:
@@ -194,8 +204,9 @@ def chapter_order(chapters_df: DataFrame) -> DataFrame:
     return chapters_df.withColumn("chapter_ord", F.row_number().over(w).cast("int"))
 
 
-def chapter_tables(chapters_df: DataFrame, current: DataFrame) -> DataFrame:
+def chapter_tables(chapters_df: DataFrame, crawl: DataFrame) -> DataFrame:
     """Parsed tables of each chapter's current page, tagged with edition_id, chapter_href."""
+    current = current_pages(crawl, chapters_df.select(F.col("chapter_url").alias("url")))
     pages = (chapters_df.select("edition_id", "chapter_href", "chapter_url")
              .join(current.select(F.col("url").alias("chapter_url"), "fetch_id", "html"),
                    "chapter_url", "inner"))
@@ -225,42 +236,33 @@ class EditionBuild:
     wide_tables: DataFrame
 
 
-def site_pages(current: DataFrame) -> DataFrame:
-    """The current pages a build reads (url, fetch_id, edition_id, fetched_at,
-    html), written once to the shared folder.
+def dimensions(spec: LayoutSpec, editions: DataFrame, crawl: DataFrame
+               ) -> tuple[DataFrame, DataFrame]:
+    """Sections, and chapters with their order, of every edition of the layout.
 
-    Each stage of the walk joins links with these pages, and a build
-    fingerprints editions from them; reading them from a written copy keeps
-    the crawl table from being scanned and aggregated again for every stage,
-    every layout and the fingerprints.
+    Both are a few rows per edition that every later step joins, so they are written once
+    to the session's shared folder and read back.
     """
-    return materialize(current.select("url", "fetch_id", "edition_id", "fetched_at", "html"),
-                       "site-pages")
+    secs = materialize(sections(spec, editions, crawl), f"sections-{spec.layout}")
+    return secs, materialize(chapter_order(chapters(spec, secs, crawl)), f"chapters-{spec.layout}")
 
 
-def walk_editions(spec: LayoutSpec, editions: DataFrame, current: DataFrame,
-                  pages_written: bool = False) -> EditionBuild:
+def walk_editions(spec: LayoutSpec, editions: DataFrame, crawl: DataFrame) -> EditionBuild:
     """Sections, chapters and raw lines of every edition of the layout.
 
-    ``current`` holds the current pages; pass ``pages_written=True`` when it is
-    already the output of ``site_pages`` (shared by several walks).
-
-    The two dimensions (one row per section or chapter), the parsed chapter
-    tables and the raw lines are written once to the session's shared folder
-    and read back: each is used several times further on, so pages are never
-    parsed again for another use, and the lineage is cut, so a lost executor
-    costs a re-read, not a re-parse.
+    Only pages that the walk reaches are read from ``crawl``.  Lines are parsed when they are
+    used; a caller that uses them more than once writes them first (``written_lines``).
     """
-    if not pages_written:
-        current = site_pages(current)
-    secs = materialize(sections(spec, editions, current), f"sections-{spec.layout}")
-    chaps = materialize(chapter_order(chapters(spec, secs, current)), f"chapters-{spec.layout}")
-    tables = materialize(chapter_tables(chaps, current), f"tables-{spec.layout}")
-    lines, wide = lines_from_tables(spec, tables)
-    lines = materialize(lines, f"lines-{spec.layout}")
+    secs, chaps = dimensions(spec, editions, crawl)
+    lines, wide = lines_from_tables(spec, chapter_tables(chaps, crawl))
     return EditionBuild(spec, secs, chaps, lines, wide)
 
 
+def written_lines(build: EditionBuild) -> DataFrame:
+    """The raw lines, parsed once and written to the shared folder for several uses."""
+    return materialize(build.lines, f"lines-{build.spec.layout}")
+
+
 # Reference SQL of the dimension jobs over the tables ``crawl_pages`` and
 # ``editions``, built on the anchor extraction in plain SQL.
 def _trimmed(expr: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from schedkit.functions.text import trim_ws
 from schedkit.operators import links as lk
 from schedkit.session import materialize
-from schedkit.sources.pages import CURRENT_PAGES_SQL, good_fetch
+from schedkit.sources.pages import CURRENT_PAGES_SQL, current_fetches, current_pages, good_fetch
 from schedkit.sources.tables import INDEX_URL
 
 NAV_HREF = r"section-|chapter-"
@@ -27,10 +27,11 @@ def site_links(current: DataFrame) -> DataFrame:
             .where(F.col("target_url").isNotNull()))
 
 
-def link_follow(current: DataFrame) -> DataFrame:
+def link_follow(crawl: DataFrame) -> DataFrame:
     """Each distinct (from_url, target_url) whose target has a current page,
     with the target's current fetch_id."""
-    targets = current.select(F.col("url").alias("target_url"),
+    current = current_pages(crawl)
+    targets = current_fetches(crawl).select(F.col("url").alias("target_url"),
                              F.col("fetch_id").alias("target_fetch_id"))
     return site_links(current).distinct().join(targets, "target_url", "inner").select(
         "from_url", "target_url", "target_fetch_id")
@@ -77,7 +78,7 @@ def hub_edition_listing(crawl: DataFrame, editions: DataFrame, index_url: str =
     return listed.join(eds, "href", "left").select("fetch_id", "fetched_at", "href", "edition_id")
 
 
-def reachable_pages(editions: DataFrame, current: DataFrame, max_depth: int = 64) -> DataFrame:
+def reachable_pages(editions: DataFrame, crawl: DataFrame) -> DataFrame:
     """Pages reachable from each edition's base page through stored pages, with depth.
 
     Breadth-first: each round joins the newest frontier with the link edges
@@ -85,22 +86,23 @@ def reachable_pages(editions: DataFrame, current: DataFrame, max_depth: int = 64
     round's new URLs are written once to the session's shared folder, so each
     round reads written data instead of re-parsing pages, and the visited set
     is a union of those small written rounds, so the lineage stays short.
-    The loop ends when a round finds nothing new (or at ``max_depth``).
+    The loop ends when a round finds nothing new.
     """
-    links = lk.extract_links(current, keep=["url"])
-    targets = current.select(F.col("url").alias("to_url"))
+    links = lk.extract_links(current_pages(crawl), keep=["url"])
+    stored = materialize(current_fetches(crawl).select("url"), "stored-urls")
+    targets = stored.select(F.col("url").alias("to_url"))
     edges = (links.select(F.col("url").alias("from_url"),
                           lk.resolve_href("href", "url").alias("to_url"))
              .where(F.col("to_url").isNotNull()).distinct()
              .join(targets, "to_url", "inner"))
     edges = materialize(edges, "reach-edges")
     start = (editions.select("edition_id", "base_url")
-             .join(current.select(F.col("url").alias("base_url")), "base_url", "inner")
+             .join(stored.select(F.col("url").alias("base_url")), "base_url", "inner")
              .select("edition_id", F.col("base_url").alias("url"), F.lit(0).alias("depth")))
     visited = materialize(start, "reach-0")
     frontier = visited
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         step = (frontier.join(edges, frontier["url"] == edges["from_url"], "inner")
                 .select("edition_id", F.col("to_url").alias("url")).distinct())

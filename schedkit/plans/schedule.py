@@ -9,6 +9,8 @@ lines still spreads over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +27,15 @@ LEVEL_NAMES = {"heading": "heading_name", "sub5": "sub5_name", "sub6": "sub6_nam
 LEVEL_WIDTH = {"heading": 4, "sub5": 5, "sub6": 6}
 
 
-def with_codes(lines: DataFrame, blank_code: str = "pad") -> DataFrame:
-    """Add code_clean, code8 and goods_clean.
+def with_codes(lines: DataFrame, blank_code: str = "pad",
+               clean: Callable[[str], Column] = clean_code) -> DataFrame:
+    """Add code_clean, code8 and goods_clean; ``clean`` is the layout's rule for codes.
 
     A blank code (nothing left after cleaning) is padded to ``00000000`` by
     default, which reads as a heading, so a blank-code note line becomes the
     running heading name.  ``blank_code="null"`` treats it as no code instead.
     """
-    code = clean_code("reference_number")
+    code = clean("reference_number")
     if blank_code == "null":
         code = F.when(code != "", code)
     elif blank_code != "pad":
@@ -56,7 +59,8 @@ def _level_values(flags: dict[str, Column]) -> dict[str, Column]:
             for k, f in flags.items()}
 
 
-def hierarchy_names(lines: DataFrame, order: DataFrame, blank_code: str = "pad") -> DataFrame:
+def hierarchy_names(lines: DataFrame, order: DataFrame, blank_code: str = "pad",
+                    clean: Callable[[str], Column] = clean_code) -> DataFrame:
     """Carry the level names forward over every line of each edition in document order.
 
     ``lines``: raw lines with LINE_KEYS, reference_number, goods.
@@ -64,19 +68,19 @@ def hierarchy_names(lines: DataFrame, order: DataFrame, blank_code: str = "pad")
     Adds chapter_ord, code_clean, code8, goods_clean and the three names.
     """
     df = with_codes(lines.join(order.select("edition_id", "chapter_href", "chapter_ord"),
-                               ["edition_id", "chapter_href"], "inner"), blank_code)
+                               ["edition_id", "chapter_href"], "inner"), blank_code, clean)
     values = _level_values(level_flags("code8"))
     out = carry_forward(df, values, order=DOC_ORDER, partition=["edition_id"],
                         bucket="chapter_ord")
     return out.withColumns({n: F.col(f"{n}.v") for n in values})
 
 
-def hierarchy_names_reset(lines: DataFrame, order: DataFrame, blank_code: str = "pad"
-                          ) -> DataFrame:
+def hierarchy_names_reset(lines: DataFrame, order: DataFrame, blank_code: str = "pad",
+                          clean: Callable[[str], Column] = clean_code) -> DataFrame:
     """As ``hierarchy_names`` but each name is carried only among lines sharing its
     parent prefix (first 4, 5 or 6 characters of code8), within the edition."""
     df = with_codes(lines.join(order.select("edition_id", "chapter_href", "chapter_ord"),
-                               ["edition_id", "chapter_href"], "inner"), blank_code)
+                               ["edition_id", "chapter_href"], "inner"), blank_code, clean)
     flags = level_flags("code8")
     for level, name in LEVEL_NAMES.items():
         group = f"__grp_{level}"

@@ -1,10 +1,11 @@
 """The page versions the build jobs read.
 
-A URL is fetched many times; the current page is its latest good fetch.  It
-is computed with one aggregation rather than a window: partial aggregation
-keeps one candidate per URL per map task before the shuffle, so a URL that is
-fetched very often (the schedule index page is about a tenth of all rows)
-never lands in a single task as a hot group.
+A URL is fetched many times; the current page is its latest good fetch.  The winning
+fetch of every URL is found by an aggregation over narrow columns: partial
+aggregation keeps one candidate per URL per map task before the shuffle, so a URL
+that is fetched very often (the schedule index page is about a tenth of all rows)
+never lands in a single task as a hot group.  Only then are the bodies of the winners
+joined, so no other body is ever shuffled.
 """
 
 from __future__ import annotations
@@ -18,26 +19,38 @@ def good_fetch(df: DataFrame | None = None) -> Column:
     return (F.col("http_status") == 200) & F.col("html").isNotNull()
 
 
-def current_pages(crawl: DataFrame) -> DataFrame:
-    """Latest good fetch of every URL (ties to the larger fetch_id) with fetch counts.
+def current_fetches(crawl: DataFrame) -> DataFrame:
+    """Which fetch of every URL is current (ties to the larger fetch_id), without its body.
 
-    Columns: url, fetch_id, edition_id, fetched_at, html, n_good, n_failed.
+    Columns: url, fetch_id, edition_id, fetched_at, n_good, n_failed.
     URLs compare as exact strings; URLs without a good fetch give no row.
     """
     good = good_fetch()
-    pick = F.struct(F.col("fetched_at"), F.col("fetch_id"), F.col("edition_id"), F.col("html"))
     agg = (crawl.groupBy("url")
-           .agg(F.max(F.when(good, pick)).alias("cur"),
+           .agg(F.max(F.when(good, F.struct("fetched_at", "fetch_id", "edition_id"))).alias("cur"),
                 F.count(F.when(good, 1)).alias("n_good"),
                 F.count(F.when(~good, 1)).alias("n_failed")))
     return (agg.where(F.col("cur").isNotNull())
             .select("url", F.col("cur.fetch_id").alias("fetch_id"),
                     F.col("cur.edition_id").alias("edition_id"),
                     F.col("cur.fetched_at").alias("fetched_at"),
-                    F.col("cur.html").alias("html"),
                     F.col("n_good").cast("bigint"), F.col("n_failed").cast("bigint")))
 
 
+def current_pages(crawl: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """The current fetch of every URL with its body.
+
+    Columns: url, fetch_id, edition_id, fetched_at, html, n_good, n_failed.  With
+    ``urls`` (one column ``url``) all other pages are left out before anything is
+    aggregated or joined.
+    """
+    if urls is not None:
+        crawl = crawl.join(urls.select("url"), "url", "left_semi")
+    bodies = crawl.where(good_fetch()).select("fetch_id", "html")
+    return current_fetches(crawl).join(bodies, "fetch_id").select(
+        "url", "fetch_id", "edition_id", "fetched_at", "html", "n_good", "n_failed")
+
+
 def pages_scan(crawl: DataFrame) -> DataFrame:
     """Every fetch with the size of its body in characters (NULL when there is none)."""
     return crawl.select("fetch_id", "url", "http_status",

@@ -1,4 +1,4 @@
-"""HTML tables: tokenising, span layout (HTML model and legacy rule), shape check, header.
+"""HTML tables: tokenising, span layout, shape check, header.
 
 The span examples give each cell as (text, colspan, rowspan) and the grid
 expected from it.
@@ -15,38 +15,33 @@ def c(text, colspan=1, rowspan=1):
     return (text, colspan, rowspan)
 
 
-# name -> (rows, HTML-model grid, legacy-rule grid, needs_fill)
+# name -> (rows, grid, needs_fill)
 SPAN_CASES = {
-    "s2": ([[c("A"), c("B"), c("C")], [c("1"), c("2"), c("3")], [c("4", 2), c("5")],
-            [c("6"), c("7", 2)]],
-           [["A", "B", "C"], ["1", "2", "3"], ["4", "4", "5"], ["6", "7", "7"]], None, False),
-    "s3": ([[c("A"), c("B"), c("C")], [c("1", 2), c("2")], [c("3", 2)], [c("4")]],
-           [["A", "B", "C"], ["1", "1", "2"], ["3", "3", None], ["4", None, None]], None, True),
-    "rowspan2": ([[c("a", 1, 2), c("b")], [c("c")]], [["a", "b"], ["a", "c"]], None, False),
-    "overflow": ([[c("a"), c("b")], [c("c", 1, 5), c("d")]], [["a", "b"], ["c", "d"]], None,
-                 False),
+    "plain": ([[c("code"), c("goods"), c("unit"), c("rate")], [c("0101", 2), c("No"), c("5%")],
+               [c("0102"), c("horses"), c("free", 2)]],
+              [["code", "goods", "unit", "rate"], ["0101", "0101", "No", "5%"],
+               ["0102", "horses", "free", "free"]], False),
+    "ragged": ([[c("code"), c("goods"), c("unit")], [c("note", 2)], [c("0103")]],
+               [["code", "goods", "unit"], ["note", "note", None], ["0103", None, None]], True),
+    "rowspan2": ([[c("a", 1, 2), c("b")], [c("c")]], [["a", "b"], ["a", "c"]], False),
+    "overflow": ([[c("a"), c("b")], [c("c", 1, 5), c("d")]], [["a", "b"], ["c", "d"]], False),
     "both": ([[c("a", 2, 2), c("b")], [c("c")], [c("d"), c("e"), c("f")]],
-             [["a", "a", "b"], ["a", "a", "c"], ["d", "e", "f"]], None, True),
-    "quirk": ([[c("a", 2), c("b", 1, 2)], [c("c"), c("d")]],
-              [["a", "a", "b"], ["c", "d", "b"]], [["a", "a", "b"], ["c", "a", "d"]], True),
+             [["a", "a", "b"], ["a", "a", "c"], ["d", "e", "f"]], True),
+    "right of a colspan": ([[c("a", 2), c("b", 1, 2)], [c("c"), c("d")]],
+                           [["a", "a", "b"], ["c", "d", "b"]], True),
     "nested": ([[c("a", 1, 3), c("b"), c("z")], [c("c", 1, 2), c("y")], [c("x")]],
-               [["a", "b", "z"], ["a", "c", "y"], ["a", "c", "x"]],
-               [["a", "b", "z"], ["a", "c", "y"], ["a", "a", "x"]], False),
+               [["a", "b", "z"], ["a", "c", "y"], ["a", "c", "x"]], False),
+    "wide": ([[c("a", 1500), c("b")], [c("d")]],
+             [["a"] * 1500 + ["b"], ["d"] + [None] * 1500], True),
 }
 
 
 @pytest.mark.parametrize("name", sorted(SPAN_CASES))
 def test_occupancy_grid(name):
-    rows, grid, _, _ = SPAN_CASES[name]
+    rows, grid, _ = SPAN_CASES[name]
     assert grid_expand.occupancy_grid(rows) == grid
 
 
-@pytest.mark.parametrize("name", sorted(SPAN_CASES))
-def test_legacy_grid(name):
-    rows, grid, legacy, _ = SPAN_CASES[name]
-    assert grid_expand.legacy_grid(rows) == (legacy or grid)
-
-
 def _cell_html(text, colspan, rowspan, tag="td"):
     attrs = (f' colspan="{colspan}"' if colspan != 1 else "") + (
         f' rowspan="{rowspan}"' if rowspan != 1 else "")
@@ -69,11 +64,9 @@ def span_pages(spark):
 def test_span_layout_in_spark(spark, span_pages):
     names, tables = span_pages
     grids = {r["table_ord"]: r["grid"] for r in tb.table_grid(tables).collect()}
-    legacy = {r["table_ord"]: r["grid"] for r in tb.legacy_table_grid(tables).collect()}
     for i, name in enumerate(names, start=1):
-        _, grid, legacy_want, _ = SPAN_CASES[name]
+        _, grid, _ = SPAN_CASES[name]
         assert [list(r) for r in grids[i]] == grid, name
-        assert [list(r) for r in legacy[i]] == (legacy_want or grid), name
 
 
 def test_colspan_path_equals_layout_step_without_rowspans(spark, span_pages):
@@ -88,12 +81,12 @@ def test_shape_check(spark, span_pages):
     names, tables = span_pages
     checks = {r["table_ord"]: r for r in tb.table_check(tables).collect()}
     for i, name in enumerate(names, start=1):
-        assert checks[i]["needs_fill"] == SPAN_CASES[name][3], name
-    s3 = checks[names.index("s3") + 1]
-    assert (s3["n_rows"], s3["n_widths"], s3["max_width"]) == (4, 3, 3)
-    assert (s3["rowspan_total"], s3["colspan_total"]) == (7, 9)
+        assert checks[i]["needs_fill"] == SPAN_CASES[name][2], name
+    ragged = checks[names.index("ragged") + 1]
+    assert (ragged["n_rows"], ragged["n_widths"], ragged["max_width"]) == (3, 3, 3)
+    assert (ragged["rowspan_total"], ragged["colspan_total"]) == (5, 6)
     kept, quarantined = tb.split_by_check(tables, fill=False)
-    flagged = {i for i, n in enumerate(names, start=1) if SPAN_CASES[n][3]}
+    flagged = {i for i, n in enumerate(names, start=1) if SPAN_CASES[n][2]}
     assert {r["table_ord"] for r in quarantined.collect()} == flagged
     assert {r["table_ord"] for r in kept.collect()} == set(range(1, len(names) + 1)) - flagged
 
@@ -150,6 +143,13 @@ def test_bad_span_attributes_count_as_one(odd_tables):
         ("01 02", 1, 1), ("a", 1, 1), ("b", 1, 1)]
 
 
+def test_spans_too_large_for_an_integer_and_closed_start_tags():
+    cells = html_parse.parse_tables(
+        '<table><tr><td colspan="9999999999">a</td><td/>text<td rowspan="0012">b</td></tr></table>')[0][0]
+    assert [c[1:] for c in cells] == [["a", 1, 1], ["text", 1, 1], ["b", 1, 12]]
+    assert html_parse.parse_links('<a href="/x"/>text</a>') == [["/x", "text", False]]
+
+
 def test_grid_header_and_names(odd_tables):
     grids = tb.table_grid(odd_tables)
     rows = tb.grid_rows(grids).where("table_ord = 1").orderBy("row_ord").collect()
@@ -268,15 +268,15 @@ def test_html_tables_in_one_call(spark, span_pages):
     html = "".join(_table_html(SPAN_CASES[n][0]) for n in names)
     pages = spark.createDataFrame([(1, html)], "fetch_id long, html string")
     rows, quarantined = tb.html_tables(pages, fill=False)
-    flagged = {i for i, n in enumerate(names, start=1) if SPAN_CASES[n][3]}
+    flagged = {i for i, n in enumerate(names, start=1) if SPAN_CASES[n][2]}
     assert {r["table_ord"] for r in quarantined.collect()} == flagged
     got = {}
     for r in rows.collect():
         got.setdefault(r["table_ord"], []).append((r["row_ord"], list(r["names"]), list(r["cells"])))
     assert set(got) == set(range(1, len(names) + 1)) - flagged
-    s2 = sorted(got[names.index("s2") + 1])
-    assert s2[0] == (1, ["X1", "X2", "X3"], ["A", "B", "C"])
-    assert [cells for _, _, cells in s2][1:] == SPAN_CASES["s2"][1][1:]
+    plain = sorted(got[names.index("plain") + 1])
+    assert plain[0] == (1, ["X1", "X2", "X3", "X4"], ["code", "goods", "unit", "rate"])
+    assert [cells for _, _, cells in plain][1:] == SPAN_CASES["plain"][1][1:]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])

@@ -261,9 +261,9 @@ def test_current_pages_and_links(spark, site):
 def test_finished_schedule_can_keep_goods(spark, site):
     from schedkit.plans import build as pb
     from schedkit.plans import editions as pe
-    from schedkit.sources import current_pages, read_crawl_pages, read_editions
+    from schedkit.sources import read_crawl_pages, read_editions
     built = pb.layout_schedule(pe.ROMAN, read_editions(spark, site),
-                               current_pages(read_crawl_pages(spark, site)), keep_goods=True)
+                               read_crawl_pages(spark, site), keep_goods=True)
     assert built.columns[-1] == "goods"
     goods = {r["reference_number"]: r["goods"] for r in built.collect()}
     assert goods[1012110] == "Mares" and goods[1021010] == "Cattle for breeding"

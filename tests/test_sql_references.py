@@ -36,7 +36,6 @@ CASES = {
     "csv_roundtrip": (jobs.csv_roundtrip, jobs.EXTRA_CODES_AS_TEXT_SQL),
     "dataset_roundtrip": (jobs.dataset_roundtrip, jobs.EDITIONS_SQL),
     "carry_forward_events": (jobs.carry_forward_events, jobs.SIGNUP_CARRY_SQL),
-    "carry_forward_events_global": (jobs.carry_forward_events_global, jobs.SIGNUP_CARRY_SQL),
     "links_extract": (jobs.links_extract, lk.PAGE_LINKS_SQL),
     "which_link": (jobs.which_link, lk.WHICH_LINK_SQL),
     "url_resolve": (jobs.url_resolve, lk.URL_RESOLVE_SQL),
