@@ -7,6 +7,8 @@ count the result.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,17 @@ from schedkit.plans import crawl as pc
 from schedkit.plans import editions as pe
 from schedkit.plans import extra_codes as px
 from schedkit.plans import graph as pg
+from schedkit.plans import named as pn
 from schedkit.plans import schedule as ps
-from schedkit.session import run_dir
+from schedkit.session import materialize, run_dir
 from schedkit.sources import (
     current_pages as _current, pages_scan as _scan, read_crawl_pages, read_csv_text,
     read_editions, read_extra_codes, read_table, write_csv_text,
 )
 from schedkit.streaming import current_pages as sc
 
+log = logging.getLogger(__name__)
+
 LINE_KEYS = ps.LINE_KEYS
 
 # Reference results in plain SQL over the tables registered under their names.
@@ -294,6 +299,19 @@ def drop_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop(positional_names(spark, tables_dir), r"^x_\d+")
 
 
+def html_tables(spark: SparkSession, tables_dir: str, dec: str = ",") -> DataFrame:
+    """Every data cell of every table of all current pages, archived ones included, with its
+    column's name and type; ``dec`` is the decimal mark.  Tables in which two columns have the same name are
+    reported as a warning."""
+    crawl = read_crawl_pages(spark, tables_dir).unionByName(read_table(spark, tables_dir, "archive_pages"))
+    grids = materialize(tb.table_grid(tb.parse_tables(_current(crawl), keep=["fetch_id"])), "table-grids")
+    repeated = tb.table_header(grids).where("duplicate_names").select("fetch_id", "table_ord")
+    if examples := repeated.limit(5).collect():
+        log.warning("%d tables have two columns of the same name, among them (fetch_id, table_ord) %s",
+                    repeated.count(), [tuple(r) for r in examples])
+    return tb.typed_cells(grids, dec)
+
+
 def infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred type of each data column of each chapter table."""
     return tb.infer_types(tb.table_grid(_chapter_tables(spark, tables_dir)))
@@ -529,6 +547,15 @@ def append_extra_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_extra_codes(spark, tables_dir))
 
 
+def named_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the schedule of every edition, archived ones included, as the table
+    ``schedule_<year>_<edition_id>``, and read all of them back by name."""
+    editions = read_editions(spark, tables_dir).unionByName(
+        read_table(spark, tables_dir, "archive_editions").drop("series_id"))
+    crawl = read_crawl_pages(spark, tables_dir).unionByName(read_table(spark, tables_dir, "archive_pages"))
+    return pn.read_named(spark, pn.publish(spark, editions, crawl, read_extra_codes(spark, tables_dir)))
+
+
 def _store(spark: SparkSession, store_root: str | None) -> pb.ScheduleStore:
     return pb.ScheduleStore(store_root or run_dir(spark, "schedule-store"))
 
@@ -554,9 +581,16 @@ def refresh_changed_editions(spark: SparkSession, tables_dir: str, store_root: s
                                        pb.ScheduleStore(store_root))
 
 
-def edition_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Codes added, removed and changed between consecutive editions."""
-    return pb.edition_diff(append_extra_codes(spark, tables_dir), read_editions(spark, tables_dir))
+def _schedules(spark: SparkSession, tables_dir: str, store_root: str | None) -> DataFrame:
+    """The stored schedules at ``store_root``; without one, all editions are built and stored first."""
+    if store_root is None:
+        return build_all_editions(spark, tables_dir)
+    return pb.read_store(spark, pb.ScheduleStore(store_root))
+
+
+def edition_diff(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Codes added, removed and changed between consecutive editions of the stored schedules."""
+    return pb.edition_diff(_schedules(spark, tables_dir, store_root), read_editions(spark, tables_dir))
 
 
 def rate_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -565,16 +599,16 @@ def rate_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   read_crawl_pages(spark, tables_dir))
 
 
-def schedule_code_search(spark: SparkSession, tables_dir: str,
-                         codes: DataFrame | None = None) -> DataFrame:
-    """Commodity path, unit and rate of reference numbers in every built edition.
+def schedule_code_search(spark: SparkSession, tables_dir: str, codes: DataFrame | None = None,
+                         store_root: str | None = None) -> DataFrame:
+    """Commodity path, unit and rate of reference numbers in every stored edition.
 
     Without ``codes`` the reference numbers of the extra-code files are looked
     up, in whatever notation they were written.
     """
     if codes is None:
         codes = read_extra_codes(spark, tables_dir).select("reference_number")
-    return pb.code_lookup(append_extra_codes(spark, tables_dir), codes)
+    return pb.code_lookup(_schedules(spark, tables_dir, store_root), codes)
 
 
 # ---- writing and reading back -------------------------------------------------------------
@@ -650,6 +684,5 @@ def crawl_ingest_stream(spark: SparkSession, tables_dir: str, root: str | None =
                                   file_glob="crawl_pages.parquet")
     else:
         fetches = sc.fetch_stream(spark, source, schema, max_files_per_trigger)
-    for q in sc.start_ingest(fetches, paths):
-        q.awaitTermination()
+    sc.start_ingest(fetches, paths).awaitTermination()
     return sc.read_current(spark, paths)

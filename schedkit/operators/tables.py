@@ -291,6 +291,41 @@ def infer_types(grids: DataFrame, dec: str = ".", header: bool | None = None) ->
                       F.col("item.inferred").alias("inferred"))
 
 
+def typed_cells(grids: DataFrame, dec: str = ".", missing: str = "NA", header: bool | None = None
+                ) -> DataFrame:
+    """One row per data cell: the other columns, row_ord, col_ord (from 1), name, type, int_value,
+    double_value, string_value.
+
+    A column of a table is 'int' when each of its values is an optional sign and digits within 32 bits,
+    'double' when each is digits with at most one ``dec``, else 'string'.  Empty and ``missing`` cells don't
+    count; the latter, like NULL ones, have no value, and empty cells only have one in text columns.
+    """
+    number = rf"\A[+-]?(?=.*[0-9])[0-9]*({re.escape(dec)})?[0-9]*\z"
+    named = grids.withColumn("names", header_names(header))
+    tables = data_grid(named, header)
+
+    def column_type(i: Column) -> Column:
+        values = F.filter(F.transform("grid", lambda r: F.try_element_at(r, i)),
+                          lambda v: v.isNotNull() & ~v.isin("", missing))
+        return (F.when(F.size(values) == 0, "string")
+                .when(F.forall(values, lambda v: v.rlike(INT_RE) & v.try_cast("int").isNotNull()), "int")
+                .when(F.forall(values, lambda v: v.rlike(number)), "double").otherwise("string"))
+
+    width = F.coalesce(F.array_max(F.transform("grid", lambda r: F.size(r))), F.lit(0))
+    types = F.when(width > 0, F.transform(F.sequence(F.lit(1), F.greatest(width, F.lit(1))), column_type))
+    keep = _others(tables, "grid", "first_row_ord", "names")
+    rows = _explode_rows(tables.withColumn("types", types), [*keep, "first_row_ord", "names", "types"], F.col("grid"))
+    cells = rows.select(*keep, (F.col("pos") + F.col("first_row_ord")).cast("int").alias("row_ord"), "names",
+                        "types", F.posexplode("item").alias("at", "cell"))
+    text = F.when(F.col("cell") != missing, F.col("cell"))
+    kind = F.get("types", F.col("at"))
+    return cells.select(
+        *keep, "row_ord", (F.col("at") + 1).cast("int").alias("col_ord"), F.get("names", F.col("at")).alias("name"),
+        kind.alias("type"), F.when(kind == "int", text.try_cast("int")).alias("int_value"),
+        F.when(kind == "double", F.replace(text, F.lit(dec), F.lit(".")).try_cast("double")).alias("double_value"),
+        F.when(kind == "string", text).alias("string_value"))
+
+
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Union tables of different widths by column name; missing columns are NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

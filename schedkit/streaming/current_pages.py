@@ -1,27 +1,22 @@
 """Keep the current-page table up to date from a stream of page fetches.
 
-The stream is aggregated by URL with Spark's state store: per URL the latest
-good fetch (compared as ``struct(fetched_at, fetch_id, ...)``, so a late row
-with an older ``fetched_at`` never wins) and the counts of good and failed
-fetches.  The checkpoint folder holds source offsets and state, so a query
-that is stopped and started again resumes after the last committed batch and
-counts every input row exactly once.
-
-Each micro-batch emits the URLs whose state changed, with their full values
-(update mode).  They are appended to the table under ``batch_id=<n>``; no
-file is ever rewritten or deleted.  A batch replayed after a failure
-recomputes the same rows from the same offsets and state, so at worst it
-appends identical copies: readers take, per URL, the row of the highest batch
-(``read_current``), which is the same whichever copy is read.  ``compact``
-writes the table as one snapshot to a new folder.  Failed fetches of each
-batch are appended to a quarantine dataset the same way and read back once
-per fetch.
+The table holds one narrow row per URL: which fetch is current, and how many good and
+failed fetches there were.  Each micro-batch merges its own fetches with the table as the batch
+before left it and writes the result as the next version; page bodies are written once, with the
+batch that brought them.  No body is ever part of a merge or of the stream's state.
+
+The checkpoint folder holds the source offsets.  A batch that is run again after a failure starts from the same
+version and fetches as before, so every input row is counted exactly once, and a late row with an older
+``fetched_at`` never replaces a newer version.  No file is rewritten or deleted; versions that no reader needs
+any more can be expired like any other files.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +28,7 @@ CURRENT_COLUMNS = ["url", "fetch_id", "edition_id", "fetched_at", "html", "n_goo
 
 @dataclass(frozen=True)
 class IngestPaths:
-    """Folders of one ingest: table, quarantine and stream checkpoint."""
+    """Folders of one ingest: table versions, page bodies, failed fetches and stream checkpoint."""
 
     root: str
 
@@ -41,6 +36,10 @@ class IngestPaths:
     def table(self) -> str:
         return f"{self.root.rstrip('/')}/current_pages"
 
+    @property
+    def bodies(self) -> str:
+        return f"{self.root.rstrip('/')}/bodies"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root.rstrip('/')}/failed_fetches"
@@ -62,67 +61,64 @@ def fetch_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def current_state(fetches: DataFrame) -> DataFrame:
-    """Streaming aggregation: one row per URL with its current page and counts."""
-    good = good_fetch()
-    pick = F.struct("fetched_at", "fetch_id", "edition_id", "html")
-    return (fetches.groupBy("url")
-            .agg(F.max(F.when(good, pick)).alias("cur"),
-                 F.count(F.when(good, 1)).cast("bigint").alias("n_good"),
-                 F.count(F.when(~good, 1)).cast("bigint").alias("n_failed")))
-
-
-def _upsert_batch(paths: IngestPaths):
-    def write(updated: DataFrame, batch_id: int) -> None:
-        rows = updated.select(
-            "url", F.col("cur.fetch_id").alias("fetch_id"),
-            F.col("cur.edition_id").alias("edition_id"),
-            F.col("cur.fetched_at").alias("fetched_at"), F.col("cur.html").alias("html"),
-            "n_good", "n_failed", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        rows.write.mode("append").partitionBy("batch_id").parquet(paths.table)
-    return write
-
-
-def _quarantine_batch(paths: IngestPaths):
+def read_table_version(spark: SparkSession, paths: IngestPaths, before: int | None = None
+                       ) -> DataFrame | None:
+    """The newest version of the narrow table (the newest of batches earlier than ``before``):
+    url, cur (fetched_at, fetch_id, edition_id, written), n_good, n_failed."""
+    try:
+        versions = spark.read.parquet(paths.table)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    newest = versions.agg(F.max(F.struct("batch", "written_at"))).first()[0]
+    if newest is None:
+        return None
+    return (versions.where((F.col("batch") == newest.batch) & (F.col("written_at") == newest.written_at))
+            .drop("batch", "written_at"))
+
+
+def _merge_batch(paths: IngestPaths):
     def write(batch: DataFrame, batch_id: int) -> None:
-        failed = (batch.where(~good_fetch())
-                  .select("fetch_id", "url", "edition_id", "fetched_at", "stored_at",
-                          "http_status", F.lit(batch_id).cast("bigint").alias("batch_id")))
-        failed.write.mode("append").partitionBy("batch_id").parquet(paths.quarantine)
+        version = f"batch={batch_id}/written_at={time.time_ns()}"
+        good = good_fetch()
+        batch.persist()
+        fresh = batch.groupBy("url").agg(
+            F.max(F.when(good, F.struct("fetched_at", "fetch_id", "edition_id", F.lit(version).alias("written"))))
+            .alias("cur"),
+            F.count(F.when(good, 1)).alias("n_good"), F.count(F.when(~good, 1)).alias("n_failed"))
+        (batch.where(good).join(fresh.select(F.col("cur.fetch_id").alias("fetch_id")), "fetch_id", "left_semi")
+         .select("fetch_id", "html", F.lit(version).alias("written"))
+         .write.mode("errorifexists").parquet(f"{paths.bodies}/{version}"))
+        (batch.where(~good)
+         .select("fetch_id", "url", "edition_id", "fetched_at", "stored_at", "http_status")
+         .write.mode("errorifexists").parquet(f"{paths.quarantine}/{version}"))
+        earlier = read_table_version(batch.sparkSession, paths, batch_id)
+        merged = fresh if earlier is None else fresh.unionByName(earlier).groupBy("url").agg(
+            F.max("cur").alias("cur"), F.sum("n_good").alias("n_good"), F.sum("n_failed").alias("n_failed"))
+        merged.write.mode("errorifexists").parquet(f"{paths.table}/{version}")
+        batch.unpersist()
     return write
 
 
 def start_ingest(fetches: DataFrame, paths: IngestPaths, available_now: bool = True,
-                 processing_time: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the upsert query and the quarantine query on one fetch stream."""
-    def trigger(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(
-            processingTime=processing_time or "1 minute")
-
-    upsert = trigger(current_state(fetches).writeStream.outputMode("update")
-                     .option("checkpointLocation", f"{paths.checkpoint}/current")
-                     .foreachBatch(_upsert_batch(paths))).start()
-    quarantine = trigger(fetches.writeStream
-                         .option("checkpointLocation", f"{paths.checkpoint}/quarantine")
-                         .foreachBatch(_quarantine_batch(paths))).start()
-    return upsert, quarantine
+                 processing_time: str | None = None) -> StreamingQuery:
+    """Start the query that merges each micro-batch of the fetch stream into the table."""
+    writer = fetches.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(_merge_batch(paths))
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=processing_time or "1 minute").start()
 
 
 def read_current(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The current-page table: per URL the row of its latest batch, good fetches only."""
-    rows = spark.read.parquet(paths.table)
-    latest = rows.groupBy("url").agg(
-        F.max(F.struct("batch_id", *[c for c in CURRENT_COLUMNS if c != "url"])).alias("r"))
-    out = latest.select("url", *[F.col(f"r.{c}").alias(c) for c in CURRENT_COLUMNS[1:]])
-    return out.where(F.col("fetch_id").isNotNull())
+    """The current page of every URL with a good fetch, with its body."""
+    pages = read_table_version(spark, paths).where(F.col("cur").isNotNull()).select("url", "cur.*", "n_good", "n_failed")
+    bodies = spark.read.parquet(paths.bodies).select("fetch_id", "written", "html")
+    return pages.join(bodies, ["fetch_id", "written"]).select(*CURRENT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Failed fetches, one row per fetch (copies from a replayed batch collapse)."""
-    return spark.read.parquet(paths.quarantine).dropDuplicates(["fetch_id", "batch_id"])
-
-
-def compact(spark: SparkSession, paths: IngestPaths, target: str) -> None:
-    """Write the latest row of every URL as one snapshot dataset at ``target``, a
-    folder that must not exist yet."""
-    read_current(spark, paths).write.mode("errorifexists").parquet(target)
+    """Failed fetches, one row per fetch (those of a batch that ran twice are read once)."""
+    return spark.read.parquet(paths.quarantine).dropDuplicates(["fetch_id", "batch"])

@@ -42,6 +42,11 @@ def test_stream_resumes_without_double_counting(spark, data_root, store):
                                      max_files_per_trigger=2)
     assert _rows(again) == _rows(jobs.current_pages(spark, tables))
 
+    # One narrow row per URL, also after the restart.
+    stored = sc.read_table_version(spark, sc.IngestPaths(root))
+    assert stored.count() == stored.select("url").distinct().count()
+    assert "html" not in str(stored.schema)
+
     full = jobs.current_pages(spark, tables).select("url", "html")
     joined = again.select("url", F.col("html").alias("streamed")).join(full, "url")
     assert joined.where(~F.col("streamed").eqNullSafe(F.col("html"))).count() == 0
