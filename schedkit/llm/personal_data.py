@@ -38,17 +38,22 @@ _HINT = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){1
 # Proposed spans: anything around an @ or a written-out one, and digits in loosely joined groups.
 _LOOSE = {
     "address": r"(?:\G|(?<![^\s<>,;|]))[^\s<>,;|@]++(?:@|\x20?[\[(]at[\])]\x20?)[^\s<>,;|@]++",
-    "number": r"\+?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
+    "number": r"\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
 }
 _LOOSE_HINT = {"address": r"@|[\[(]at[\])]", "number": r"[0-9](?:[\x20()./-]{0,2}[0-9]){6}"}
 
+def _local(span: Column) -> Column:
+    """A proposed span without a leading plus sign and country code."""
+    return F.regexp_replace(span["value"], r"^\+[0-9]{1,3}[\x20.-]*", "")
+
+
 def _count(characters: str):
-    return lambda s: F.length(F.regexp_replace(s["value"], f"[^{characters}]", ""))
+    return lambda s: F.length(F.regexp_replace(_local(s), f"[^{characters}]", ""))
 
 
 # What the trees see of a span: its format, and the characters before and after it.
 FEATURES = {
-    "length": lambda s: F.length(s["value"]),
+    "length": lambda s: F.length(_local(s)),
     "digits": _count("0-9"),
     "dots": _count("."),
     "dashes": _count("/-"),
@@ -57,7 +62,7 @@ FEATURES = {
     "letters": _count("A-Za-z"),
     "dots_after_at": lambda s: F.length(F.regexp_replace(
         F.regexp_extract(s["value"], "@(.*)$", 1), "[^.]", "")),
-    "longest_group": lambda s: F.array_max(F.transform(F.split(s["value"], "[^0-9]"), F.length)),
+    "longest_group": lambda s: F.array_max(F.transform(F.split(_local(s), "[^0-9]"), F.length)),
     "glued": lambda s: (s["before"].rlike("[A-Za-z0-9_]$").cast("int")
                         + s["after"].rlike("^[A-Za-z0-9_]").cast("int")),
     "quoted": lambda s: s["before"].rlike("[\"'=/]$"),
@@ -243,7 +248,7 @@ def _in_order(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; of spans that overlap, the
-    first is named and the rest goes with it."""
+    first (the longest of those that start together) is named and the rest goes with it."""
     def replaced(sorted_spans: Column) -> Column:
         reach = _running(F.transform(sorted_spans, lambda s: s["end"]), F.greatest)
         return _let(F.concat(F.array(F.lit(0)), reach), lambda ends: F.concat(
@@ -254,7 +259,7 @@ def redact(text: Column, spans: Column) -> Column:
             F.substr(text, F.element_at(ends, -1) + 1, F.length(text))))
 
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+        s["start"].alias("start"), (-s["end"]).alias("longest_first"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return F.when(F.size(spans) > 0, _let(by_start, replaced)).otherwise(text)
 
 
