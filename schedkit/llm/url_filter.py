@@ -78,21 +78,13 @@ def registered_domain(host: Column) -> Column:
 
 
 def _strength(groups: DataFrame) -> float:
-    """How many labels the prior of a level is worth, from how much more the shares
-    of its groups (labelled, bad) differ than chance explains."""
-    rate = F.col("bad") / F.col("labelled")
-    total = groups.filter("labelled > 0").agg(
-        F.count("*").alias("groups"), F.sum("labelled").alias("n"), F.sum("bad").alias("bad"),
-        F.sum(F.col("labelled").cast("double") ** 2).alias("squares"),
-        F.sum(F.col("bad") * rate).alias("between"), F.sum(F.col("bad") * (1 - rate)).alias("within")).first()
-    if total.groups < 2 or total.n <= total.groups:
-        return 1.0
-    between = (total.between - total.bad ** 2 / total.n) / (total.groups - 1)
-    within = total.within / (total.n - total.groups)
-    size = (total.n - total.squares / total.n) / (total.groups - 1)
-    spread = between + (size - 1) * within
-    alike = (between - within) / spread if spread > 0 else 0.0
-    alike = min(max(alike, 1e-4), 0.99)
+    """How many labels the prior is worth, from how much more the shares of the groups
+    (labelled, bad, prior) stray from their priors than chance explains."""
+    chance = F.col("prior") * (1 - F.col("prior"))
+    strayed = F.col("labelled") * (F.col("bad") / F.col("labelled") - F.col("prior")) ** 2
+    excess, most = groups.filter("labelled > 0").agg(
+        F.sum(strayed - chance), F.sum(chance * (F.col("labelled") - 1))).first()
+    alike = min(max(excess / most, 1e-4), 0.99) if most else 0.5
     return (1 - alike) / alike
 
 
@@ -112,21 +104,20 @@ def host_reputation(pages: DataFrame, certainty: float = 1.645) -> DataFrame:
     suffixes = materialize(domains.groupBy("suffix").agg(*counts), "suffixes")
     labelled, bad = suffixes.agg(F.coalesce(F.sum("labelled"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
 
-    def shrunk(groups: DataFrame, prior: Column) -> tuple[Column, Column]:
+    def shrunk(groups: DataFrame, name: str) -> DataFrame:
+        """Groups with the share that their labels and prior give together, and its weight."""
+        groups = materialize(groups, name)
         weight = F.lit(_strength(groups))
         size = F.col("labelled") + weight
-        return (F.col("bad") + weight * prior) / size, size
-
-    share, _ = shrunk(suffixes, F.lit((bad + 1) / (labelled + 2)))
-    of_suffix = materialize(suffixes.select("suffix", share.alias("suffix_share")), "suffix-shares")
-    share, _ = shrunk(domains, F.col("suffix_share"))
-    of_domain = materialize(domains.join(of_suffix, "suffix").select("domain", share.alias("domain_share")),
-                            "domain-shares")
-    share, size = shrunk(hosts, F.col("domain_share"))
-    return (hosts.join(of_domain, "domain")
-            .select("host", share.alias("bad_share"), size.alias("size"))
-            .select("host", "bad_share", F.greatest(F.lit(0.0), F.col("bad_share") - certainty * F.sqrt(
-                F.col("bad_share") * (1 - F.col("bad_share")) / (F.col("size") + 1))).alias("surely_bad")))
+        return groups.withColumns({"share": (F.col("bad") + weight * F.col("prior")) / size, "size": size})
+
+    of_suffix = shrunk(suffixes.withColumn("prior", F.lit((bad + 1) / (labelled + 2))), "suffix-priors")
+    of_domain = shrunk(domains.join(of_suffix.select("suffix", F.col("share").alias("prior")), "suffix"),
+                       "domain-priors")
+    of_host = shrunk(hosts.join(of_domain.select("domain", F.col("share").alias("prior")), "domain"), "host-priors")
+    share = F.col("share")
+    lower = share - certainty * F.sqrt(share * (1 - share) / (F.col("size") + 1))
+    return of_host.select("host", share.alias("bad_share"), F.greatest(F.lit(0.0), lower).alias("surely_bad"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], most_bad: float = 0.5) -> DataFrame:
