@@ -98,8 +98,9 @@ def score_documents(docs: DataFrame, targets: DataFrame, tokenizer_path: str, vo
     have one size (``vocabulary + buckets`` numbers each) however large the corpus is; they are sent to all tasks.
     """
     known = targets.select(F.col("doc_id").cast("long")).filter("doc_id IS NOT NULL").distinct()
+    # Targets grow with the documents, so both sides are sorted, also while one is still small.
     marked = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-              .join(known.withColumn("target", F.lit(True)), "doc_id", "left")
+              .join(known.withColumn("target", F.lit(True)).hint("merge"), "doc_id", "left")
               .select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target")))
     rows = materialize(_token_rows(marked, tokenizer_path, end_id), "token-rows")
     counts = (rows.select("target", "ids")
@@ -111,7 +112,7 @@ def score_documents(docs: DataFrame, targets: DataFrame, tokenizer_path: str, vo
         [Model(t[:vocabulary].astype(np.float32), t[vocabulary:].astype(np.float32)) for t in totals])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "ids", 4_000_000):
+        for batch in by_size(batches, "ids"):
             token, before, starts = _flat(batch.column("ids"), end_id)
             bucket = pair_buckets(before, token, buckets)
             sizes = np.diff(np.append(starts, len(token)))
