@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 
 def by_size(batches: Iterator[pa.RecordBatch], column: str = "text",
-            most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+            most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts take about ``most_bytes`` at most, so that
     what a step computes for a batch stays small; a longer text comes alone."""
     for batch in batches:

@@ -77,7 +77,7 @@ def _word_encoder(definition: str):
 class TextTokenizer:
     """Tokenizes Arrow arrays of texts; keeps up to ``max_words`` distinct words."""
 
-    def __init__(self, definition: str, max_words: int = 800_000):
+    def __init__(self, definition: str, max_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
 
