@@ -1,10 +1,9 @@
 """Crawl health: daily outcomes, late rows, page revisions, size and URL statistics.
 
-Per-URL ordered scans (revisions, later fetches) are bucketed by calendar
-month of ``fetched_at``: the index page alone is about a tenth of all fetches,
-so a window partitioned by URL alone would put that share into one task.
-Within a month the window is exact; across months a one-row-per-month summary
-carries the state.
+Per-URL ordered scans (revisions, later fetches) are bucketed by the day of
+``fetched_at``: the index page alone is about a tenth of all fetches, so a
+window partitioned by URL alone would put that share into one task.  Within a
+day the window is exact; across days a one-row-per-day summary carries the state.
 """
 
 from __future__ import annotations
@@ -46,20 +45,20 @@ def late_arrivals(crawl: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
 
     superseded = another fetch of the same URL has a later fetched_at and an
     earlier stored_at.  Computed as a suffix minimum of stored_at over later
-    fetch times, bucketed by month so a hot URL is split.
+    fetch times, bucketed by day so a hot URL is split.
     """
     delay = (F.unix_micros("stored_at") - F.unix_micros("fetched_at")) / 3_600_000_000.0
     per_time = (crawl.groupBy("url", "fetched_at")
                 .agg(F.min("stored_at").alias("min_stored"))
-                .withColumn("month", utc_month("fetched_at")))
-    local_w = (Window.partitionBy("url", "month").orderBy(F.col("fetched_at").desc())
+                .withColumn("day", utc_date("fetched_at")))
+    local_w = (Window.partitionBy("url", "day").orderBy(F.col("fetched_at").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
     local = per_time.withColumn("later_local", F.min("min_stored").over(local_w))
-    months = per_time.groupBy("url", "month").agg(F.min("min_stored").alias("month_min"))
-    carry_w = (Window.partitionBy("url").orderBy(F.col("month").desc())
+    days = per_time.groupBy("url", "day").agg(F.min("min_stored").alias("day_min"))
+    carry_w = (Window.partitionBy("url").orderBy(F.col("day").desc())
                .rowsBetween(Window.unboundedPreceding, -1))
-    carried = months.select("url", "month", F.min("month_min").over(carry_w).alias("later_in"))
-    later = (local.join(carried, ["url", "month"], "left")
+    carried = days.select("url", "day", F.min("day_min").over(carry_w).alias("later_in"))
+    later = (local.join(carried, ["url", "day"], "left")
              .select("url", "fetched_at",
                      F.least("later_local", "later_in").alias("later_min_stored")))
     late = crawl.select("fetch_id", "url", "fetched_at", "stored_at",
@@ -81,29 +80,29 @@ def page_revisions(crawl: DataFrame) -> DataFrame:
             .select("url", "fetch_id", "fetched_at",
                     F.struct(F.sha2("html", 256).alias("h"), F.length("html").alias("n"))
                     .alias("digest"))
-            .withColumn("month", utc_month("fetched_at")))
+            .withColumn("day", utc_date("fetched_at")))
     order = [F.col("fetched_at"), F.col("fetch_id")]
-    local_w = Window.partitionBy("url", "month").orderBy(*order)
+    local_w = Window.partitionBy("url", "day").orderBy(*order)
     staged = good.withColumns({"prev_local": F.lag("digest").over(local_w),
                                "pos": F.row_number().over(local_w)})
-    months = good.groupBy("url", "month").agg(
+    days = good.groupBy("url", "day").agg(
         F.max(F.struct("fetched_at", "fetch_id", "digest")).alias("last"))
-    carry_w = (Window.partitionBy("url").orderBy("month")
+    carry_w = (Window.partitionBy("url").orderBy("day")
                .rowsBetween(Window.unboundedPreceding, -1))
-    carried = months.select("url", "month",
+    carried = days.select("url", "day",
                             F.last("last.digest", ignorenulls=True).over(carry_w).alias("prev_in"))
-    flagged = (staged.join(carried, ["url", "month"], "left")
+    flagged = (staged.join(carried, ["url", "day"], "left")
                .withColumn("prev", F.when(F.col("pos") == 1, F.col("prev_in"))
                            .otherwise(F.col("prev_local")))
                .withColumn("changed", F.col("prev").isNull() | (F.col("prev") != F.col("digest")))
-               .where("changed").select("url", "fetch_id", "fetched_at", "month"))
-    count_w = (Window.partitionBy("url", "month").orderBy(*order)
+               .where("changed").select("url", "fetch_id", "fetched_at", "day"))
+    count_w = (Window.partitionBy("url", "day").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = flagged.withColumn("local_rev", F.count(F.lit(1)).over(count_w))
-    per_month = flagged.groupBy("url", "month").agg(F.count(F.lit(1)).alias("n"))
-    offset = per_month.select("url", "month", F.coalesce(
+    per_day = flagged.groupBy("url", "day").agg(F.count(F.lit(1)).alias("n"))
+    offset = per_day.select("url", "day", F.coalesce(
         F.sum("n").over(carry_w), F.lit(0)).alias("offset"))
-    return (counted.join(offset, ["url", "month"], "left")
+    return (counted.join(offset, ["url", "day"], "left")
             .select("url", "fetch_id", "fetched_at",
                     (F.col("local_rev") + F.col("offset")).cast("int").alias("revision")))
 
