@@ -222,9 +222,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     both = _let(strict_spans(text), lambda strict: F.struct(
         strict.alias("strict"),
         F.when(hint, _in_order(F.concat(strict, _added_spans(text, strict, model)))).otherwise(strict).alias("all")))
-    return (rest.withColumn("personal_data", both)
-            .withColumns({"strict_spans": F.col("personal_data.strict"), "spans": F.col("personal_data.all")})
-            .drop("personal_data"))
+    name = max([*rest.columns, "found"], key=len) + "_"  # no column has it
+    return (rest.withColumn(name, both)
+            .withColumns({"strict_spans": F.col(f"`{name}`.strict"), "spans": F.col(f"`{name}`.all")})
+            .drop(name))
 
 
 def _added_spans(text: Column, strict: Column, model: SpanModel) -> Column:

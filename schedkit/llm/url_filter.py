@@ -128,15 +128,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], most_bad: float = 0.5) -
     bad share surely exceeds ``most_bad``, else allowed.  A null url or one without ``://`` has an empty host, which
     has a reputation like any other.  Columns with the four names are replaced; repeated rows stay.
     """
+    kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     text, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    split = (pages.drop("host", "path", "rule", "verdict")
-             .select("*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    split = (pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"),
+                          url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
              .select("*", text.alias("rule"), verdict.alias("verdict")))
     reputation = materialize(
         host_reputation(split.select("host", (F.coalesce("verdict", F.lit("")) == "block").alias("bad"))), "reputation")
     judged = split.join(reputation.select("host", (F.col("surely_bad") > most_bad).alias("host_is_bad")), "host")
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    return judged.select(*kept, "host", "path", "rule", F.coalesce(
+    return judged.select("page.*", "host", "path", "rule", F.coalesce(
         "verdict", F.when(F.col("host_is_bad"), "block").otherwise("allow")).alias("verdict"))
 
 

@@ -86,9 +86,9 @@ def judged(spark):
     urls = ["http://Shop.ORG/ads/1?q=/x", "http://m.shop.org/a", "http://myshop.org/ads/", "http://shop.org",
             "a://b.net?c://d/e", "no scheme", None, "http://bad.net/other", "http://good.net/other"]
     urls += [f"http://bad.net/x/{i}" for i in range(200)] + [f"http://good.net/{i}" for i in range(300)]
-    pages = spark.createDataFrame([(u, "kept") for u in urls], "url string, verdict string")
+    pages = spark.createDataFrame([(u, "x", "kept") for u in urls], "url string, verdict string, host_is_bad string")
     rows = url_filter.judge_urls(pages, RULES).collect()
-    assert len(rows) == len(urls)
+    assert len(rows) == len(urls) and {r.host_is_bad for r in rows} == {"kept"}
     return {r.url: (r.host, r.path, r.rule, r.verdict) for r in rows}
 
 
