@@ -84,3 +84,20 @@ def test_bucketed_plan_has_no_single_partition_exchange_over_rows(spark):
     # without partitioning runs over the one-row-per-bucket summary.
     assert any("max(" in line and "windowspecdefinition(bucket" in line for line in windows)
     assert plan.count("SinglePartition") == 1
+
+
+def test_buckets_hold_when_no_shuffle_is_reused(spark):
+    """Range limits are sampled on every run; the buckets of one carry must still agree."""
+    rows = spark.range(4_000_000).select(
+        (F.col("id") * 7_919 % 4_000_037).alias("rid"),
+        F.when(F.col("id") % 50 == 0, F.col("id")).alias("v"))
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranged = range_buckets(rows, ["rid"], 16)
+        bucketed = carry_forward(ranged, {"c": F.col("v")}, order=["rid"], bucket="bucket")
+        single = carry_forward(rows, {"s": F.col("v")}, order=["rid"])
+        joined = bucketed.select("rid", "c").join(single.select("rid", "s"), "rid")
+        assert joined.agg(F.count("*"), F.count_if(~F.col("c").eqNullSafe(F.col("s")))).first()[:] == (4_000_000, 0)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
