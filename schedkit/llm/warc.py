@@ -143,7 +143,7 @@ def _member(reader: _Reader, position: int) -> tuple[bytes, int] | None:
 
 def records_starting_in(reader: _Reader, start: int, end: int) -> Iterator[bytes]:
     """All WARC records whose member starts at or after ``start`` and before ``end``."""
-    at = start
+    at, end = start, min(end, reader.size)
     while at < end:
         piece = reader.at(at, _DECODED)
         found = piece.find(_MEMBER)

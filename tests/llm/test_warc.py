@@ -47,3 +47,8 @@ def test_every_record_has_one_owner():
             reader = warc._Reader(pa.BufferReader(data))
             found += warc.records_starting_in(reader, start, min(start + size, len(data)))
         assert found == wanted
+
+
+def test_range_may_reach_past_the_file():
+    record = warc.warc_record(1, "u", b"x", None, "2020-01-01T00:00:00Z")
+    assert len(list(warc.records_starting_in(warc._Reader(pa.BufferReader(record)), 0, 1 << 40))) == 1
