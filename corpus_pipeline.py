@@ -46,7 +46,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     groups = near_duplicates(docs, SHINGLE_WORDS, MOST_DIFFERENT_BITS)
     first = materialize(groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")),
                         "first-of-group")
-    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    # The kept ids grow with the documents, so both sides are sorted, also while one is still small.
+    kept = docs.join(first.select("doc_id").hint("merge"), "doc_id", "left_semi")
     if not first.filter("rows > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id"])
     return kept.unionByName(docs.filter("doc_id IS NULL")).select(*_columns(docs))
