@@ -88,3 +88,23 @@ def test_places_across_tasks_are_compared(spark, texts):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(rows) == 200 and all([tuple(p) for p in r.passages] == [(30, 100)] for r in rows)
+
+
+def test_passages_that_end_in_a_very_common_line(spark, texts):
+    """Each passage of two documents is half their own words, half one of a few lines that many documents hold."""
+    rng = random.Random(4)
+    lines = [_text(rng, 25) for _ in range(6)]
+    docs = {}
+    for i in range(150):
+        line = lines[i % 6]
+        own = _text(rng, 25, 10_000)
+        docs |= {2 * i: f"{_text(rng, 40, 10_000)} {own} {line} {_text(rng, 40, 10_000)}",
+                 2 * i + 1: f"{_text(rng, 30, 10_000)} {own} {line} {_text(rng, 40, 10_000)}"}
+    docs |= {1_000 + i: f"{_text(rng, 40, 10_000)} {lines[i % 6]} {_text(rng, 40, 10_000)}" for i in range(1_500)}
+    rows = repeated_passages.repeated_passages(texts(docs.items())).collect()
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in rows} == {
+        i: [(30, 80) if i % 2 else (40, 90)] for i in range(300)}
+
+
+def test_a_single_text_does_not_repeat_itself(spark, texts):
+    assert repeated_passages.repeated_passages(texts([(1, _text(random.Random(6), 90, 10_000))])).count() == 0
