@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from schedkit.llm import language, language_model, url_filter
+from schedkit.llm.tokens import read_tokenizer_file, shared_tokenizer
 
 # Syllables of three made-up languages.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ru"], "bb": ["stra", "gen", "üft", "erk"], "cc": ["жи", "до", "ко", "на"]}
@@ -62,6 +64,31 @@ def test_texts_like_the_target_score_lower(spark, tokenizer_path):
     assert language_model.score_documents(docs.limit(0), targets, tokenizer_path).count() == 0
 
 
+@pytest.mark.parametrize("block_tokens", [2_000_000, 20_000])
+def test_losses_follow_from_exact_pair_counts(spark, tokenizer_path, block_tokens):
+    """Texts of random words, so that there are many distinct pairs and most are rare."""
+    rng = np.random.default_rng(9)
+    words = np.array([f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiou" for c in "bdfgklmnprst"])
+    texts = [" ".join(rng.choice(words, 3_000)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    targets = spark.createDataFrame([(i,) for i in range(0, 400, 4)], "doc_id long")
+    rows = language_model.score_documents(docs, targets, tokenizer_path, block_tokens=block_tokens).collect()
+    ids, sizes = shared_tokenizer(read_tokenizer_file(tokenizer_path)).encode(pa.array(texts))
+    token = np.insert(ids, np.cumsum(sizes), 2).astype(np.int64)
+    text = np.repeat(np.arange(400), sizes + 1)
+    before = np.where(np.diff(text, prepend=-1) > 0, 2, np.roll(token, 1))
+    wanted = []
+    for used in (text % 4 == 0, text >= 0):
+        single = np.bincount(token[used], minlength=50_257)
+        pairs, count = np.unique(before[used] << 32 | token[used], return_counts=True)
+        at = np.minimum(np.searchsorted(pairs, before << 32 | token), len(pairs) - 1)
+        seen = np.where(pairs[at] == before << 32 | token, count[at], 0)
+        share = (single[token] + 1) / (single.sum() + 50_257)
+        wanted.append(np.bincount(text, -np.log((seen + 50 * share) / (single[before] + 50))) / (sizes + 1))
+    found = np.array([(r.target_loss, r.background_loss) for r in sorted(rows)]).T
+    assert len(rows) == 400 and np.allclose(found, wanted, rtol=1e-9)
+
+
 RULES = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "shop.org", "/ads/"),
          url_filter.Rule("block", "bad.net", "/x/")]
 
