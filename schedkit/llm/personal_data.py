@@ -165,32 +165,34 @@ def _tree(lines: list[str], features: Column | None) -> Column:
 
 def learn_spans(docs: DataFrame, sample: int = 20_000, most_unconfirmed: float = 0.02,
                 trees: int = 8) -> SpanModel | None:
-    """Learns to judge proposed spans from about ``sample`` of them.
+    """Learns to judge proposed spans.
 
-    The threshold is the lowest score above which at most ``most_unconfirmed`` of a held-out
-    fifth are spans that no strict pattern confirms.  None if the texts hold no spans of both sorts.
+    The trees are fitted to about ``sample`` spans at most.  Of spans that look the same to them, such as copies of one
+    line, the sample holds their share.  The threshold is the lowest score above which at most ``most_unconfirmed`` of all
+    other spans, a fifth or more, are spans that no strict pattern confirms.  None if the texts hold no spans of both sorts.
     """
     proposed = materialize(
         docs.select(F.col("text").cast("string")).filter(F.col("text").rlike("|".join(_LOOSE_HINT.values())))
         .select(strict_spans(F.col("text")).alias("strict"), _proposed_spans(F.col("text")).alias("proposed"))
         .select("strict", F.explode("proposed").alias("span"))
         .select("span.*", _overlaps(F.col("span"), F.col("strict")).cast("double").alias("label")), "proposed-spans")
-    share = sample / max(proposed.count(), 1)
-    rows = proposed.withColumn("deal", F.pmod(F.xxhash64("value", "before", "after"), F.lit(1_000_000)))
-    features = (rows.filter(F.col("deal") < share * 1_000_000)
-                .select("label", (F.col("deal") % 5 == 0).alias("held_out"),
-                        *[expression(F.struct("value", "before", "after")).cast("double").alias(name)
-                          for name, expression in FEATURES.items()]))
-    table = materialize(features.coalesce(2), "span-features")
-    train = table.filter("NOT held_out")
+    share = min(0.8, sample / max(proposed.count(), 1))
+    alike = (proposed.select("label", *[expression(F.struct("value", "before", "after")).cast("double").alias(name)
+                                        for name, expression in FEATURES.items()])
+             .groupBy("label", *FEATURES).agg(F.count("*").alias("spans")))
+    # Rounded up or down by chance, so that rare ones are drawn in proportion too.
+    chance = F.pmod(F.xxhash64("label", *FEATURES), F.lit(1_000_000)) / 1_000_000
+    table = materialize(alike.withColumn("fitted", F.floor(F.col("spans") * share + chance).cast("double")), "span-features")
+    train = materialize(table.filter("fitted > 0").coalesce(2), "fitted-spans")
     if train.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=7).fit(vectors.transform(train))
+    model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=7, weightCol="fitted").fit(vectors.transform(train))
     found = SpanModel([(weight, tree.toDebugString.splitlines()[1:])
                        for tree, weight in zip(model.trees, model.treeWeights)], 0.0)
-    scored = (table.filter("held_out").groupBy(F.round(found.score(), 2).alias("score"))
-              .agg(F.count("*").alias("n"), F.sum(1 - F.col("label")).alias("unconfirmed"))
+    others = F.col("spans") - F.col("fitted")
+    scored = (table.filter(others > 0).groupBy(F.round(found.score(), 2).alias("score"))
+              .agg(F.sum(others).alias("n"), F.sum(others * (1 - F.col("label"))).alias("unconfirmed"))
               .orderBy(F.desc("score")).collect())
     threshold, n, unconfirmed = float("inf"), 0, 0.0
     for row in scored:

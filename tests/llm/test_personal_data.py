@@ -79,3 +79,15 @@ def test_redacted_text(spark, model):
 def test_nothing_to_learn_from(spark, texts):
     assert personal_data.learn_spans(texts([(1, "no numbers"), (2, None)])) is None
     assert personal_data.find_personal_data(texts([]), None).count() == 0
+
+
+def test_threshold_covers_a_line_that_many_texts_copy(spark):
+    """A third of the texts hold the same number, which nothing confirms, in the form of the others' phone numbers."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(3_000):
+        phone = "555 010 0199" if i % 3 == 0 else f"+1 {rng.randrange(200, 999)} 010 {rng.randrange(1_000, 9_999)}"
+        rows.append((i, f'call {phone} at any time of the day, id="{rng.randrange(10 ** 8, 10 ** 9)}"'))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, personal_data.learn_spans(docs, sample=600))
+    assert found.filter("size(spans) > size(strict_spans)").count() == 0
