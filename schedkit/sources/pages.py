@@ -4,8 +4,7 @@ A URL is fetched many times; the current page is its latest good fetch.  The win
 fetch of every URL is found by an aggregation over narrow columns: partial
 aggregation keeps one candidate per URL per map task before the shuffle, so a URL
 that is fetched very often (the schedule index page is about a tenth of all rows)
-never lands in a single task as a hot group.  Only then are the bodies of the winners
-joined, so no other body is ever shuffled.
+never lands in a single task as a hot group.  Only then are the winners joined with their bodies.
 """
 
 from __future__ import annotations
@@ -43,10 +42,14 @@ def current_pages(crawl: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     Columns: url, fetch_id, edition_id, fetched_at, html, n_good, n_failed.  With
     ``urls`` (one column ``url``) all other pages are left out before anything is
     aggregated or joined.
+
+    Bodies are dealt out by fetch_id, which the join of two large sides needs anyway.  Asked for by name,
+    the dealing also holds when the winners turn out small enough to broadcast; otherwise all pages would
+    stay in the few partitions of the scan, and steps that parse them would have as few tasks.
     """
     if urls is not None:
         crawl = crawl.join(urls.select("url"), "url", "left_semi")
-    bodies = crawl.where(good_fetch()).select("fetch_id", "html")
+    bodies = crawl.where(good_fetch()).select("fetch_id", "html").repartition("fetch_id")
     return current_fetches(crawl).join(bodies, "fetch_id").select(
         "url", "fetch_id", "edition_id", "fetched_at", "html", "n_good", "n_failed")
 
