@@ -92,3 +92,9 @@ def cap_words(c, strict: bool = False) -> Column:
         return F.concat(F.upper(F.substring(w, 1, 1)), F.lower(rest) if strict else rest)
 
     return F.array_join(F.transform(pieces, cap), " ")
+
+
+def distinct_words(*texts) -> Column:
+    """The distinct runs of letters and digits of all ``texts``, in lower case and sorted; NULL texts have none."""
+    runs = F.regexp_extract_all(F.lower(F.concat_ws(" ", *[_col(t) for t in texts])), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    return F.array_sort(F.array_distinct(runs))

@@ -22,8 +22,10 @@ from schedkit.plans import crawl as pc
 from schedkit.plans import editions as pe
 from schedkit.plans import extra_codes as px
 from schedkit.plans import graph as pg
+from schedkit.plans import lookup as pl
 from schedkit.plans import named as pn
 from schedkit.plans import schedule as ps
+from schedkit.plans import series as pr
 from schedkit.session import materialize, run_dir
 from schedkit.sources import (
     current_pages as _current, pages_scan as _scan, read_crawl_pages, read_csv_text,
@@ -547,13 +549,19 @@ def append_extra_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_extra_codes(spark, tables_dir))
 
 
+def _with_archive(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The editions of the registry (series_id NULL) and of the archive, and the page fetches of both."""
+    editions = read_table(spark, tables_dir, "archive_editions").unionByName(
+        read_editions(spark, tables_dir), allowMissingColumns=True)
+    crawl = read_crawl_pages(spark, tables_dir).unionByName(read_table(spark, tables_dir, "archive_pages"))
+    return editions, crawl
+
+
 def named_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the schedule of every edition, archived ones included, as the table
     ``schedule_<year>_<edition_id>``, and read all of them back by name."""
-    editions = read_editions(spark, tables_dir).unionByName(
-        read_table(spark, tables_dir, "archive_editions").drop("series_id"))
-    crawl = read_crawl_pages(spark, tables_dir).unionByName(read_table(spark, tables_dir, "archive_pages"))
-    return pn.read_named(spark, pn.publish(spark, editions, crawl, read_extra_codes(spark, tables_dir)))
+    editions, crawl = _with_archive(spark, tables_dir)
+    return pn.read_named(spark, pn.publish(spark, editions.drop("series_id"), crawl, read_extra_codes(spark, tables_dir)))
 
 
 def _store(spark: SparkSession, store_root: str | None) -> pb.ScheduleStore:
@@ -593,6 +601,20 @@ def edition_diff(spark: SparkSession, tables_dir: str, store_root: str | None =
     return pb.edition_diff(_schedules(spark, tables_dir, store_root), read_editions(spark, tables_dir))
 
 
+def code_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likeliest successor of every code that an edition dropped, for the registry's editions and every archived series."""
+    editions, crawl = _with_archive(spark, tables_dir)
+    lines = pr.edition_lines(editions, crawl, read_extra_codes(spark, tables_dir))
+    codes = materialize(pr.edition_codes(lines), "edition-codes")
+    return pr.code_concordance(codes, pb.edition_sequence(editions, codes))
+
+
+def nearest_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each code of ``code_lookups`` as typed, with its line or nearest parent in every archived edition."""
+    lines = pl.coded_lines(read_table(spark, tables_dir, "archive_editions"), read_table(spark, tables_dir, "archive_pages"))
+    return pl.nearest_lines(read_table(spark, tables_dir, "code_lookups"), lines)
+
+
 def rate_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate history of every leaf code over the fetches of its chapter page."""
     return pb.rate_change_history(read_editions(spark, tables_dir),

@@ -230,14 +230,19 @@ def refresh_report(editions: DataFrame, refreshed: DataFrame, stored: DataFrame)
 
 # ---- reports over built schedules ------------------------------------------------
 
-def edition_sequence(editions: DataFrame) -> DataFrame:
-    """edition_id with the previous edition of the registry in publication order.
+def edition_sequence(editions: DataFrame, listed: DataFrame) -> DataFrame:
+    """series_id, edition_id, prev_edition_id, place (from 1) of the editions that ``listed`` (edition_id) names.
 
-    The registry holds one row per edition, so this window sees one row per
-    edition, not per schedule line.
+    Editions follow one another by publication, the smaller edition_id first of two published together.
+    A registry without series_id is one series.  Editions without lines are no part of the sequence: a build that failed must
+    not look like an edition that dropped every code.
     """
-    w = Window.orderBy("published_at", "edition_id")
-    return editions.select("edition_id", F.lag("edition_id").over(w).alias("prev_edition_id"))
+    if "series_id" not in editions.columns:
+        editions = editions.withColumn("series_id", F.lit(None).cast("bigint"))
+    order = Window.partitionBy("series_id").orderBy("published_at", "edition_id")
+    return (editions.join(listed.select("edition_id").distinct(), "edition_id", "left_semi")
+            .select("series_id", "edition_id", F.lag("edition_id").over(order).alias("prev_edition_id"),
+                    F.row_number().over(order).alias("place")))
 
 
 def _one_per_code(schedule: DataFrame) -> DataFrame:
@@ -260,9 +265,10 @@ def edition_diff(schedule: DataFrame, editions: DataFrame) -> DataFrame:
     Columns: edition_id, prev_edition_id, reference_number, statistical_code,
     change ('added', 'removed', 'rate', 'name', 'rate_and_name'), old_rate,
     new_rate, old_name, new_name.  The first edition is compared with nothing
-    and gives no rows.
+    and gives no rows; an edition without lines is passed over.
     """
-    seq = edition_sequence(editions).where(F.col("prev_edition_id").isNotNull())
+    seq = (edition_sequence(editions, schedule).where(F.col("prev_edition_id").isNotNull())
+           .select("edition_id", "prev_edition_id"))
     codes = _one_per_code(schedule)
     new = codes.join(seq, "edition_id", "inner").select(
         "edition_id", "prev_edition_id", "reference_number", "statistical_code",
