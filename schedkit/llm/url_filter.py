@@ -3,12 +3,13 @@
 A host's reputation is the share of bad pages among its labelled ones.  Few labels say
 little, so the share is drawn towards that of the registered domain, which is drawn towards
 that of the suffix, and that towards the share of all pages.  How strongly is estimated from the data at
-each level (beta-binomial priors).  A page is blocked only if the lower bound of its host's
-share is high.  Everything is DataFrame expressions.
+each level (beta-binomial priors).  A page is blocked only if the lower bound that the posterior gives for its
+host's share is high.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ from schedkit.sources.tables import read_table
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
+# Points on either side of a posterior's peak at which its density is summed.
+_POINTS = 400
+
 # Second-level labels under which country domains are registered, as in example.co.uk.
 _REGISTRY_LABELS = ["ac", "co", "com", "edu", "gov", "net", "org"]
 
@@ -88,12 +92,34 @@ def _strength(groups: DataFrame) -> float:
     return (1 - alike) / alike
 
 
-def host_reputation(pages: DataFrame, certainty: float = 1.645) -> DataFrame:
-    """(host, bad_share, surely_bad) for every host of ``pages`` (host, bad).
+def chance_above(share: float, bad: Column, good: Column) -> Column:
+    """Probability that a beta distribution with the parameters ``bad`` and ``good`` exceeds ``share``.
+
+    Summed over points that are even in the log-odds, eight standard deviations to either side of the peak: there the
+    density is smooth, also where a parameter is far below one.
+    """
+    peak, width = F.log(bad / good), F.sqrt(1 / bad + 1 / bad ** 2 + 1 / good + 1 / good ** 2)
+
+    def log_density(odds: Column) -> Column:
+        rest = F.log1p(F.exp(-F.abs(odds)))
+        return -bad * (F.greatest(-odds, F.lit(0.0)) + rest) - good * (F.greatest(odds, F.lit(0.0)) + rest)
+
+    def add(total: Column, step: Column) -> Column:
+        odds = peak + width * step * (8 / _POINTS)
+        weight = F.exp(log_density(odds) - log_density(peak))
+        return F.struct((total["all"] + weight).alias("all"), (total["above"] + F.when(
+            odds > math.log(share / (1 - share)), weight).otherwise(0.0)).alias("above"))
+
+    nothing = F.struct(F.lit(0.0).alias("all"), F.lit(0.0).alias("above"))
+    return F.aggregate(F.sequence(F.lit(-_POINTS), F.lit(_POINTS)), nothing, add, lambda total: total["above"] / total["all"])
+
+
+def host_reputation(pages: DataFrame, most_bad: float = 0.5) -> DataFrame:
+    """(host, bad_share, chance_bad) for every host of ``pages`` (host, bad).
 
     ``bad`` is true, false or null for a page without a label; hosts without any get the share
-    of their domain, suffix or of all pages.  ``surely_bad`` is the lower bound of the
-    share at ``certainty`` standard deviations.  Without labels all shares are one half.
+    of their domain, suffix or of all pages.  ``chance_bad`` is how probable it is, by what the labels and
+    priors tell, that more than ``most_bad`` of the host's pages are bad.  Without labels all shares are one half.
     """
     counts = [F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")]
     hosts = materialize(
@@ -116,16 +142,16 @@ def host_reputation(pages: DataFrame, certainty: float = 1.645) -> DataFrame:
                        "domain-priors")
     of_host = shrunk(hosts.join(of_domain.select("domain", F.col("share").alias("prior")), "domain"), "host-priors")
     share = F.col("share")
-    lower = share - certainty * F.sqrt(share * (1 - share) / (F.col("size") + 1))
-    return of_host.select("host", share.alias("bad_share"), F.greatest(F.lit(0.0), lower).alias("surely_bad"))
+    chance = chance_above(most_bad, share * F.col("size"), (1 - share) * F.col("size"))
+    return of_host.select("host", share.alias("bad_share"), chance.alias("chance_bad"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], most_bad: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], most_bad: float = 0.5, certainty: float = 0.95) -> DataFrame:
     """``pages`` (any columns, one of them ``url``) with host, path, rule and verdict.
 
-    The longest fitting rule decides.  A host's reputation is learned from its own pages: those that a
-    rule blocks are bad, all others good.  Pages that no rule fits are blocked if their host's
-    bad share surely exceeds ``most_bad``, else allowed.  A null url or one without ``://`` has an empty host, which
+    The longest fitting rule decides.  Reputation is learned from the pages that a rule fits: those it blocks are
+    bad, those it allows good; other pages say nothing.  Pages that no rule fits are blocked if their host's
+    bad share exceeds ``most_bad`` with a probability of at least ``certainty``, else allowed.  A null url or one without ``://`` has an empty host, which
     has a reputation like any other.  Columns with the four names are replaced; repeated rows stay.
     """
     kept = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
@@ -134,8 +160,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], most_bad: float = 0.5) -
                           url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
              .select("*", text.alias("rule"), verdict.alias("verdict")))
     reputation = materialize(
-        host_reputation(split.select("host", (F.coalesce("verdict", F.lit("")) == "block").alias("bad"))), "reputation")
-    judged = split.join(reputation.select("host", (F.col("surely_bad") > most_bad).alias("host_is_bad")), "host")
+        host_reputation(split.select("host", (F.col("verdict") == "block").alias("bad")), most_bad), "reputation")
+    judged = split.join(reputation.select("host", (F.col("chance_bad") >= certainty).alias("host_is_bad")), "host")
     return judged.select("page.*", "host", "path", "rule", F.coalesce(
         "verdict", F.when(F.col("host_is_bad"), "block").otherwise("allow")).alias("verdict"))
 

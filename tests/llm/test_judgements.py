@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from schedkit.llm import language, language_model, url_filter
 from schedkit.llm.tokens import read_tokenizer_file, shared_tokenizer
@@ -90,7 +91,7 @@ def test_losses_follow_from_exact_pair_counts(spark, tokenizer_path, block_token
 
 
 RULES = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "shop.org", "/ads/"),
-         url_filter.Rule("block", "bad.net", "/x/")]
+         url_filter.Rule("block", "bad.net", "/x/"), url_filter.Rule("allow", "good.net", "/fine/")]
 
 
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
@@ -112,7 +113,7 @@ def test_rules_and_reputation(judged, url, host, path, rule, verdict):
 def judged(spark):
     urls = ["http://Shop.ORG/ads/1?q=/x", "http://m.shop.org/a", "http://myshop.org/ads/", "http://shop.org",
             "a://b.net?c://d/e", "no scheme", None, "http://bad.net/other", "http://good.net/other"]
-    urls += [f"http://bad.net/x/{i}" for i in range(200)] + [f"http://good.net/{i}" for i in range(300)]
+    urls += [f"http://bad.net/x/{i}" for i in range(200)] + [f"http://good.net/fine/{i}" for i in range(300)]
     pages = spark.createDataFrame([(u, "x", "kept") for u in urls], "url string, verdict string, host_is_bad string")
     rows = url_filter.judge_urls(pages, RULES).collect()
     assert len(rows) == len(urls) and {r.host_is_bad for r in rows} == {"kept"}
@@ -137,3 +138,26 @@ def test_registered_domain(spark):
     table = spark.createDataFrame([(h,) for h in hosts], "host string")
     found = {r.host: r.d for r in table.select("host", url_filter.registered_domain(table.host).alias("d")).collect()}
     assert found == hosts
+
+
+def test_chance_equals_the_beta_distribution(spark):
+    """Against shares drawn from the same distributions."""
+    rng = np.random.default_rng(2)
+    cases = [(0.03, 0.2), (0.5, 0.5), (1.0, 1.0), (3.0, 1.5), (40.0, 31.0), (900.0, 905.0), (5e6, 5.004e6), (2.0, 1e-4)]
+    for share in (0.3, 0.5):
+        got = spark.createDataFrame(cases, "bad double, good double").select(
+            url_filter.chance_above(share, F.col("bad"), F.col("good"))).collect()
+        want = [np.mean(rng.beta(a, b, 400_000) > share) for a, b in cases]
+        assert np.abs(np.array([r[0] for r in got]) - want).max() < 0.015
+
+
+def test_reputation_tells_held_out_pages(spark):
+    """Hosts with a known share of bad pages; half of each host's pages are labelled, the others are judged."""
+    rng = random.Random(4)
+    shares = {f"{i}.d{i % 9}.com": (0.97 if i % 9 < 3 else 0.03) for i in range(120)}
+    pages = [(host, rng.random() < bad, rng.random() < 0.5) for host, bad in shares.items() for _ in range(rng.choice([1, 4, 30]))]
+    known = spark.createDataFrame([(h, bad if seen else None) for h, bad, seen in pages], "host string, bad boolean")
+    blocked = {r.host for r in url_filter.host_reputation(known).filter("chance_bad >= 0.95").collect()}
+    hidden = [(bad, host in blocked) for host, bad, seen in pages if not seen]
+    right = sum(bad and block for bad, block in hidden)
+    assert right / sum(block for _, block in hidden) > 0.9 and right / sum(bad for bad, _ in hidden) > 0.8
