@@ -27,6 +27,7 @@ from schedkit.sources.tables import read_table
 _MEMBER = b"\x1f\x8b\x08"
 _READ = 1 << 20
 _DECODED = 1 << 16
+_RANGES_IN_A_TASK = 32
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long,"
@@ -167,7 +168,7 @@ class _Record(NamedTuple):
     url: str | None
     record_type: str
     refers_to: int | None
-    payload_bytes: int
+    payload_bytes: int | None
     payload_digest: str | None
     payload: bytes | None
 
@@ -187,7 +188,8 @@ def parse_record(record: bytes) -> _Record:
         return int(found[1]) if found else None
 
     if fields["warc-type"] == "revisit":
-        length, digest, payload = int(_header(http)["content-length"]), fields["warc-payload-digest"][5:], None
+        length, digest, payload = _header(http).get("content-length"), fields.get("warc-payload-digest"), None
+        length, digest = length and int(length), digest and digest.removeprefix("sha1:")
     else:
         length, digest = len(payload), payload_digest(payload)
     return _Record(page("warc-record-id"), fields.get("warc-target-uri"), fields["warc-type"],
@@ -199,7 +201,7 @@ def read_archives(archives: DataFrame, range_bytes: int = 16 << 20) -> DataFrame
 
     Returns page_id, url, record_type, refers_to, payload_bytes, payload_digest and payload.  The digest of a
     response is taken from the payload read; a revisit has no payload, and its length and digest are those on
-    record.  Bytes that are not part of a record are passed over.  No archives give no rows.
+    record, null if it names none.  Bytes that are not part of a record are passed over.  No archives give no rows.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
@@ -221,7 +223,10 @@ def read_archives(archives: DataFrame, range_bytes: int = 16 << 20) -> DataFrame
     ranges = (archives.filter("bytes > 0")
               .select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1,
                                                    F.lit(range_bytes).cast("long"))).alias("start")))
-    return ranges.repartition("path", "start").mapInArrow(read, _RECORDS)
+    # Ranges are tiny rows that stand for much work; without a number, Spark would merge them into few tasks.
+    n = ranges.count()
+    tasks = max(min(n, 4 * ranges.sparkSession.sparkContext.defaultParallelism), -(-n // _RANGES_IN_A_TASK), 1)
+    return ranges.repartition(tasks).mapInArrow(read, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from schedkit.llm import warc
 from schedkit.session import run_dir
@@ -52,3 +53,16 @@ def test_every_record_has_one_owner():
 def test_range_may_reach_past_the_file():
     record = warc.warc_record(1, "u", b"x", None, "2020-01-01T00:00:00Z")
     assert len(list(warc.records_starting_in(warc._Reader(pa.BufferReader(record)), 0, 1 << 40))) == 1
+
+
+def test_ranges_are_read_in_many_tasks(spark):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "sha2(cast(id AS string), 512) AS html")
+    archives = warc.write_archives(pages, run_dir(spark, "warc-tasks"))
+    tasks = warc.read_archives(archives, 2_000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 and len(tasks) >= 8
+
+
+def test_revisit_without_length_or_digest():
+    record = (b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Target-URI: u\r\nContent-Length: 19\r\n\r\n"
+              b"HTTP/1.1 200 OK\r\n\r\n\r\n\r\n")
+    assert warc.parse_record(record) == (None, "u", "revisit", None, None, None, None)
