@@ -23,6 +23,8 @@ from schedkit.sources.tables import read_table
 
 _QUERIES_AT_ONCE = 512
 _VERIFIED_AT_ONCE = 100_000
+# Standard deviations that the projections of a close pair differ by with a probability of less than one in a million.
+_SURELY_NEAR = 5.0
 
 
 def collisions_needed(lines: int, window: float, recall: float) -> int:
@@ -46,13 +48,15 @@ def _close_pairs(a: np.ndarray, b: np.ndarray, same: bool, least_cosine: float,
     needed = collisions_needed(lines, window, recall)
     on_a = (a @ directions).astype(np.float32)
     on_b = (b @ directions).astype(np.float32)
-    # Sorted on the first line, the window of a run of queries is a run of vectors.
+    # Sorted on the first line, what lies near a run of queries is a run of vectors.  It reaches further than a window
+    # does, so that a pair which misses here can still collide on the other lines.
+    near_enough = np.float32(_SURELY_NEAR * math.sqrt(2 - 2 * least_cosine))
     order_a, order_b = np.argsort(on_a[:, 0]), np.argsort(on_b[:, 0])
     first = on_b[order_b, 0]
     for at in range(0, len(a), _QUERIES_AT_ONCE):
         queries = order_a[at:at + _QUERIES_AT_ONCE]
-        low = np.searchsorted(first, on_a[queries[0], 0] - reach)
-        high = np.searchsorted(first, on_a[queries[-1], 0] + reach, side="right")
+        low = np.searchsorted(first, on_a[queries[0], 0] - near_enough)
+        high = np.searchsorted(first, on_a[queries[-1], 0] + near_enough, side="right")
         near = order_b[low:high]
         counts = np.zeros((len(queries), len(near)), np.uint8)
         for line in range(lines):

@@ -98,3 +98,18 @@ def test_vectors_equal_brute_force(spark):
     for i, *_ in odd:
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
     assert embedding_duplicates.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_large_blocks_find_pairs_at_the_limit():
+    """8,000 pairs just above the least cosine, in blocks so large that only a part is near each run of queries."""
+    rng = np.random.default_rng(8)
+    missed = 0
+    for _ in range(4):
+        a, noise = rng.standard_normal((2, 2000, 64))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        noise -= np.einsum("ij,ij->i", a, noise)[:, None] * a
+        noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+        b = 0.9305 * a + np.sqrt(1 - 0.9305 ** 2) * noise
+        found = {(x, y) for i, j in embedding_duplicates._close_pairs(a, b, False, 0.93, 24, 2.5, 0.9999) for x, y in zip(i, j)}
+        missed += sum((i, i) not in found for i in range(2000))
+    assert missed <= 4
