@@ -4,14 +4,15 @@ A byte-level BPE tokenizer never lets a token cross the point before a blank tha
 starts a new word.  Texts are therefore cut at blanks, each distinct word is
 tokenized once and kept, and the ids of a text are put together from its words.
 Ids are the same as those of the tokenizer run over the whole text; the few texts
-with runs of white space, where a token may span several blanks, are given to the
-tokenizer whole.
+with runs of white space, where a token may span several blanks, or with the name of a
+special token are given to the tokenizer whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -82,8 +83,9 @@ class TextTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        # The names of special tokens inside a text are ordinary text.
-        self._tokenizer.encode_special_tokens = True
+        # Texts that name a special token are given to the tokenizer whole.
+        names = [re.escape(t["content"]) for t in json.loads(definition).get("added_tokens") or []]
+        self._uncut = "|".join([_JOINED_BLANKS, *names])
         self._encode_word = _word_encoder(definition)
         self._max_words = max_words
         self._forget()
@@ -129,7 +131,7 @@ class TextTokenizer:
         has none."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         n = len(texts)
-        whole = pc.match_substring_regex(texts, _JOINED_BLANKS).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(texts, self._uncut).to_numpy(zero_copy_only=False)
         cut = pc.if_else(pa.array(whole), "", texts)
         parts = pc.split_pattern(cut, " ")
         bounds = parts.offsets.to_numpy()

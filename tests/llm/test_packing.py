@@ -12,13 +12,12 @@ from schedkit.llm.tokens import TextTokenizer, read_tokenizer_file
 
 # Texts whose blanks stand where a tokenizer joins them, and other odd ones.
 ODD_TEXTS = ["", None, "a", "a  b", "a   b", " a b ", "x \n y", "\n  z", "a\t b  \n", "don't we'll", "é  x",
-             "<|endoftext|> is text here", "日本 語", "word " * 3000, "aaaa" * 2000]
+             "<|endoftext|> is a token", "so is a<|endoftext|>b", "x  <|endoftext|> ", "日本 語", "word " * 3000, "aaaa" * 2000]
 
 
 def test_token_ids_equal_those_of_the_whole_text(tokenizer_path):
     ids, sizes = TextTokenizer(read_tokenizer_file(tokenizer_path)).encode(pa.array(ODD_TEXTS))
     plain = Tokenizer.from_file(tokenizer_path)
-    plain.encode_special_tokens = True
     ends = np.cumsum(sizes)
     for text, end, size in zip(ODD_TEXTS, ends, sizes):
         assert ids[end - size:end].tolist() == plain.encode(text or "", add_special_tokens=False).ids
@@ -28,7 +27,6 @@ def test_documents_are_packed_whole(spark, texts, tokenizer_path):
     docs = texts([*enumerate(ODD_TEXTS), (3, "a  b"), (None, "no id")])
     rows = packing.packed_documents(spark, docs, tokenizer_path, capacity=64).collect()
     plain = Tokenizer.from_file(tokenizer_path)
-    plain.encode_special_tokens = True
     for doc_id, text in enumerate(ODD_TEXTS):
         if doc_id == 3:
             continue  # stands in two rows
