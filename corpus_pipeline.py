@@ -41,15 +41,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates.  Of rows with the same id one
-    stays; rows without an id, which nothing can refer to, all stay."""
+    """The document with the smallest id of each group of near duplicates.  Of rows with the same id and text
+    one stays; different texts under that id stay, as do rows without an id, which nothing can refer to."""
     groups = near_duplicates(docs, SHINGLE_WORDS, MOST_DIFFERENT_BITS)
     first = materialize(groups.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")),
                         "first-of-group")
     # The kept ids grow with the documents, so both sides are sorted, also while one is still small.
     kept = docs.join(first.select("doc_id").hint("merge"), "doc_id", "left_semi")
     if not first.filter("rows > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id"])
+        kept = kept.dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.filter("doc_id IS NULL")).select(*_columns(docs))
 
 
