@@ -24,6 +24,7 @@ from schedkit.plans import extra_codes as px
 from schedkit.plans import graph as pg
 from schedkit.plans import lookup as pl
 from schedkit.plans import named as pn
+from schedkit.plans import redline as rl
 from schedkit.plans import schedule as ps
 from schedkit.plans import series as pr
 from schedkit.session import materialize, run_dir
@@ -609,6 +610,14 @@ def code_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pr.code_concordance(codes, pb.edition_sequence(editions, codes))
 
 
+def chapter_redline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each archived edition kept, added and removed in every chapter; also writes the redline itself."""
+    editions = read_table(spark, tables_dir, "archive_editions")
+    lines = materialize(rl.chapter_lines(editions, read_table(spark, tables_dir, "archive_pages")), "chapter-lines")
+    marked = materialize(rl.redline(lines, pb.edition_sequence(editions, lines)), "redline")
+    return rl.redline_counts(marked)
+
+
 def nearest_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each code of ``code_lookups`` as typed, with its line or nearest parent in every archived edition."""
     lines = pl.coded_lines(read_table(spark, tables_dir, "archive_editions"), read_table(spark, tables_dir, "archive_pages"))
