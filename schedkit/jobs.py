@@ -513,6 +513,12 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
         "event_id", ts.alias("ts"), "event_type", "value")
 
 
+def signup_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event with the value it observed (``observed``), NULL for all but signups."""
+    return _events(spark, tables_dir).select(
+        "event_id", "ts", F.when(F.col("event_type") == "signup", F.col("value")).cast("double").alias("observed"))
+
+
 def carry_forward_events(spark: SparkSession, tables_dir: str, n_buckets: int | None = None
                          ) -> DataFrame:
     """Last signup value carried forward over the whole event log in time order.
