@@ -61,7 +61,8 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 10, least_documents:
     same_text = F.xxhash64(text)
     hashes = F.transform(_lines(F.col("text")), lambda line: F.when(
         F.length(line_key(line)) >= least_chars, F.unhex(F.md5(line_key(line)))))
-    hashed = docs.select(doc_id, same_text.alias("text_id"), hashes.alias("hashes"))
+    # Used twice, and far smaller than the texts.
+    hashed = materialize(docs.select(doc_id, same_text.alias("text_id"), hashes.alias("hashes")), "line-hashes")
 
     # explode_outer: explode would first filter by the size of the array, and so compute it twice.
     repeated = materialize(
