@@ -131,16 +131,22 @@ def host_reputation(pages: DataFrame, most_bad: float = 0.5) -> DataFrame:
     labelled, bad = suffixes.agg(F.coalesce(F.sum("labelled"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
 
     def shrunk(groups: DataFrame, name: str) -> DataFrame:
-        """Groups with the share that their labels and prior give together, and its weight."""
+        """Groups with the share that their labels and prior give together, and its weight.
+
+        A prior is worth no more than what is known about the larger group it comes from, so a host of
+        a suffix without labels stays uncertain, however alike hosts are elsewhere.
+        """
         groups = materialize(groups, name)
-        weight = F.lit(_strength(groups))
+        strength = F.lit(_strength(groups))
+        weight = strength * F.col("known") / (strength + F.col("known"))
         size = F.col("labelled") + weight
         return groups.withColumns({"share": (F.col("bad") + weight * F.col("prior")) / size, "size": size})
 
-    of_suffix = shrunk(suffixes.withColumn("prior", F.lit((bad + 1) / (labelled + 2))), "suffix-priors")
-    of_domain = shrunk(domains.join(of_suffix.select("suffix", F.col("share").alias("prior")), "suffix"),
-                       "domain-priors")
-    of_host = shrunk(hosts.join(of_domain.select("domain", F.col("share").alias("prior")), "domain"), "host-priors")
+    prior = [F.col("share").alias("prior"), F.col("size").alias("known")]
+    of_suffix = shrunk(suffixes.withColumns({"prior": F.lit((bad + 1) / (labelled + 2)), "known": F.lit(labelled + 2.0)}),
+                       "suffix-priors")
+    of_domain = shrunk(domains.join(of_suffix.select("suffix", *prior), "suffix"), "domain-priors")
+    of_host = shrunk(hosts.join(of_domain.select("domain", *prior), "domain"), "host-priors")
     share = F.col("share")
     chance = chance_above(most_bad, share * F.col("size"), (1 - share) * F.col("size"))
     return of_host.select("host", share.alias("bad_share"), chance.alias("chance_bad"))

@@ -161,3 +161,10 @@ def test_reputation_tells_held_out_pages(spark):
     hidden = [(bad, host in blocked) for host, bad, seen in pages if not seen]
     right = sum(bad and block for bad, block in hidden)
     assert right / sum(block for _, block in hidden) > 0.9 and right / sum(bad for bad, _ in hidden) > 0.8
+
+
+def test_a_suffix_without_labels_stays_uncertain(spark):
+    """All labelled hosts are bad and alike, but none of them is an org."""
+    pages = [(f"{i}.a{i % 5}.net", True) for i in range(200)] + [(f"{i}.b.com", False) for i in range(20)] + [("x.org", None), ("new.a1.net", None)]
+    chance = {r.host: r.chance_bad for r in url_filter.host_reputation(spark.createDataFrame(pages, "host string, bad boolean")).collect()}
+    assert chance["x.org"] < 0.95 < chance["new.a1.net"]
