@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from schedkit.llm.batches import by_size
+from schedkit.session import materialize
 from schedkit.sources.tables import read_table
 
 # ASCII letters lose their case; all other ASCII characters but digits part words.
@@ -95,7 +97,7 @@ def _marked(words: list[bytes], searches: dict[int, PassageSearch],
 
 
 def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
-                  shard_bytes: int = 32_000_000) -> DataFrame:
+                  shard_bytes: int = 2_000_000) -> DataFrame:
     """``docs`` with n_words, hit_ranges and item_ids.
 
     An item of ``benchmark`` (item_id, text) is found where ``window`` of its consecutive
@@ -105,8 +107,9 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     have no words and no hits; an item without an id marks words but is not listed;
     repeated rows count as one item.  Columns of ``docs`` with those three names are replaced.
 
-    Items go to the tasks in shards of about ``shard_bytes`` of text, one pass over the documents
-    for each, so that a task's tables are bounded whatever the benchmark's size.
+    Items go to the tasks in shards of about ``shard_bytes`` of text, one pass over the documents for each, one after
+    the other, so that a task's tables are bounded whatever the benchmark's size: two megabytes of items take
+    about 350 of memory.  What the other passes find is kept by text and handed to the last one.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
@@ -114,12 +117,23 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     found = [f.name for f in _FOUND]
     none = [F.lit(0).cast("long"), *[F.array().cast("array<long>")] * 2]
     marked = docs.drop(*found).select("*", *[c.alias(n) for c, n in zip(none, found)])
-    schema = T.StructType([*docs.drop(*found).schema.fields, *_FOUND])
-    for shard in range(shards):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard)
-        sent = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows.collect()])
-        marked = marked.mapInArrow(_mark_with(sent, window), schema)
-    return marked
+
+    def search(rows: DataFrame, shard: int) -> DataFrame:
+        own = items.filter(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).collect()
+        sent = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in own])
+        return rows.mapInArrow(_mark_with(sent, window), T.StructType([*rows.drop(*found).schema.fields, *_FOUND]))
+
+    if shards > 1:
+        texts = marked.select(F.md5("text").alias("text_id"), "text", *found)
+        parts = [materialize(
+            search(texts, shard).filter(F.size("hit_ranges") > 0).select("text_id", "hit_ranges", "item_ids")
+            .dropDuplicates(["text_id"]), "passages-of-a-shard") for shard in range(1, shards)]
+        others = materialize(reduce(DataFrame.union, parts).groupBy(F.col("text_id").alias("of")).agg(
+            *[F.flatten(F.collect_list(c)).alias(f"other_{c}") for c in found[1:]]), "passages-of-shards")
+        marked = (marked.join(others, F.md5("text") == F.col("of"), "left")
+                  .select(*[F.col(f"`{c}`") for c in marked.columns[:-2]],
+                          *[F.coalesce(f"other_{c}", c).alias(c) for c in found[1:]]))
+    return search(marked, 0)
 
 
 def _mark_with(sent, window: int):
