@@ -35,6 +35,9 @@ KEYS = {
     "hierarchy_names": ["edition_id", "chapter_href", "table_ord", "row_ord"],
     "hierarchy_names_reset": ["edition_id", "chapter_href", "table_ord", "row_ord"],
     "leaf_codes": ["edition_id", "chapter_href", "table_ord", "row_ord"],
+    "code_concordance": ["edition_id", "reference_number"],
+    "nearest_codes": ["lookup_id", "edition_id"],
+    "chapter_redline": ["edition_id", "chapter_number"],
     "roman_numeral": ["text"],
     "extra_codes_load": ["source_file", "line_no"],
     "extra_codes_conflicts": ["source_file", "reference_number", "statistical_code"],
