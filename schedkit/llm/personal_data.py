@@ -1,11 +1,12 @@
-"""Finds and removes personal data: e-mail and IP addresses, card and phone numbers.
+"""Finds and removes personal data: e-mail and IP addresses, card and phone numbers, and secrets such as access tokens.
 
 Strict patterns with checks (parts of an address, Luhn's sum, number of digits) find what certainly has
 the form of personal data.  Looser patterns propose further spans, which may overlap; boosted
 trees judge these by their format and the words around them.  The trees are learned from the data itself: a
 proposed span that a strict pattern confirms is an example, one that none confirms a
-counter-example.  The deciding marks of the strict forms (the plus sign, Luhn's sum, the range of the
-parts) are kept from the trees, which therefore also accept spans that look like personal data without
+counter-example.  Secrets have no strict form: a long run of letters and digits is an example if the text calls it a
+token, key or password.  The deciding marks (the plus sign, Luhn's sum, the range of the parts, the name of a
+secret) are kept from the trees, which therefore also accept spans that look like personal data without
 one of them.  Everything runs as DataFrame expressions, the trees as one arithmetic expression.
 """
 
@@ -23,6 +24,7 @@ from schedkit.session import materialize
 from schedkit.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
+ALL_KINDS = [*KINDS, "secret"]  # only the trees find secrets
 
 # Possessive repeats never step back, and a match starts only where a run of its characters
 # does (or where the match before ended), so long runs without a match cost no more than their length.
@@ -35,12 +37,19 @@ _STRICT = {
 # What a text must contain for a strict pattern to match at all.
 _HINT = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 
-# Proposed spans: anything around an @ or a written-out one, and digits in loosely joined groups.
+# Proposed spans: anything around an @ or a written-out one, digits in loosely joined groups, and
+# long runs without a blank.
 _LOOSE = {
     "address": r"(?:\G|(?<![^\s<>,;|]))[^\s<>,;|@]++(?:@|\x20?[\[(]at[\])]\x20?)[^\s<>,;|@]++",
     "number": r"\+?\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
+    "secret": r"(?:\G|(?<![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{20,}+={0,2}+",
 }
-_LOOSE_HINT = {"address": r"@|[\[(]at[\])]", "number": r"[0-9](?:[\x20()./-]{0,2}[0-9]){6}"}
+_LOOSE_HINT = {"address": r"@|[\[(]at[\])]", "number": r"[0-9](?:[\x20()./-]{0,2}[0-9]){6}",
+               "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20}"}
+_FORMS = list(_LOOSE)
+# What stands before a run of characters that the text itself calls a secret.
+_SECRET_NAME = r"(?i)(token|secret|passw(or)?d|key|auth)[\"']?\x20?[:=]{1,2}\x20?[\"']?$"
+
 
 def _local(span: Column) -> Column:
     """A proposed span without a leading plus sign and country code."""
@@ -53,6 +62,7 @@ def _count(characters: str):
 
 # What the trees see of a span: its format, and the characters before and after it.
 FEATURES = {
+    "form": lambda s: s["form"],
     "length": lambda s: F.length(_local(s)),
     "digits": _count("0-9"),
     "dots": _count("."),
@@ -60,6 +70,7 @@ FEATURES = {
     "blanks": _count(" "),
     "brackets": _count("()"),
     "letters": _count("A-Za-z"),
+    "runs": lambda s: F.length(F.regexp_replace(F.regexp_replace(_local(s), "[0-9]+", "0"), "[^0]+", "a")),
     "dots_after_at": lambda s: F.length(F.regexp_replace(
         F.regexp_extract(s["value"], "@(.*)$", 1), "[^.]", "")),
     "longest_group": lambda s: F.array_max(F.transform(F.split(_local(s), "[^0-9]"), F.length)),
@@ -124,9 +135,11 @@ def strict_spans(text: Column) -> Column:
 
 def _proposed_spans(text: Column) -> Column:
     """Loosely matched spans with the characters around them."""
-    both = F.concat(*[_spans(text, _LOOSE[k], _LOOSE_HINT[k]) for k in _LOOSE])
-    return F.transform(both, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+    found = F.concat(*[F.transform(_spans(text, _LOOSE[form], _LOOSE_HINT[form]), lambda s: F.struct(
+        F.lit(_FORMS.index(form)).alias("form"), s["start"].alias("start"), s["end"].alias("end"),
+        s["value"].alias("value"))) for form in _FORMS])
+    return F.transform(found, lambda s: F.struct(
+        s["form"].alias("form"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
         F.substr(text, F.greatest(s["start"] - _CONTEXT, F.lit(0)) + 1,
                  F.least(s["start"], F.lit(_CONTEXT))).alias("before"),
         F.substr(text, s["end"] + 1, F.lit(_CONTEXT)).alias("after")))
@@ -136,10 +149,19 @@ def _overlaps(span: Column, others: Column) -> Column:
     return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
 
 
+def _is_secret(span: Column) -> Column:
+    return span["form"] == _FORMS.index("secret")
+
+
+def _features(span: Column) -> list[Column]:
+    return [expression(span).cast("double").alias(name) for name, expression in FEATURES.items()]
+
+
 class SpanModel(NamedTuple):
-    """Boosted trees over FEATURES as weighted expressions, and the score from which spans count."""
+    """Boosted trees over FEATURES as weighted expressions, and for each form of proposed spans the
+    score from which they count."""
     trees: list[tuple[float, list[str]]]
-    threshold: float
+    thresholds: list[float]
 
     def score(self, features: Column | None = None) -> Column:
         """The trees' sum for the columns named as FEATURES, or for a struct of them."""
@@ -147,7 +169,8 @@ class SpanModel(NamedTuple):
         return sum(parts[1:], parts[0])
 
     def accepts(self, features: Column) -> Column:
-        return self.score(features) >= self.threshold
+        least = F.element_at(F.array(*map(F.lit, self.thresholds)), features["form"].cast("int") + 1)
+        return self.score(features) >= least
 
 
 def _tree(lines: list[str], features: Column | None) -> Column:
@@ -168,18 +191,20 @@ def learn_spans(docs: DataFrame, sample: int = 20_000, most_unconfirmed: float =
     """Learns to judge proposed spans.
 
     The trees are fitted to about ``sample`` spans at most.  Of spans that look the same to them, such as copies of one
-    line, the sample holds their share.  The threshold is the lowest score above which at most ``most_unconfirmed`` of all
-    other spans, a fifth or more, are spans that no strict pattern confirms.  None if the texts hold no spans of both sorts.
+    line, the sample holds their share.  Each form's threshold is the lowest score above which at most
+    ``most_unconfirmed`` of all its other spans, a fifth or more, are spans that nothing confirms.  None if the texts
+    hold no spans of both sorts.
     """
+    span = F.col("span")
+    overlaps = _overlaps(span, F.col("strict"))
     proposed = materialize(
         docs.select(F.col("text").cast("string")).filter(F.col("text").rlike("|".join(_LOOSE_HINT.values())))
         .select(strict_spans(F.col("text")).alias("strict"), _proposed_spans(F.col("text")).alias("proposed"))
-        .select("strict", F.explode("proposed").alias("span"))
-        .select("span.*", _overlaps(F.col("span"), F.col("strict")).cast("double").alias("label")), "proposed-spans")
+        .select("strict", F.explode("proposed").alias("span")).filter(~(_is_secret(span) & overlaps))
+        .select(F.when(_is_secret(span), span["before"].rlike(_SECRET_NAME)).otherwise(overlaps).cast("double").alias("label"),
+                *_features(span)), "proposed-spans")
     share = min(0.8, sample / max(proposed.count(), 1))
-    alike = (proposed.select("label", *[expression(F.struct("value", "before", "after")).cast("double").alias(name)
-                                        for name, expression in FEATURES.items()])
-             .groupBy("label", *FEATURES).agg(F.count("*").alias("spans")))
+    alike = proposed.groupBy("label", *FEATURES).agg(F.count("*").alias("spans"))
     # Rounded up or down by chance, so that rare ones are drawn in proportion too.
     chance = F.pmod(F.xxhash64("label", *FEATURES), F.lit(1_000_000)) / 1_000_000
     table = materialize(alike.withColumn("fitted", F.floor(F.col("spans") * share + chance).cast("double")), "span-features")
@@ -189,22 +214,24 @@ def learn_spans(docs: DataFrame, sample: int = 20_000, most_unconfirmed: float =
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     model = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=7, weightCol="fitted").fit(vectors.transform(train))
     found = SpanModel([(weight, tree.toDebugString.splitlines()[1:])
-                       for tree, weight in zip(model.trees, model.treeWeights)], 0.0)
+                       for tree, weight in zip(model.trees, model.treeWeights)], [])
     others = F.col("spans") - F.col("fitted")
-    scored = (table.filter(others > 0).groupBy(F.round(found.score(), 2).alias("score"))
+    scored = (table.filter(others > 0).groupBy("form", F.round(found.score(), 2).alias("score"))
               .agg(F.sum(others).alias("n"), F.sum(others * (1 - F.col("label"))).alias("unconfirmed"))
               .orderBy(F.desc("score")).collect())
-    threshold, n, unconfirmed = float("inf"), 0, 0.0
+    thresholds = [float("inf")] * len(_FORMS)
+    n, unconfirmed = [0.0] * len(_FORMS), [0.0] * len(_FORMS)
     for row in scored:
-        n, unconfirmed = n + row.n, unconfirmed + row.unconfirmed
-        if unconfirmed <= most_unconfirmed * n:
-            threshold = row.score - 0.005
-    return found._replace(threshold=threshold)
+        form = int(row.form)
+        n[form], unconfirmed[form] = n[form] + row.n, unconfirmed[form] + row.unconfirmed
+        if unconfirmed[form] <= most_unconfirmed * n[form]:
+            thresholds[form] = row.score - 0.005
+    return found._replace(thresholds=thresholds)
 
 
 def _kind(span: Column) -> Column:
     digits = F.length(_digits(span["value"]))
-    return (F.when(span["value"].rlike(r"@|[\[(]at[\])]"), "email")
+    return (F.when(_is_secret(span), "secret").when(span["value"].rlike(r"@|[\[(]at[\])]"), "email")
             .when(span["value"].rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip")
             .when(digits >= 13, "card").otherwise("phone"))
 
@@ -212,7 +239,7 @@ def _kind(span: Column) -> Column:
 def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
     """``docs`` with ``strict_spans`` and ``spans``, arrays of (kind, start, end).
 
-    ``spans`` holds the strict ones and those that the model adds, all by kind in the order of KINDS and then
+    ``spans`` holds the strict ones and those that the model adds, all by kind in the order of ALL_KINDS and then
     by start; added ones never overlap a strict one.  Null and empty texts have none.
     Columns that already have these names are replaced.
     """
@@ -233,8 +260,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
 def _added_spans(text: Column, strict: Column, model: SpanModel) -> Column:
     """Proposed spans that the model accepts and that overlap no strict one."""
     def judged(span: Column) -> Column:
-        values = F.struct(*[expression(span).cast("double").alias(name) for name, expression in FEATURES.items()])
-        return _let(values, model.accepts)
+        return _let(F.struct(*_features(span)), model.accepts)
 
     free = F.filter(_proposed_spans(text), lambda s: ~_overlaps(s, strict))
     return F.transform(F.filter(free, judged), lambda s: F.struct(
@@ -243,7 +269,7 @@ def _added_spans(text: Column, strict: Column, model: SpanModel) -> Column:
 
 def _in_order(spans: Column) -> Column:
     placed = F.transform(spans, lambda s: F.struct(
-        F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("place"),
+        F.array_position(F.array(*map(F.lit, ALL_KINDS)), s["kind"]).alias("place"),
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return F.transform(F.array_sort(placed), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))

@@ -68,6 +68,23 @@ def test_model_adds_numbers_without_their_plus(model):
                for r, spans in zip(rows, added))
 
 
+def test_secrets_are_learned_from_named_ones(spark):
+    """Tokens are accepted by their form, also where no name stands before them; long words are not."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(1_200):
+        token = "".join(rng.choices("0123456789abcdef", k=40))
+        word = "".join(rng.choices("abcdefghijklmnop", k=rng.randrange(20, 45)))
+        rows.append((i, f'{"so" if i % 100 == 0 else "api_token ="} "{token}" and "{word}" stay', token))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, token string")
+    found = personal_data.find_personal_data(docs, personal_data.learn_spans(docs)).collect()
+    secrets = [(r.doc_id, r.text[s.start:s.end] == r.token) for r in found for s in r.spans if s.kind == "secret"]
+    right = {doc_id for doc_id, same in secrets if same}
+    assert len(right) >= 0.9 * len(rows) and len(right) >= 0.98 * len(secrets)
+    assert len([i for i in right if i % 100 == 0]) >= 9
+    assert "secret" not in {s.kind for r in found for s in r.strict_spans}
+
+
 def test_redacted_text(spark, model):
     text = "to a@b.co, 12.12.12.12@x.y and 4012888888881881."
     docs = spark.createDataFrame([(text,), (None,), ("clean",)], "text string")
