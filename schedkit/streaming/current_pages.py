@@ -50,12 +50,15 @@ class IngestPaths:
 
 
 def fetch_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None) -> DataFrame:
-    """Stream of page fetches from Parquet files arriving in the folder ``path``
-    (only file names matching ``file_glob``, when given)."""
+                 base_path: str | None = None) -> DataFrame:
+    """Stream of page fetches from Parquet files arriving in the folder ``path``.
+
+    ``path`` may be a pattern; ``base_path`` is then the folder below which folder names such as
+    ``month=3`` are columns.
+    """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

@@ -1,5 +1,6 @@
 """The streamed current-page table equals the batch one, across stops and restarts."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -56,3 +57,18 @@ def test_stream_resumes_without_double_counting(spark, data_root, store):
     bad = crawl_df.where(~((F.col("http_status") == 200) & F.col("html").isNotNull()))
     assert sorted(r[0] for r in failed.select("fetch_id").collect()) == sorted(
         r[0] for r in bad.select("fetch_id").collect())
+
+
+def test_streams_a_table_of_one_or_many_files(spark, store):
+    rows = [(n, f"https://example.org/{n % 3}", None, datetime.datetime(2024, 1, 1 + n), 200 if n % 4 else 500, f"page {n}")
+            for n in range(12)]
+    crawl = spark.createDataFrame(rows, "fetch_id long, url string, edition_id long, fetched_at timestamp, http_status int, "
+                                        "html string").withColumn("stored_at", F.col("fetched_at"))
+    folder, parts = os.path.join(store, "folder"), os.path.join(store, "parts")
+    crawl.repartition(3).write.parquet(f"{folder}/crawl_pages.parquet")
+    crawl.repartition(2).write.partitionBy("http_status").parquet(f"{parts}/crawl_pages.parquet")
+    os.makedirs(single := os.path.join(store, "single"))
+    pq.write_table(crawl.toArrow(), f"{single}/crawl_pages.parquet")
+    for tables in (single, folder, parts):
+        streamed = jobs.crawl_ingest_stream(spark, tables)
+        assert _rows(streamed) == _rows(jobs.current_pages(spark, tables)) and streamed.count() == 3
