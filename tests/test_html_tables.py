@@ -4,6 +4,7 @@ The span examples give each cell as (text, colspan, rowspan) and the grid
 expected from it.
 """
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,20 @@ def test_span_layout_in_spark(spark, span_pages):
         assert [list(r) for r in grids[i]] == grid, name
 
 
+def test_tasks_hand_on_pages_and_grids_in_small_batches():
+    table = _table_html([[c("x" * 1000), c("<a href='u'>y</a>", 20)]] * 40)
+    pages = pa.RecordBatch.from_pydict({"fetch_id": list(range(200)), "html": [None, *[table] * 198, ""]})
+    links = list(html_parse.links_from_batches([pages]))
+    assert len(links) > 5 and sum(b.num_rows for b in links) == 198 * 40
+    parsed = list(html_parse.tables_from_batches([pages]))
+    assert len(parsed) > 5 and [i for b in parsed for i in b["fetch_id"].to_pylist()] == list(range(1, 199))
+    tables = pa.Table.from_batches(parsed).combine_chunks().to_batches()
+    grids = list(grid_expand.occupancy_batches(tables))
+    assert len(tables) == 1 and len(grids) > 5
+    assert [i for b in grids for i in b["fetch_id"].to_pylist()] == list(range(1, 199))
+    assert all(g == [["x" * 1000] + ["y"] * 20] * 40 for b in grids for g in b["grid"].to_pylist())
+
+
 def test_colspan_path_equals_layout_step_without_rowspans(spark, span_pages):
     _, tables = span_pages
     plain = tables.where(~tb.has_rowspan())
