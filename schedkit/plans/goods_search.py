@@ -13,6 +13,29 @@ from pyspark.sql import functions as F
 from schedkit.functions.text import distinct_words
 from schedkit.session import materialize
 
+# Pairs of a description's word and a code that has it, for each task that adds them up.
+PAIRS_A_TASK = 1_000_000
+# Entries (word, set of words) up to which an index is sent to every task; that of a schedule has some 100,000.
+BROADCAST_ENTRIES = 2_000_000
+
+
+def _shared_weights(words: DataFrame, index: DataFrame, pairs_a_task: int = PAIRS_A_TASK,
+                    broadcast_entries: int = BROADCAST_ENTRIES) -> DataFrame:
+    """description, set, shared, set_weight: the weight of the words that a description shares with each set.
+
+    Descriptions are dealt out to as many tasks as there are pairs to add up, so a task's memory does not grow with
+    the number of descriptions.
+    """
+    asked = words.groupBy("word").agg(F.count("*").alias("asked"))
+    listed = index.groupBy("word").agg(F.count("*").alias("listed"))
+    pairs, entries = asked.join(listed, "word", "right").agg(F.sum(F.col("asked") * F.col("listed")), F.sum("listed")).first()
+    tasks = (pairs or 0) // pairs_a_task + 1
+    if (entries or 0) <= broadcast_entries:
+        met = words.repartition(tasks, "description").join(F.broadcast(index), "word")
+    else:
+        met = words.join(index, "word").repartition(tasks, "description")
+    return met.groupBy("description", "set").agg(F.sum("weight").alias("shared"), F.first("set_weight").alias("set_weight"))
+
 
 def suggest_codes(descriptions: DataFrame, codes: DataFrame, most: int = 5) -> DataFrame:
     """``descriptions`` (any columns, one of them ``description``) with their ``most`` best codes:
@@ -23,7 +46,7 @@ def suggest_codes(descriptions: DataFrame, codes: DataFrame, most: int = 5) -> D
     not matter.  NULL descriptions, and those that match nothing, give no rows.
 
     Codes with the same words score the same and are compared as one; so are equal descriptions.  The index is as
-    small as the schedule: as long as it can be broadcast, a description is scored where it lies.
+    small as the schedule: as long as it can be broadcast, a description is scored in one task.
     """
     worded = codes.select("reference_number", distinct_words("commodity_name", "goods").alias("words"))
     total = codes.count()
@@ -40,8 +63,7 @@ def suggest_codes(descriptions: DataFrame, codes: DataFrame, most: int = 5) -> D
     words = texts.select("description", F.explode(distinct_words("description")).alias("word"))
     known = words.join(weights, "word")
     own = known.groupBy("description").agg(F.sum("weight").alias("own_weight"))
-    shared = (words.join(index, "word").groupBy("description", "set")
-              .agg(F.sum("weight").alias("shared"), F.first("set_weight").alias("set_weight")))
+    shared = _shared_weights(words, index)
     score = F.round(F.col("shared") / (F.col("own_weight") + F.col("set_weight") - F.col("shared")), 6)
     scored = shared.join(own, "description").withColumn("score", score).where(F.col("score") > 0)
     # First the best sets, so that few rows carry their members.

@@ -3,7 +3,10 @@
 import math
 import random
 
-from schedkit.plans.goods_search import suggest_codes
+import pytest
+from pyspark.sql import functions as F
+
+from schedkit.plans.goods_search import _shared_weights, suggest_codes
 
 WORDS = "maize oats fresh dried other of for the pumps valves steel copper frozen live horses mules".split()
 
@@ -30,3 +33,15 @@ def test_equals_the_scores_of_all_codes(spark):
     found = {(r.line, r["rank"]): (r.reference_number, r.score) for r in got}
     assert len(got) == len(found) and found.keys() == want.keys()
     assert all(found[k][0] == want[k][0] and abs(found[k][1] - want[k][1]) < 2e-6 for k in want)
+
+
+@pytest.mark.parametrize("broadcast_entries", [100, 0])
+def test_descriptions_are_added_up_in_tasks_of_bounded_size(spark, broadcast_entries):
+    words = spark.range(400).select(F.col("id").cast("string").alias("description"), F.explode(F.array(F.lit("a"), F.lit("b"))).alias("word"))
+    index = spark.createDataFrame([(w, n, 1.5, 3.0) for n in range(10) for w in "ab"], "word string, set int, weight double, set_weight double")
+    shared = _shared_weights(words, index, 1_000, broadcast_entries).withColumn("task", F.spark_partition_id()).collect()
+    assert len(shared) == 4_000 and {r.shared for r in shared} == {3.0}
+    tasks = {}
+    for r in shared:
+        tasks.setdefault(r.task, []).append(r.description)
+    assert len({d for found in tasks.values() for d in found}) == 400 and max(map(len, tasks.values())) < 1_000
